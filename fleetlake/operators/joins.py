@@ -1,0 +1,32 @@
+"""Joins whose broadcast side is size-checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast; beyond it the join shuffles both sides and AQE
+# splits skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
+    if small_enough(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
+def semi_join_checked(big: DataFrame, small: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return join_checked(big, small, on, "left_semi", max_rows)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,7 +45,8 @@ def mercator_x(lon: Column | str = "longitude", lat: Column | str = "latitude")
 
 def mercator_y(lon: Column | str = "longitude", lat: Column | str = "latitude") -> Column:
     lon, lat = _col(lon), _col(lat)
-    y = F.lit(MERCATOR_RADIUS_M) * F.ln(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2))
+    # asinh(tan(phi)) equals ln(tan(pi/4 + phi/2)) and is exactly 0 on the equator
+    y = F.lit(MERCATOR_RADIUS_M) * F.asinh(F.tan(F.radians(lat)))
     return F.when(mercator_defined(lon, lat), y)
 
 

@@ -47,3 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the checkpoint root for one job's own files."""
     return f"{checkpoint_root(spark)}/fleetlake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage of iterative jobs like ``checkpoint()`` does, and the read-back table
+    carries its real size, so later joins are planned on measured statistics.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -33,21 +33,21 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, 6))
+        return (2, float(f"{v:.10g}"))
     if hasattr(v, "isoformat"):
         return (3, pd.Timestamp(v).isoformat())
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return (4, tuple(_norm(x) for x in v))
     if isinstance(v, dict):
         return (5, tuple((k, _norm(x)) for k, x in sorted(v.items())))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, bool):
         return (6, int(v))
     if isinstance(v, int):
-        return (2, round(float(v), 6))
+        return (2, float(f"{float(v):.10g}"))
     return (7, str(v))
 
 

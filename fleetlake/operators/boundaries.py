@@ -11,11 +11,12 @@ shuffled and no point is paired with every edge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import has_finite_point, mercator_x, mercator_y
 from fleetlake.operators.joins import join_checked
+from fleetlake.session import materialize, spread
 
 # Height of a latitude band in degrees: about 1.1 km, a few edges per ring per band.
 BAND_DEG = 0.01
@@ -51,19 +52,29 @@ def select_boundary(boundaries: DataFrame, name: str) -> DataFrame:
     )
 
 
+# Edge keys pack the municipality's index and the part number into one INT.
+_PARTS = 4096
+
+
+def municipality_index(boundaries: DataFrame) -> DataFrame:
+    """``(mun, CD_MUN, NM_MUN)`` with a dense number per municipality.
+
+    The boundary layer is a small fixed table, so numbering it in one window is cheap.
+    """
+    w = Window.orderBy("CD_MUN")
+    return boundaries.select("CD_MUN", "NM_MUN").withColumn("mun", F.row_number().over(w).cast("int"))
+
+
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """Non-horizontal ring edges ``(CD_MUN, NM_MUN, part, x1, y1, x2, y2)``."""
-    outline = boundary_outline(boundaries)
-    rings = outline.groupBy("CD_MUN", "NM_MUN", "part", "ring").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "x", "y"))).alias("v")
-    )
+    """Non-horizontal ring edges ``(key, x1, y1, x2, y2)``; ``key`` names municipality and part."""
+    index = municipality_index(boundaries)
+    outline = boundary_outline(boundaries).join(F.broadcast(index.select("CD_MUN", "mun")), "CD_MUN")
+    rings = outline.groupBy("mun", "part", "ring").agg(F.sort_array(F.collect_list(F.struct("seq", "x", "y"))).alias("v"))
     n = F.size("v")
     pairs = F.arrays_zip(F.slice("v", 1, n - 1).alias("a"), F.slice("v", 2, n - 1).alias("b"))
-    edges = rings.filter(n >= 2).select("CD_MUN", "NM_MUN", "part", F.explode(pairs).alias("e"))
+    edges = rings.filter(n >= 2).select((F.col("mun") * _PARTS + F.col("part")).alias("key"), F.explode(pairs).alias("e"))
     return edges.select(
-        "CD_MUN",
-        "NM_MUN",
-        "part",
+        "key",
         F.col("e.a.x").alias("x1"),
         F.col("e.a.y").alias("y1"),
         F.col("e.b.x").alias("x2"),
@@ -81,25 +92,24 @@ def band_index(boundaries: DataFrame, band: float = BAND_DEG) -> DataFrame:
     lo = band_of(F.least("y1", "y2"), band)
     hi = band_of(F.greatest("y1", "y2"), band)
     exploded = edges.select("*", F.explode(F.sequence(lo, hi)).alias("band"))
-    return exploded.groupBy("band").agg(
-        F.collect_list(F.struct("CD_MUN", "NM_MUN", "part", "x1", "y1", "x2", "y2")).alias("edges")
-    )
+    return exploded.groupBy("band").agg(F.collect_list(F.struct("key", "x1", "y1", "x2", "y2")).alias("edges"))
 
 
-def containing_municipalities(
+def containing_parts(
     points: DataFrame,
     boundaries: DataFrame,
     lon: str = "longitude",
     lat: str = "latitude",
     band: float = BAND_DEG,
 ) -> DataFrame:
-    """Add ``municipalities``: array of ``{CD_MUN, NM_MUN}`` whose boundary contains the
-    point (inside a part's shell and none of its holes). Empty for a point inside none or
-    without a finite point."""
+    """Add ``inside``: the municipality numbers (see ``municipality_index``) whose boundary
+    contains the point: inside a part's shell and none of its holes. Empty for a point
+    inside none or without a finite point."""
     px, py = F.col(lon), F.col(lat)
     finite = has_finite_point(px, py)
-    index = band_index(boundaries, band).withColumnRenamed("band", "_band")
-    probe = points.withColumn("_band", F.when(finite, band_of(py, band)))
+    # built once and written to the checkpoint folder: the size check and the join read it
+    index = materialize(band_index(boundaries, band), "band-index").withColumnRenamed("band", "_band")
+    probe = spread(points).withColumn("_band", F.when(finite, band_of(py, band)))
     joined = join_checked(probe, index, ["_band"], "left")
 
     def crosses(e: Column) -> Column:
@@ -107,34 +117,26 @@ def containing_municipalities(
         x_at = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
         return straddles & (px < x_at)
 
-    keys = F.transform(
-        F.filter(F.coalesce("edges", F.array()), crosses),
-        lambda e: F.struct(e["CD_MUN"].alias("CD_MUN"), e["NM_MUN"].alias("NM_MUN"), e["part"].alias("part")),
-    )
+    keys = F.transform(F.filter(F.coalesce("edges", F.array()), crosses), lambda e: e["key"])
     # even-odd rule per part: a part contains the point when the ray crosses its rings an
     # odd number of times (a hole's crossings cancel its shell's)
-    inside_parts = F.filter(
-        F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda c: c == k)) % 2 == 1
-    )
-    munis = F.array_distinct(
-        F.transform(inside_parts, lambda k: F.struct(k["CD_MUN"].alias("CD_MUN"), k["NM_MUN"].alias("NM_MUN")))
-    )
-    return joined.withColumn("municipalities", munis).drop("_band", "edges")
+    odd = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda c: c == k)) % 2 == 1)
+    inside = F.array_distinct(F.transform(odd, lambda k: F.floor(k / F.lit(_PARTS)).cast("int")))
+    return joined.withColumn("inside", inside).drop("_band", "edges")
 
 
 def positions_by_municipality(df: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Rows per containing municipality; rows inside none (or without a finite point)
     are counted in one row with NULL code and name."""
-    tagged = containing_municipalities(df.select("longitude", "latitude"), boundaries)
-    exploded = tagged.select(F.explode_outer("municipalities").alias("m"))
-    return exploded.groupBy(F.col("m.CD_MUN").alias("CD_MUN"), F.col("m.NM_MUN").alias("NM_MUN")).agg(
-        F.count("*").alias("total")
-    )
+    tagged = containing_parts(df.select("longitude", "latitude"), boundaries)
+    counts = tagged.select(F.explode_outer("inside").alias("mun")).groupBy("mun").agg(F.count("*").alias("total"))
+    names = municipality_index(boundaries)
+    return counts.join(F.broadcast(names), "mun", "left").select("CD_MUN", "NM_MUN", "total")
 
 
 def positions_outside(df: DataFrame, boundaries: DataFrame, name: str) -> DataFrame:
     """Rows with a finite point that lies inside none of the polygons named ``name``."""
     city = boundaries.filter(F.col("NM_MUN") == F.lit(name))
     rows = df.filter(has_finite_point())
-    tagged = containing_municipalities(rows, city)
-    return tagged.filter(F.size("municipalities") == 0).select(*df.columns)
+    tagged = containing_parts(rows, city)
+    return tagged.filter(F.size("inside") == 0).select(*df.columns)

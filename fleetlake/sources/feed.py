@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.session import spread
+
 
 def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` (any depth) as one row; paths are made relative to it.
@@ -51,7 +53,7 @@ def feed_elements(feed: DataFrame) -> DataFrame:
     the array, NULL when the file has no element) and element (VARIANT). A file whose
     content is not one complete JSON array is 'failed'.
     """
-    parsed = json_files(feed).select(
+    parsed = spread(json_files(feed)).select(
         "path",
         "modified_at",
         F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')").alias("arr"),

@@ -5,7 +5,9 @@ window partitioned by vehicle alone puts a vehicle's whole history in one task;
 window is partitioned by vehicle and a time bucket (an hour by default). The value for the
 first rows of a bucket comes from a small table with one row per (vehicle, bucket): the
 last value of every bucket, carried forward over the buckets before it. The big rows are
-shuffled once, by (key, bucket); the bucket table is tiny by comparison.
+shuffled once, by (key, bucket). The bucket table comes from a second, column-pruned scan
+through a partial aggregate, so only about one row per (key, bucket) and task crosses the
+network for it.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from fleetlake.operators import boundaries as B
-from fleetlake.operators import grid, spatial
+from fleetlake.operators import cellgraph, grid, spatial
 from fleetlake.plans import spatial_jobs as S
 from fleetlake.plans.exploration import positions
 
@@ -147,7 +147,7 @@ def test_distributed_components_match_union_find(spark):
     cells = [(i, i) for i in range(40)] + [(100 + x, y) for x in range(5) for y in range(5) if (x, y) != (2, 2)] + [(200, 0), (202, 0)]
     df = spark.createDataFrame([(0, x, y) for x, y in cells], "g int, cell_x long, cell_y long")
     got = {(r.cell_x, r.cell_y): (r.component_x, r.component_y) for r in grid.connected_cells(df, ["g"]).collect()}
-    want = dict(zip(cells, grid._component_labels([c[0] for c in cells], [c[1] for c in cells])))
+    want = dict(zip(cells, cellgraph.component_labels([c[0] for c in cells], [c[1] for c in cells])))
     assert got == want
 
 

@@ -6,11 +6,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All lake rows; files written at different times may differ in columns."""
+def read_lake(spark: SparkSession, path: str, time_columns: tuple[str, ...] = ("datahora",)) -> DataFrame:
+    """All lake rows; files written at different times may differ in columns.
+
+    Files written by pandas store nanosecond timestamps, which Parquet readers in Spark
+    only accept as raw numbers (``spark.sql.legacy.parquet.nanosAsLong``, set here); such
+    time columns are turned back into wall-clock TIMESTAMP_NTZ at microsecond precision.
+    A lake without its own ``source_file`` column gets the name of each row's file.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     df = spark.read.option("mergeSchema", True).parquet(path)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    for c in time_columns:
+        if c in df.columns and isinstance(df.schema[c].dataType, T.LongType):
+            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.floor(F.col(c) / 1000), epoch))
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     return df

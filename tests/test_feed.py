@@ -172,3 +172,14 @@ def test_load_appends_with_fresh_ids(spark, sf001, workdir):
     # a record of a neighbouring day in the folder lands in its own day
     days = {r.dia for r in new.select("dia").distinct().collect()}
     assert dt.date(2024, 5, 10) in days
+
+
+def test_folder_spill_counts_accepted_records_by_folder_and_day(spark, sf001, feed_pdf):
+    _, accepted, _ = expected(feed_pdf)
+    want = {}
+    for row in accepted:
+        key = (row[0].split("/")[0], row[5].date())
+        want[key] = want.get(key, 0) + 1
+    got = {(r.folder, r.dia): r.records for r in feed_jobs.feed_folder_spill(spark, sf001).collect()}
+    assert got == want
+    assert any(folder != str(dia) for folder, dia in got)

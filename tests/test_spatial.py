@@ -161,3 +161,30 @@ def test_stop_sites_and_route_shapes_run(spark, sf001):
         assert list(path.seq) == list(range(len(path)))
         steps = np.maximum(np.abs(np.diff(path.cell_x)), np.abs(np.diff(path.cell_y)))
         assert (steps == 1).all()
+
+
+def test_stop_sites_match_a_flood_fill(spark, sf001):
+    p = _cells_pdf(sf001, cell=100.0)
+    p = p[(p.velocidade == 0) & (p.latitude.abs() <= 90) & (p.longitude.abs() <= 180)]
+    counts = p.groupby(["cx", "cy"]).size()
+    dense = set(counts[counts >= 5].index)
+    label = {}
+    for c in sorted(dense):
+        if c in label:
+            continue
+        stack, comp = [c], []
+        label[c] = c
+        while stack:
+            cur = stack.pop()
+            comp.append(cur)
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    nb = (cur[0] + dx, cur[1] + dy)
+                    if nb in dense and nb not in label:
+                        label[nb] = c
+                        stack.append(nb)
+    p = p[[c in dense for c in zip(p.cx, p.cy)]]
+    p["site"] = [label[c] for c in zip(p.cx, p.cy)]
+    want = {s: (g.groupby(["cx", "cy"]).ngroups, len(g), g.ordem.nunique()) for s, g in p.groupby("site")}
+    got = {(r.site_x, r.site_y): (r.cells, r.reports, r.vehicles) for r in S.stop_site_clusters(spark, sf001).collect()}
+    assert got == want

@@ -7,38 +7,54 @@ folder of files (``read_feed_folder``) or from a table that already holds the fi
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.session import spread
 
 
+def _reader(reader, root: str):
+    return (
+        reader.option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .format("text")
+        .load(root)
+    )
+
+
+def _as_feed(raw: DataFrame, root: str) -> DataFrame:
+    """``(path, content, modified_at)`` with paths relative to ``root``.
+
+    ``_metadata.file_path`` is a URI (file:/..., hdfs://...); the part after the root
+    folder is kept.
+    """
+    tail = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?" + tail + r"/(.*)$", 1)
+    return raw.select(
+        rel.alias("path"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+    )
+
+
 def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` (any depth) as one row; paths are made relative to it.
 
     ``wholetext`` keeps a file in one row, so one file is parsed by one task and the
     files are spread over all tasks.
     """
-    root = root.rstrip("/")
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("value").alias("content"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        )
-    )
-    # file_path is a URI (file:/..., hdfs://...); keep what follows the root folder
-    rel = F.regexp_extract("file_path", r"^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")) + r"/(.*)$", 1)
-    return raw.select(rel.alias("path"), "content", "modified_at")
+    return _as_feed(_reader(spark.read, root), root)
 
 
-def _escape(text: str) -> str:
-    import re
+def stream_feed_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``.json`` files landing below ``root`` as a stream of feed rows, oldest first.
 
-    return re.escape(text)
+    The query's checkpoint records every file read, so each file is loaded once.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", "*.json")
+    return _as_feed(_reader(reader, root), root)
 
 
 def json_files(feed: DataFrame) -> DataFrame:

@@ -68,3 +68,24 @@ def test_running_aggregates_and_alerts(spark, workdir):
     assert last == {"A00001": (T0 + dt.timedelta(minutes=1), -1.0), "A00002": (T0 + dt.timedelta(hours=1), 10.0)}
     al = sorted((r.path, r.pos) for r in spark.read.parquet(alerts).collect())
     assert al == [("2024-05-07/a.json", 2), ("2024-05-07/b.json", 0)]
+
+
+def test_stream_straight_from_json_files(spark, workdir):
+    from fleetlake.sources import feed
+
+    root, table, ck = f"{workdir}/feed", f"{workdir}/positions", f"{workdir}/ck"
+    import os
+
+    os.makedirs(f"{root}/2024-05-07/retry")
+    with open(f"{root}/2024-05-07/a.json", "w") as fh:
+        json.dump([rec("A00001", MS0), rec("A00002", MS0)], fh)
+    with open(f"{root}/2024-05-07/notes.txt", "w") as fh:
+        fh.write("made-up note, not a feed file")
+    fs.load_new_files(feed.stream_feed_folder(spark, root), table, ck)
+    with open(f"{root}/2024-05-07/retry/b.json", "w") as fh:
+        json.dump([rec("A00003", MS0 + 1000)], fh)
+    fs.load_new_files(feed.stream_feed_folder(spark, root), table, ck)
+    fs.load_new_files(feed.stream_feed_folder(spark, root), table, ck)
+    out = tables.read_positions(spark, table)
+    assert sorted(r.ordem for r in out.collect()) == ["A00001", "A00002", "A00003"]
+    assert out.select("id").distinct().count() == 3

@@ -11,7 +11,7 @@ shuffled and no point is paired with every edge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import has_finite_point, mercator_x, mercator_y
@@ -52,27 +52,13 @@ def select_boundary(boundaries: DataFrame, name: str) -> DataFrame:
     )
 
 
-# Edge keys pack the municipality's index and the part number into one INT.
-_PARTS = 4096
-
-
-def municipality_index(boundaries: DataFrame) -> DataFrame:
-    """``(mun, CD_MUN, NM_MUN)`` with a dense number per municipality.
-
-    The boundary layer is a small fixed table, so numbering it in one window is cheap.
-    """
-    w = Window.orderBy("CD_MUN")
-    return boundaries.select("CD_MUN", "NM_MUN").withColumn("mun", F.row_number().over(w).cast("int"))
-
-
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """Non-horizontal ring edges ``(key, x1, y1, x2, y2)``; ``key`` names municipality and part."""
-    index = municipality_index(boundaries)
-    outline = boundary_outline(boundaries).join(F.broadcast(index.select("CD_MUN", "mun")), "CD_MUN")
-    rings = outline.groupBy("mun", "part", "ring").agg(F.sort_array(F.collect_list(F.struct("seq", "x", "y"))).alias("v"))
+    """Non-horizontal ring edges ``(key, x1, y1, x2, y2)``; ``key`` is {CD_MUN, part}."""
+    outline = boundary_outline(boundaries)
+    rings = outline.groupBy("CD_MUN", "part", "ring").agg(F.sort_array(F.collect_list(F.struct("seq", "x", "y"))).alias("v"))
     n = F.size("v")
     pairs = F.arrays_zip(F.slice("v", 1, n - 1).alias("a"), F.slice("v", 2, n - 1).alias("b"))
-    edges = rings.filter(n >= 2).select((F.col("mun") * _PARTS + F.col("part")).alias("key"), F.explode(pairs).alias("e"))
+    edges = rings.filter(n >= 2).select(F.struct("CD_MUN", "part").alias("key"), F.explode(pairs).alias("e"))
     return edges.select(
         "key",
         F.col("e.a.x").alias("x1"),
@@ -102,7 +88,7 @@ def containing_parts(
     lat: str = "latitude",
     band: float = BAND_DEG,
 ) -> DataFrame:
-    """Add ``inside``: the municipality numbers (see ``municipality_index``) whose boundary
+    """Add ``inside``: the codes (CD_MUN) of the municipalities whose boundary
     contains the point: inside a part's shell and none of its holes. Empty for a point
     inside none or without a finite point."""
     px, py = F.col(lon), F.col(lat)
@@ -121,7 +107,7 @@ def containing_parts(
     # even-odd rule per part: a part contains the point when the ray crosses its rings an
     # odd number of times (a hole's crossings cancel its shell's)
     odd = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda c: c == k)) % 2 == 1)
-    inside = F.array_distinct(F.transform(odd, lambda k: F.floor(k / F.lit(_PARTS)).cast("int")))
+    inside = F.array_distinct(F.transform(odd, lambda k: k["CD_MUN"]))
     return joined.withColumn("inside", inside).drop("_band", "edges")
 
 
@@ -129,9 +115,10 @@ def positions_by_municipality(df: DataFrame, boundaries: DataFrame) -> DataFrame
     """Rows per containing municipality; rows inside none (or without a finite point)
     are counted in one row with NULL code and name."""
     tagged = containing_parts(df.select("longitude", "latitude"), boundaries)
-    counts = tagged.select(F.explode_outer("inside").alias("mun")).groupBy("mun").agg(F.count("*").alias("total"))
-    names = municipality_index(boundaries)
-    return counts.join(F.broadcast(names), "mun", "left").select("CD_MUN", "NM_MUN", "total")
+    counts = tagged.select(F.explode_outer("inside").alias("CD_MUN")).groupBy("CD_MUN").agg(F.count("*").alias("total"))
+    # the boundary layer is one row per municipality: its code and name are joined back
+    names = boundaries.select("CD_MUN", "NM_MUN")
+    return join_checked(counts, names, "CD_MUN", "left").select("CD_MUN", "NM_MUN", "total")
 
 
 def positions_outside(df: DataFrame, boundaries: DataFrame, name: str) -> DataFrame:

@@ -160,21 +160,23 @@ def data_quality_by_day(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_vehicles(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct vehicles per (line, day).
 
-    ``rsd`` 0.01 keeps the error well inside a few percent while the sketch stays a few
-    kilobytes per group; below the sketch's sparse threshold counts are exact.
+    ``rsd`` 0.02 gives about 1.6% standard error from a 4096-register sketch (about 3 KB
+    per group), so nearly every group is within 5% and all well within 15%; small groups
+    are counted almost exactly by the sketch's linear-counting range.
     """
     return df.groupBy("linha", "dia").agg(
         F.approx_count_distinct("ordem", rsd).cast("bigint").alias("vehicles")
     )
 
 
-def approx_speed_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_speed_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile of valid speed per line (Greenwald-Khanna sketch).
 
-    ``accuracy`` 10000 bounds the rank error at n/10000, far inside 1% of n.
+    ``accuracy`` 1000 bounds the rank error at n/1000, a tenth of the 1% allowed, with
+    sketches small enough to merge cheaply across tasks.
     """
     v = F.col("velocidade")
     valid = df.filter(valid_speed())

@@ -53,7 +53,7 @@ def line_hour_means(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFrame], overall: bool = False) -> DataFrame:
     """Add ``base_lon``, ``base_lat``: line-hour mean, else line mean (else, with
-    ``overall``, the mean of all training rows)."""
+    ``overall``, the mean of all training rows: a one-row table read as two numbers)."""
     by_hour, by_line, everything = means
     out = requests.withColumn("hora", F.hour("datahora"))
     out = join_checked(out, by_hour, ["linha", "hora"], "left")
@@ -61,10 +61,10 @@ def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFr
     lon = F.coalesce("lh_lon", "l_lon")
     lat = F.coalesce("lh_lat", "l_lat")
     if overall:
-        out = out.crossJoin(F.broadcast(everything))  # one row
-        lon, lat = F.coalesce(lon, F.col("g_lon")), F.coalesce(lat, F.col("g_lat"))
+        g = everything.first()
+        lon, lat = F.coalesce(lon, F.lit(g.g_lon)), F.coalesce(lat, F.lit(g.g_lat))
     out = out.withColumn("base_lon", lon).withColumn("base_lat", lat)
-    return out.drop("hora", "lh_lon", "lh_lat", "l_lon", "l_lat", "g_lon", "g_lat")
+    return out.drop("hora", "lh_lon", "lh_lat", "l_lon", "l_lat")
 
 
 def predict_baseline(positions: DataFrame, requests: DataFrame, holdout: dt.datetime = HOLDOUT_START) -> DataFrame:

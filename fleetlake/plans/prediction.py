@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -147,13 +148,21 @@ def train_model(
     rows = rows.filter(
         haversine("longitude", "latitude", "base_lon", "base_lat", EARTH_RADIUS_M) < MAX_OFFSET_M
     ).withColumn("t_lon", F.col("longitude") - F.col("base_lon")).withColumn("t_lat", F.col("latitude") - F.col("base_lat"))
+    # kept (memory, then disk) while both axes are fitted; a lost block is recomputed
+    rows = rows.select("t_lon", "t_lat", *_feature_names("lon"), *_feature_names("lat")).persist(StorageLevel.MEMORY_AND_DISK)
     report = []
-    for axis in ("lon", "lat"):
-        assembled = VectorAssembler(inputCols=_feature_names(axis), outputCol="features").transform(rows)
-        model = LinearRegression(featuresCol="features", labelCol=f"t_{axis}", fitIntercept=False, regParam=1e-6).fit(assembled)
-        path = f"{model_dir}/{axis}"
-        model.write().overwrite().save(path)
-        report.append((axis, [float(c) for c in model.coefficients], int(model.summary.numInstances), float(model.summary.rootMeanSquaredError), path))
+    try:
+        for axis in ("lon", "lat"):
+            assembled = VectorAssembler(inputCols=_feature_names(axis), outputCol="features").transform(rows)
+            model = LinearRegression(
+                featuresCol="features", labelCol=f"t_{axis}", fitIntercept=False, regParam=1e-6, solver="normal"
+            ).fit(assembled)
+            path = f"{model_dir}/{axis}"
+            model.write().overwrite().save(path)
+            summary = model.summary
+            report.append((axis, [float(c) for c in model.coefficients], int(summary.numInstances), float(summary.rootMeanSquaredError), path))
+    finally:
+        rows.unpersist()
     with_means = f"{model_dir}/means"
     means[0].write.mode("overwrite").parquet(f"{with_means}/line_hour")
     means[1].write.mode("overwrite").parquet(f"{with_means}/line")

@@ -36,7 +36,7 @@ FEED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
     """Stream the feed files in the landing folder, ``files_per_batch`` arrival files at a time."""
     return (
         spark.readStream.schema(FEED_SCHEMA)

@@ -13,7 +13,7 @@ T0 = dt.datetime(2024, 4, 25)
 
 
 def rows(spark, spec):
-    """spec: (id, linha, datahora); other columns filled in."""
+    """Made-up positions rows for the test. spec: (id, linha, datahora); other columns filled in."""
     data = [
         (i, f"A{i:05d}", linha, 10.0, ts, -43.2, -22.9, ts.date())
         for i, linha, ts in spec

@@ -29,6 +29,7 @@ def test_model_beats_baseline_on_line_232(spark, sf001, workdir):
 
 def test_last_report_is_strictly_earlier(spark):
     t = dt.datetime(2024, 5, 12, 8)
+    # made-up reports of two vehicles around one requested instant
     hist = spark.createDataFrame(
         [
             (1, "A00001", "232", 10.0, t - dt.timedelta(minutes=5), -43.20, -22.90, t.date()),

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from fleetlake.functions.time import calendar, day_bounds
 from fleetlake.operators import dedupe
 from fleetlake.operators.filters import allowed_line
-from fleetlake.operators.joins import semi_join_checked
 from fleetlake.plans.ingest import with_new_ids
 from fleetlake.schema import ALLOWED_LINES, PERIOD_END, PERIOD_START, POSITION_COLUMNS
 from fleetlake.session import new_work_path
@@ -215,8 +214,3 @@ def deduplicate_table(spark: SparkSession, table: str) -> DataFrame:
         day_rows = spark.table(table).filter(F.col("dia").isin(days))
         _swap_partitions(spark, table, dedupe.deduplicate(day_rows), days, "dedupe")
     return spark.table(table)
-
-
-def kept_days(df: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of ``df`` on the days listed in ``days`` (a bounded calendar, broadcast)."""
-    return semi_join_checked(df, days.select("dia"), ["dia"])

@@ -13,7 +13,6 @@ Errors are great-circle distances in metres on a sphere of radius 6,371 km.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -204,7 +203,3 @@ def predict_model(
         (F.col("base_lon") + F.col("d_lon")).alias("longitude"),
         (F.col("base_lat") + F.col("d_lat")).alias("latitude"),
     )
-
-
-def model_summary(report: DataFrame) -> str:
-    return json.dumps([r.asDict() for r in report.collect()])

@@ -117,6 +117,7 @@ def load_feed(
     try:
         rows = with_new_ids(accepted(classified), base)
         tables.append_positions(rows, table)
+        tables.record_max_id(spark, table, base)
         if rejects:
             rejected_records(classified).write.mode("append").parquet(rejects)
         if report:

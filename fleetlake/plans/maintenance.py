@@ -126,9 +126,10 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     rows = report.collect()
     copy_days = [r.dia for r in rows if r.status == "OK" and r.copied_rows > 0]
     if copy_days:
-        base = tables.max_id(target) if target is not None else 0
+        base = tables.table_max_id(spark, target_path)
         copy = source.filter(F.col("dia").isin(copy_days))
         tables.append_positions(with_new_ids(copy.drop("id"), base), target_path)
+        tables.record_max_id(spark, target_path, base)
     return spark.createDataFrame(rows, BACKFILL_REPORT)
 
 

@@ -54,12 +54,41 @@ def max_id(df: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+# Folder inside a positions table recording the largest id each load wrote. Parquet
+# readers skip names starting with '_', so the table's rows are unaffected.
+ID_LEDGER = "_id_ledger"
+
+
 def table_max_id(spark: SparkSession, path: str) -> int:
+    """Largest id in the positions table at ``path`` (0 if it does not exist).
+
+    Loads through this library record their largest id in the table's id ledger, so the
+    answer is a read of a few tiny files; a table without a ledger is scanned once (the
+    ``id`` column only).
+    """
     if not path_exists(spark, path):
         return 0
+    ledger = f"{path.rstrip('/')}/{ID_LEDGER}"
+    if path_exists(spark, ledger):
+        value = spark.read.parquet(ledger).agg(F.max("last_id")).first()[0]
+        if value is not None:
+            return int(value)
     return max_id(read_positions(spark, path))
 
 
+def record_max_id(spark: SparkSession, path: str, base: int) -> int:
+    """After appending rows with ids above ``base``, record the table's new largest id.
+
+    Only row groups whose id statistics exceed ``base`` are read.
+    """
+    written = read_positions(spark, path).filter(F.col("id") > F.lit(base)).agg(F.max("id")).first()[0]
+    last = int(written) if written is not None else int(base)
+    spark.createDataFrame([(last,)], "last_id long").write.mode("append").parquet(
+        f"{path.rstrip('/')}/{ID_LEDGER}"
+    )
+    return last
+
+
 def register_positions_table(spark: SparkSession, name: str, path: str) -> str:
     """Register the positions folder at ``path`` as catalog table ``name``.
 

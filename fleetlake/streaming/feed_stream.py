@@ -87,8 +87,7 @@ class _PositionsSink:
             if written is None:
                 rows = ingest.with_new_ids(ingest.accepted(classified), base)
                 tables.append_positions(rows, self.table)
-                written = tables.read_positions(spark, self.table).filter(F.col("id") > base).agg(F.max("id")).first()[0]
-            last = int(written) if written is not None else int(base)
+            last = tables.record_max_id(spark, self.table, base)
             spark.createDataFrame([(batch_id, int(base), last)], "batch_id long, base_id long, last_id long").write.mode(
                 "append"
             ).parquet(self.ledger)

@@ -169,6 +169,11 @@ def test_load_appends_with_fresh_ids(spark, sf001, workdir):
     assert new.filter(F.col("id") <= top).count() == 0
     assert new.select("id").distinct().count() == want
     assert tables.read_positions(spark, table).count() == n_before + want
+    # the id ledger answers the next load's base without a scan, and matches the table
+    assert tables.table_max_id(spark, table) == tables.max_id(tables.read_positions(spark, table))
+    again = ingest.load_feed_day(spark, feed, "2024-05-10", table)
+    assert again.base_id == tables.max_id(new)
+    assert again.appended(spark).count() == want
     # a record of a neighbouring day in the folder lands in its own day
     days = {r.dia for r in new.select("dia").distinct().collect()}
     assert dt.date(2024, 5, 10) in days

@@ -90,8 +90,10 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     Days run from the source's first to last report. A day with rows in the target is
     'SKIPPED' even if only partly there; any other day is 'OK' and all its rows are appended
     with new ids above the target's largest. The report describes the target before the
-    copy. All copied days go in one append: if it fails nothing is reported as copied and
-    a rerun resumes, since a day already copied is then skipped.
+    copy. All days are first copied in one append; if that job fails (a failed write job
+    leaves no rows visible), each day is copied on its own, so a day whose copy fails is
+    reported 'FAILED' with nothing copied while the other days go on. A rerun copies it,
+    since the days already copied are then skipped.
     """
     extent = data_extent(source)
     if extent is None:
@@ -123,14 +125,25 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
         F.when(skipped, F.lit(0)).otherwise(F.coalesce("source_rows", F.lit(0))).cast("bigint").alias("copied_rows"),
     ).orderBy("dia")
     # one row per calendar day: small, and fixed before the copy changes the target
-    rows = report.collect()
-    copy_days = [r.dia for r in rows if r.status == "OK" and r.copied_rows > 0]
-    if copy_days:
+    rows = [r.asDict() for r in report.collect()]
+    todo = [r for r in rows if r["status"] == "OK" and r["copied_rows"] > 0]
+
+    def copy(days) -> None:
         base = tables.table_max_id(spark, target_path)
-        copy = source.filter(F.col("dia").isin(copy_days))
-        tables.append_positions(with_new_ids(copy.drop("id"), base), target_path)
+        part = source.filter(F.col("dia").isin(days))
+        tables.append_positions(with_new_ids(part.drop("id"), base), target_path)
         tables.record_max_id(spark, target_path, base)
-    return spark.createDataFrame(rows, BACKFILL_REPORT)
+
+    if todo:
+        try:
+            copy([r["dia"] for r in todo])
+        except Exception:
+            for r in todo:
+                try:
+                    copy([r["dia"]])
+                except Exception:
+                    r["status"], r["copied_rows"] = "FAILED", 0
+    return spark.createDataFrame([tuple(r[f.name] for f in BACKFILL_REPORT.fields) for r in rows], BACKFILL_REPORT)
 
 
 def _swap_partitions(spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str) -> None:
@@ -148,7 +161,7 @@ def _swap_partitions(spark: SparkSession, table: str, rows: DataFrame, days: lis
         .write.partitionBy("dia")
         .parquet(out)
     )
-    written = {r.dia for r in spark.read.parquet(out).select("dia").distinct().collect()} if tables.path_exists(spark, out) else set()
+    written = set(tables.partition_days(spark, out))
     for d in days:
         spec = f"PARTITION (dia='{d.isoformat()}')"
         if d in written:

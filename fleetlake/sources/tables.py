@@ -48,6 +48,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_days(spark: SparkSession, path: str) -> list:
+    """The ``dia=`` folders directly below ``path`` (a listing, no data read)."""
+    import datetime as dt
+
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("dia="):
+            days.append(dt.date.fromisoformat(name[4:]))
+    return sorted(days)
+
+
 def max_id(df: DataFrame) -> int:
     """Largest ``id`` of a table, 0 for an empty one (a one-row aggregate)."""
     value = df.agg(F.max("id")).first()[0]

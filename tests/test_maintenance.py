@@ -110,3 +110,23 @@ def test_deduplicate_table_keeps_first_copy(spark, workdir):
     out = sorted(r.id for r in maintenance.deduplicate_table(spark, t).collect())
     assert out == [1, 2, 3, 4]
     assert sorted(r.id for r in maintenance.deduplicate_table(spark, t).collect()) == out
+
+
+def test_backfill_isolates_a_failing_day(spark, workdir, monkeypatch):
+    src = rows(spark, [(1, "232", T0), (2, "232", dt.datetime(2024, 4, 26, 1))])
+    target = f"{workdir}/target"
+    real = tables.append_positions
+
+    def flaky(df, path):
+        # fail any write that includes 2024-04-26, as a lost storage write would
+        if df.filter(F.col("dia") == dt.date(2024, 4, 26)).limit(1).count():
+            raise RuntimeError("made-up write failure")
+        real(df, path)
+
+    monkeypatch.setattr(tables, "append_positions", flaky)
+    rep = {r.dia: (r.status, r.copied_rows) for r in maintenance.backfill_days(spark, src, target).collect()}
+    assert rep == {dt.date(2024, 4, 25): ("OK", 1), dt.date(2024, 4, 26): ("FAILED", 0)}
+    monkeypatch.setattr(tables, "append_positions", real)
+    rep = {r.dia: r.status for r in maintenance.backfill_days(spark, src, target).collect()}
+    assert rep == {dt.date(2024, 4, 25): "SKIPPED", dt.date(2024, 4, 26): "OK"}
+    assert tables.read_positions(spark, target).count() == 2

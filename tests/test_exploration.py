@@ -1,4 +1,4 @@
-"""Exploration reports against their reference SQL on DuckDB, plus the laws between them."""
+"""Exploration reports against their equivalent SQL on DuckDB, plus the laws between them."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_equivalent_sql(spark, data_root, scale, job, sql):
     tables_dir = f"{data_root}/{scale}"
     oracle.assert_same(job(spark, tables_dir), oracle.duck(tables_dir), sql)
 

@@ -1,4 +1,4 @@
-"""Prediction: the baseline against reference SQL, the model against the baseline on
+"""Prediction: the baseline against equivalent SQL, the model against the baseline on
 the hold-out requests, and the rule that a prediction uses only earlier reports."""
 
 import datetime as dt
@@ -9,7 +9,7 @@ from fleetlake.plans.exploration import positions
 from fleetlake.schema import POSITIONS_SCHEMA
 
 
-def test_baseline_matches_reference_sql(spark, sf001):
+def test_baseline_matches_equivalent_sql(spark, sf001):
     con = oracle.duck(sf001)
     oracle.assert_same(P.predict_positions_baseline(spark, sf001), con, P.PREDICT_POSITIONS_BASELINE_SQL)
     oracle.assert_same(P.evaluate_baseline_predictions(spark, sf001), con, P.EVALUATE_BASELINE_PREDICTIONS_SQL)

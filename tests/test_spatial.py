@@ -1,4 +1,4 @@
-"""Spatial jobs: reference SQL where it applies, brute force elsewhere."""
+"""Spatial jobs: equivalent SQL where it applies, brute force elsewhere."""
 
 import math
 
@@ -26,7 +26,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_equivalent_sql(spark, sf001, job, sql):
     oracle.assert_same(job(spark, sf001), oracle.duck(sf001), sql)
 
 

@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_equivalent_sql(spark, data_root, scale, job, sql):
     d = f"{data_root}/{scale}"
     oracle.assert_same(job(spark, d), oracle.duck(d), sql)
 

@@ -74,10 +74,27 @@ def predict_baseline(positions: DataFrame, requests: DataFrame, holdout: dt.date
     return out.select("id", F.col("base_lon").alias("longitude"), F.col("base_lat").alias("latitude"))
 
 
+def request_days(requests: DataFrame, days_before: int = 0) -> tuple[dt.date, dt.date] | None:
+    """First and last day of the requests (one small aggregate), widened ``days_before``."""
+    row = requests.agg(F.min(F.to_date("datahora")).alias("lo"), F.max(F.to_date("datahora")).alias("hi")).first()
+    if row.lo is None:
+        return None
+    return row.lo - dt.timedelta(days=days_before), row.hi
+
+
+def _in_days(positions: DataFrame, days: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Positions of a day range, read from those ``dia`` partitions only."""
+    if days is None:
+        return positions.limit(0)
+    return positions.filter(F.col("dia").between(F.lit(days[0]), F.lit(days[1])))
+
+
 def _truth_for(positions: DataFrame, requests: DataFrame) -> DataFrame:
     """The reported point of each requested id, reading only the requests' days."""
     keys = requests.select("id", F.to_date("datahora").alias("dia"))
-    rows = positions.select("id", "dia", F.col("longitude").alias("t_lon"), F.col("latitude").alias("t_lat"))
+    rows = _in_days(positions, request_days(requests)).select(
+        "id", "dia", F.col("longitude").alias("t_lon"), F.col("latitude").alias("t_lat")
+    )
     return semi_join_checked(rows, keys, ["id", "dia"]).drop("dia")
 
 
@@ -190,7 +207,7 @@ def predict_model(
     )
     days = requests.select("ordem", F.to_date("datahora").alias("dia"))
     days = days.unionByName(days.select("ordem", F.date_sub("dia", 1).alias("dia"))).distinct()
-    history = semi_join_checked(positions, days, ["ordem", "dia"])
+    history = semi_join_checked(_in_days(positions, request_days(requests, days_before=1)), days, ["ordem", "dia"])
     prev = _last_report_before(history, requests.select("id", "ordem", "datahora"))
     rows = _features(with_baseline(requests.join(prev, "id", "left"), means, overall=True))
     out = rows

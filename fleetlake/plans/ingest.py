@@ -75,13 +75,30 @@ def feed_rejects(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return rejected_records(classify_records(feed, tz))
 
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its task below bit 33
+
+
 def with_new_ids(df: DataFrame, above: int) -> DataFrame:
-    """Give each row a distinct id greater than ``above``.
+    """Give the rows the ids ``above + 1, above + 2, ...`` (dense, like a sequence).
 
-    ``monotonically_increasing_id`` numbers rows inside each task, so no single task sees
-    all rows (a global ``row_number`` would); ids are distinct but not dense.
+    No task sees all rows (as a global ``row_number`` would): one small job counts the
+    rows of each task, their running total gives each task its first id, and a row adds
+    its index inside the task. ``df`` must come out the same when computed twice (a
+    Parquet scan, or a persisted frame), which the loaders ensure.
     """
-    return df.withColumn("id", F.lit(above + 1) + F.monotonically_increasing_id())
+    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_task").agg(F.count("*").alias("_n"))
+    # one row per task of the input: small even for a very large load
+    per_task = sorted((r._task, r._n) for r in counts.collect())
+    offsets, total = [], 0
+    for task, n in per_task:
+        offsets.append((task, total))
+        total += n
+    spark = df.sparkSession
+    first = spark.createDataFrame(offsets or [(0, 0)], "_task int, _offset long")
+    local = F.col("_mono") - F.shiftleft(F.col("_task").cast("bigint"), _LOCAL_BITS)
+    ids = F.lit(above + 1) + F.col("_offset") + local
+    return tagged.join(F.broadcast(first), "_task").withColumn("id", ids).drop("_task", "_mono", "_offset")
 
 
 @dataclass

@@ -188,3 +188,10 @@ def test_folder_spill_counts_accepted_records_by_folder_and_day(spark, sf001, fe
     got = {(r.folder, r.dia): r.records for r in feed_jobs.feed_folder_spill(spark, sf001).collect()}
     assert got == want
     assert any(folder != str(dia) for folder, dia in got)
+
+
+def test_new_ids_are_dense_and_above(spark):
+    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
+    out = ingest.with_new_ids(df, 41)
+    ids = sorted(r.id for r in out.collect())
+    assert ids == list(range(42, 1042))

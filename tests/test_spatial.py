@@ -1,14 +1,11 @@
 """Spatial jobs: equivalent SQL where it applies, brute force elsewhere."""
 
-import math
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import oracle
-from fleetlake.operators import boundaries as B
 from fleetlake.operators import cellgraph, grid, spatial
 from fleetlake.plans import spatial_jobs as S
 from fleetlake.plans.exploration import positions

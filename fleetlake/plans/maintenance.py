@@ -208,6 +208,12 @@ def purge_lines(
     return spark.createDataFrame(report, PURGE_REPORT)
 
 
+def table_days(spark: SparkSession, table: str) -> list[dt.date]:
+    """The days the catalog lists as partitions of ``table`` (metadata only)."""
+    names = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names)
+
+
 def cluster_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite every day ordered by line then time, so Parquet statistics let readers of
     one line or time span skip row groups. Rows do not change.
@@ -215,8 +221,7 @@ def cluster_table(spark: SparkSession, table: str) -> DataFrame:
     The range partitioning splits a large day over many tasks, each writing one sorted
     run of it.
     """
-    days = [r.dia for r in spark.table(table).select("dia").distinct().collect()]
-    _swap_partitions(spark, table, spark.table(table), days, "cluster")
+    _swap_partitions(spark, table, spark.table(table), table_days(spark, table), "cluster")
     return spark.table(table)
 
 

@@ -146,10 +146,13 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     return spark.createDataFrame([tuple(r[f.name] for f in BACKFILL_REPORT.fields) for r in rows], BACKFILL_REPORT)
 
 
-def _swap_partitions(spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str) -> None:
+def _swap_partitions(
+    spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str, drop_empty: bool = True
+) -> None:
     """Point the partitions ``days`` of ``table`` at a fresh copy holding ``rows``.
 
-    Days of ``days`` with no row in ``rows`` are dropped from the table.
+    Days of ``days`` with no row in ``rows`` are dropped from the table when ``drop_empty``
+    (a purge that empties a day), and left as they are otherwise.
     """
     if not days:
         return
@@ -167,7 +170,7 @@ def _swap_partitions(spark: SparkSession, table: str, rows: DataFrame, days: lis
         if d in written:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec}")
             spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{out}/dia={d.isoformat()}'")
-        else:
+        elif drop_empty:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(table)
 
@@ -221,7 +224,7 @@ def cluster_table(spark: SparkSession, table: str) -> DataFrame:
     The range partitioning splits a large day over many tasks, each writing one sorted
     run of it.
     """
-    _swap_partitions(spark, table, spark.table(table), table_days(spark, table), "cluster")
+    _swap_partitions(spark, table, spark.table(table), table_days(spark, table), "cluster", drop_empty=False)
     return spark.table(table)
 
 

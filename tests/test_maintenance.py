@@ -90,7 +90,9 @@ def test_purge_keeps_null_lines_and_rows_outside_the_range(spark, workdir):
 def test_cluster_keeps_rows_and_orders_each_day(spark, workdir, sf001):
     src = tables.read_positions(spark, f"{sf001}/positions.parquet")
     t = table_of(spark, workdir, "clu", src)
+    maintenance.add_day_partitions(spark, t, dt.date(2024, 3, 1), dt.date(2024, 3, 1))  # an empty day
     out = maintenance.cluster_table(spark, t)
+    assert "dia=2024-03-01" in [r.partition for r in spark.sql(f"SHOW PARTITIONS {t}").collect()]
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     one_day = spark.table(t).filter(F.col("dia") == dt.date(2024, 5, 7)).toPandas()
     files = spark.table(t).filter(F.col("dia") == dt.date(2024, 5, 7)).select(F.input_file_name().alias("f"), "linha", "datahora").toPandas()

@@ -11,6 +11,13 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
 
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime`` (or ISO text), read as wall-clock
+    time whatever the session or machine time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_ms_in_range(ms: Column) -> Column:
     return ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.time import wall_clock
 from fleetlake.operators.joins import semi_join_checked
 from fleetlake.schema import ALLOWED_LINES, SPEED_MAX, SPEED_MIN
 
@@ -63,8 +64,7 @@ def filter_time_range(df: DataFrame, start: dt.datetime, end: dt.datetime) -> Da
     """``start <= datahora < end``, plus the matching range on ``dia`` so only the
     partitions the range touches are read."""
     first, last = day_range_for(start, end)
-    ts_start = F.lit(start).cast("timestamp_ntz")
-    ts_end = F.lit(end).cast("timestamp_ntz")
+    ts_start, ts_end = wall_clock(start), wall_clock(end)
     out = df
     if "dia" in df.columns:
         out = out.filter(F.col("dia").between(F.lit(first), F.lit(last)))

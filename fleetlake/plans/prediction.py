@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_M, has_finite_point, has_valid_point, haversine
+from fleetlake.functions.time import wall_clock
 from fleetlake.operators.joins import join_checked, semi_join_checked
 from fleetlake.operators.sequence import previous_values, seconds_between
 from fleetlake.schema import HOLDOUT_START
@@ -34,7 +35,7 @@ MAX_OFFSET_M = 50_000.0
 def training_rows(positions: DataFrame, holdout: dt.datetime = HOLDOUT_START) -> DataFrame:
     """Reports before the hold-out with a finite point; ``dia`` prunes partitions."""
     before = positions.filter(F.col("dia") <= F.lit(holdout.date()))
-    return before.filter((F.col("datahora") < F.lit(holdout).cast("timestamp_ntz")) & has_finite_point())
+    return before.filter((F.col("datahora") < wall_clock(holdout)) & has_finite_point())
 
 
 def line_hour_means(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -101,3 +101,14 @@ def test_approx_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= 0.01 * n for k in ranks), (line, q)
+
+
+def test_time_bounds_do_not_depend_on_the_session_zone(spark, sf001):
+    want = sorted(tuple(r) for r in X.hourly_profile_by_range(spark, sf001).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = sorted(tuple(r) for r in X.hourly_profile_by_range(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want

@@ -187,3 +187,13 @@ def approx_speed_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def fleet_daily_activity(df: DataFrame) -> DataFrame:
+    """Per day: reports, vehicles and lines that reported, and the share of stopped reports."""
+    return df.groupBy("dia").agg(
+        F.count("*").alias("reports"),
+        F.count_distinct("ordem").alias("vehicles"),
+        F.count_distinct("linha").alias("lines"),
+        (F.count_if(F.col("velocidade") == 0) / F.count("*")).alias("stopped_share"),
+    )

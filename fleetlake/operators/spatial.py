@@ -53,6 +53,17 @@ def grid_support(df: DataFrame, cell: float = 500.0) -> DataFrame:
     )
 
 
+def cell_speed_profile(df: DataFrame, cell: float = 500.0) -> DataFrame:
+    """Per (cell, hour of day): reports, distinct vehicles and mean valid speed, a map of
+    where and when traffic is slow. Speeds outside 0-120 and NaN are left out of the mean."""
+    valid = F.col("velocidade").between(0, 120) & ~F.isnan("velocidade")
+    return located(df, cell).groupBy("cell_x", "cell_y", F.hour("datahora").cast("int").alias("hora")).agg(
+        F.count("*").alias("reports"),
+        F.count_distinct("ordem").alias("vehicles"),
+        F.avg(F.when(valid, F.col("velocidade"))).alias("mean_speed"),
+    )
+
+
 def keep_rows_in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Rows whose (linha, cell_x, cell_y) is in ``cells``; NULL lines match NULL.
 

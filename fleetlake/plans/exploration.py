@@ -275,6 +275,17 @@ def duplicate_reports(spark, tables_dir):
     return dedupe.duplicate_reports(positions(spark, tables_dir))
 
 
+FLEET_DAILY_ACTIVITY_SQL = """
+SELECT dia, COUNT(*) AS reports, COUNT(DISTINCT ordem) AS vehicles, COUNT(DISTINCT linha) AS lines,
+       COUNT(*) FILTER (WHERE velocidade = 0) / COUNT(*) AS stopped_share
+FROM positions GROUP BY dia
+"""
+
+
+def fleet_daily_activity(spark, tables_dir):
+    return profile.fleet_daily_activity(positions(spark, tables_dir))
+
+
 # Lake reports: the notebook's day view of the lake.
 
 LAKE_DAY = "2024-05-07"

@@ -83,6 +83,19 @@ def grid_outlier_filter(spark, tables_dir, cell: float = 500.0, min_count: int =
     return spatial.grid_outlier_filter(positions(spark, tables_dir), cell, min_count)
 
 
+CELL_SPEED_PROFILE_SQL = f"""
+WITH {_CELLS}
+SELECT cell_x, cell_y, CAST(hour(datahora) AS INTEGER) AS hora, COUNT(*) AS reports,
+       COUNT(DISTINCT ordem) AS vehicles,
+       AVG(velocidade) FILTER (WHERE velocidade BETWEEN 0 AND 120 AND NOT isnan(velocidade)) AS mean_speed
+FROM cells GROUP BY 1, 2, 3
+"""
+
+
+def cell_speed_profile(spark, tables_dir, cell: float = 500.0):
+    return spatial.cell_speed_profile(positions(spark, tables_dir), cell)
+
+
 BOUNDARY_OUTLINE_SQL = """
 WITH p AS (SELECT CD_MUN, NM_MUN, geometry, generate_subscripts(geometry, 1) AS pi FROM municipalities),
      r AS (SELECT CD_MUN, NM_MUN, geometry, pi, generate_subscripts(geometry[pi], 1) AS ri FROM p),

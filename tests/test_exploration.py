@@ -34,6 +34,7 @@ CASES = [
     (X.line_counts_for_day, X.LINE_COUNTS_FOR_DAY_SQL),
     (X.allowlist_filter_counts, X.ALLOWLIST_FILTER_COUNTS_SQL),
     (X.union_lake_days, X.UNION_LAKE_DAYS_SQL),
+    (X.fleet_daily_activity, X.FLEET_DAILY_ACTIVITY_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ SQL_CASES = [
     (S.grid_outlier_filter, S.GRID_OUTLIER_FILTER_SQL),
     (S.boundary_outline, S.BOUNDARY_OUTLINE_SQL),
     (S.select_boundary, S.SELECT_BOUNDARY_SQL),
+    (S.cell_speed_profile, S.CELL_SPEED_PROFILE_SQL),
 ]
 
 

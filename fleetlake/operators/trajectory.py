@@ -3,7 +3,7 @@ jumps, silences, trips, last positions and line changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, has_valid_point, haversine
@@ -74,47 +74,88 @@ def jump_outliers(df: DataFrame, max_kmh: float = 120.0) -> DataFrame:
     return out.filter((F.col("gap_seconds") > 0) & (F.col("implied_kmh") > max_kmh))
 
 
+def _silence_bucket(minutes: float):
+    """Buckets exactly ``minutes`` long: inside one, two reports are always closer than
+    ``minutes``, so a longer silence can only fall between buckets."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(millis_between(epoch, F.col("datahora")) / F.lit(int(minutes * 60000)))
+
+
+def _bucket_spans(rows: DataFrame, minutes: float) -> DataFrame:
+    """Per (vehicle, bucket): reports and first and last time, by a partial aggregate."""
+    return rows.groupBy("ordem", _silence_bucket(minutes).alias("_b")).agg(
+        F.count("*").alias("_n"), F.min("datahora").alias("_first"), F.max("datahora").alias("_last")
+    )
+
+
 def report_gaps(df: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Silences longer than ``minutes`` between consecutive report times of a vehicle.
 
-    Repeated times give a gap of 0 to their previous copy, so they never form a gap and
-    no distinct step is needed.
+    Such a silence always separates two buckets of ``minutes``, so it is found on the
+    per-bucket summary: the last time of one non-empty bucket against the first of the
+    next. Rows are only partially aggregated; no row-level window is needed.
     """
-    rows = df.filter(F.col("ordem").isNotNull()).select("ordem", "datahora", "id")
-    seq = previous_values(rows, ["ordem"], ORDER, {"prev_time": F.col("datahora")})
-    gap_ms = millis_between(F.col("prev_time"), F.col("datahora"))
-    return seq.filter(gap_ms > F.lit(minutes * 60000)).select(
+    spans = _bucket_spans(df.filter(F.col("ordem").isNotNull()), minutes)
+    prev_last = F.lag("_last").over(Window.partitionBy("ordem").orderBy("_b"))
+    spans = spans.withColumn("gap_start", prev_last)
+    gap_ms = millis_between(F.col("gap_start"), F.col("_first"))
+    return spans.filter(gap_ms > F.lit(minutes * 60000)).select(
         "ordem",
-        F.col("prev_time").alias("gap_start"),
-        F.col("datahora").alias("gap_end"),
+        "gap_start",
+        F.col("_first").alias("gap_end"),
         (gap_ms.cast("double") / 60000.0).alias("gap_minutes"),
     )
 
 
 def trip_segments(df: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Trips: runs of a vehicle's reports separated by silences over ``minutes``, with span,
-    reports and the great-circle length through the trip's valid points."""
+    reports and the great-circle length through the trip's valid points.
+
+    Trips are decided on per-bucket summaries (a bucket of ``minutes`` never holds a
+    silence that long): a bucket starts a trip when the previous non-empty bucket ended
+    more than ``minutes`` before it began. Distances add the steps between consecutive
+    valid points inside each bucket (one window over (vehicle, bucket)) and the link from
+    the trip's previous valid point to a bucket's first one.
+    """
     rows = df.filter(F.col("ordem").isNotNull())
-    valid = has_valid_point()
-    point = F.when(valid, F.struct("datahora", "longitude", "latitude"))
-    first = previous_values(rows, ["ordem"], ORDER, {"prev_time": F.col("datahora"), "prev_point": point})
-    starts = F.col("prev_time").isNull() | (
-        millis_between(F.col("prev_time"), F.col("datahora")) > F.lit(minutes * 60000)
+    spans = _bucket_spans(rows, minutes)
+    point = F.struct("datahora", "longitude", "latitude")
+    order = F.struct("datahora", "id")
+    valid = rows.filter(has_valid_point()).withColumn("_b", _silence_bucket(minutes))
+    prev = F.lag(point).over(Window.partitionBy("ordem", "_b").orderBy("datahora", "id"))
+    steps = valid.withColumn("_prev", prev).withColumn(
+        "_step",
+        F.when(
+            F.col("_prev").isNotNull(),
+            haversine("_prev.longitude", "_prev.latitude", "longitude", "latitude", EARTH_RADIUS_KM),
+        ),
     )
-    first = first.withColumn("_start", F.when(starts, F.col("datahora")))
-    second = previous_values(first, ["ordem"], ORDER, {"_last_start": F.col("_start")})
-    trip_start = F.coalesce("_start", "_last_start")
-    tagged = second.withColumn("trip_start", trip_start)
-    same_trip = F.col("prev_point").isNotNull() & (F.col("prev_point.datahora") >= F.col("trip_start"))
-    step = F.when(
-        valid & same_trip,
-        haversine("prev_point.longitude", "prev_point.latitude", "longitude", "latitude", EARTH_RADIUS_KM),
+    inside = steps.groupBy("ordem", "_b").agg(
+        F.sum("_step").alias("_inside_km"),
+        F.min_by(point, order).alias("_first_point"),
+        F.max_by(point, order).alias("_last_point"),
+    )
+    w = Window.partitionBy("ordem").orderBy("_b")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    summary = spans.join(inside, ["ordem", "_b"], "left")
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(w))
+    starts = F.col("_prev_last").isNull() | (
+        millis_between(F.col("_prev_last"), F.col("_first")) > F.lit(minutes * 60000)
+    )
+    summary = summary.withColumn("_start", F.when(starts, F.col("_first")))
+    summary = summary.withColumn("trip_start", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = summary.withColumn("_carried", F.last("_last_point", ignorenulls=True).over(before))
+    link = F.when(
+        F.col("_first_point").isNotNull()
+        & F.col("_carried").isNotNull()
+        & (F.col("_carried.datahora") >= F.col("trip_start")),
+        haversine("_carried.longitude", "_carried.latitude", "_first_point.longitude", "_first_point.latitude", EARTH_RADIUS_KM),
+    )
+    return summary.groupBy("ordem", "trip_start").agg(
+        F.max("_last").alias("trip_end"),
+        F.sum("_n").cast("bigint").alias("reports"),
+        (F.coalesce(F.sum("_inside_km"), F.lit(0.0)) + F.coalesce(F.sum(link), F.lit(0.0))).alias("distance_km"),
     )
-    return tagged.groupBy("ordem", "trip_start").agg(
-        F.max("datahora").alias("trip_end"),
-        F.count("*").alias("reports"),
-        F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km"),
-    ).select("ordem", "trip_start", "trip_end", "reports", "distance_km")
 
 
 def latest_position(df: DataFrame) -> DataFrame:

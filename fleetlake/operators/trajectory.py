@@ -35,25 +35,54 @@ def line_features(df: DataFrame, line: str = "232") -> DataFrame:
     )
 
 
+def _path_pieces(valid: DataFrame, keys: list[str], bucket) -> DataFrame:
+    """Per (keys, bucket) of rows with a valid point: the great-circle length through its
+    consecutive points (km) and its first and last point, from one window over
+    (keys, bucket) followed by an aggregate on the same partitioning."""
+    point = F.struct("datahora", "longitude", "latitude")
+    order = F.struct("datahora", "id")
+    rows = valid.withColumn("_b", bucket)
+    prev = F.lag(point).over(Window.partitionBy(*keys, "_b").orderBy("datahora", "id"))
+    step = F.when(
+        F.col("_prev").isNotNull(),
+        haversine("_prev.longitude", "_prev.latitude", "longitude", "latitude", EARTH_RADIUS_KM),
+    )
+    return rows.withColumn("_prev", prev).groupBy(*keys, "_b").agg(
+        F.sum(step).alias("_inside_km"),
+        F.min_by(point, order).alias("_first_point"),
+        F.max_by(point, order).alias("_last_point"),
+    )
+
+
+def _link_km(prev_point: str, point: str):
+    return haversine(f"{prev_point}.longitude", f"{prev_point}.latitude", f"{point}.longitude", f"{point}.latitude", EARTH_RADIUS_KM)
+
+
 def vehicle_day_summary(df: DataFrame) -> DataFrame:
     """Per (vehicle, day): reports, first and last report, stopped reports, mean valid
-    speed and the great-circle length of the path through its valid points."""
+    speed and the great-circle length of the path through its valid points.
+
+    Counts come from a partial aggregate. The path is split into hours: steps inside an
+    hour come from one window over (vehicle, day, hour), and the link between an hour's
+    last point and the next non-empty hour's first is added on the small per-hour table.
+    """
     rows = df.filter(F.col("ordem").isNotNull())
-    valid = has_valid_point()
-    point = F.when(valid, F.struct("longitude", "latitude"))
-    seq = previous_values(rows, ["ordem", "dia"], ORDER, {"prev": point})
-    step = F.when(
-        valid & F.col("prev").isNotNull(),
-        haversine("prev.longitude", "prev.latitude", "longitude", "latitude", EARTH_RADIUS_KM),
-    )
-    return seq.groupBy("ordem", "dia").agg(
+    totals = rows.groupBy("ordem", "dia").agg(
         F.count("*").alias("reports"),
         F.min("datahora").alias("first_report"),
         F.max("datahora").alias("last_report"),
         F.count_if(F.col("velocidade") == 0).alias("stopped"),
         F.avg(F.when(valid_speed(), F.col("velocidade"))).alias("mean_speed"),
-        F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km"),
     )
+    pieces = _path_pieces(rows.filter(has_valid_point()), ["ordem", "dia"], F.hour("datahora"))
+    w = Window.partitionBy("ordem", "dia").orderBy("_b")
+    pieces = pieces.withColumn("_prev_point", F.lag("_last_point").over(w))
+    link = F.when(F.col("_prev_point").isNotNull(), _link_km("_prev_point", "_first_point"))
+    lengths = pieces.groupBy("ordem", "dia").agg(
+        (F.coalesce(F.sum("_inside_km"), F.lit(0.0)) + F.coalesce(F.sum(link), F.lit(0.0))).alias("distance_km")
+    )
+    out = totals.join(lengths, ["ordem", "dia"], "left")
+    return out.withColumn("distance_km", F.coalesce("distance_km", F.lit(0.0)))
 
 
 def jump_outliers(df: DataFrame, max_kmh: float = 120.0) -> DataFrame:
@@ -119,22 +148,7 @@ def trip_segments(df: DataFrame, minutes: float = 30.0) -> DataFrame:
     """
     rows = df.filter(F.col("ordem").isNotNull())
     spans = _bucket_spans(rows, minutes)
-    point = F.struct("datahora", "longitude", "latitude")
-    order = F.struct("datahora", "id")
-    valid = rows.filter(has_valid_point()).withColumn("_b", _silence_bucket(minutes))
-    prev = F.lag(point).over(Window.partitionBy("ordem", "_b").orderBy("datahora", "id"))
-    steps = valid.withColumn("_prev", prev).withColumn(
-        "_step",
-        F.when(
-            F.col("_prev").isNotNull(),
-            haversine("_prev.longitude", "_prev.latitude", "longitude", "latitude", EARTH_RADIUS_KM),
-        ),
-    )
-    inside = steps.groupBy("ordem", "_b").agg(
-        F.sum("_step").alias("_inside_km"),
-        F.min_by(point, order).alias("_first_point"),
-        F.max_by(point, order).alias("_last_point"),
-    )
+    inside = _path_pieces(rows.filter(has_valid_point()), ["ordem"], _silence_bucket(minutes))
     w = Window.partitionBy("ordem").orderBy("_b")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     summary = spans.join(inside, ["ordem", "_b"], "left")
@@ -149,7 +163,7 @@ def trip_segments(df: DataFrame, minutes: float = 30.0) -> DataFrame:
         F.col("_first_point").isNotNull()
         & F.col("_carried").isNotNull()
         & (F.col("_carried.datahora") >= F.col("trip_start")),
-        haversine("_carried.longitude", "_carried.latitude", "_first_point.longitude", "_first_point.latitude", EARTH_RADIUS_KM),
+        _link_km("_carried", "_first_point"),
     )
     return summary.groupBy("ordem", "trip_start").agg(
         F.max("_last").alias("trip_end"),

@@ -1,0 +1 @@
+"""Column expressions: feed field parsing, time conversion and geodesy."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over feed files as they land."""

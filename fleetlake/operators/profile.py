@@ -105,7 +105,7 @@ def day_occupancy(spark: SparkSession, df: DataFrame, start: dt.date, end: dt.da
     )
     days = calendar(spark, start, end)
     return (
-        days.join(F.broadcast(counts), "dia", "left")
+        days.join(F.broadcast(counts), "dia", "left")  # one row per day of the range
         .select("dia", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
         .orderBy("dia")
     )

@@ -98,6 +98,7 @@ def with_new_ids(df: DataFrame, above: int) -> DataFrame:
     first = spark.createDataFrame(offsets or [(0, 0)], "_task int, _offset long")
     local = F.col("_mono") - F.shiftleft(F.col("_task").cast("bigint"), _LOCAL_BITS)
     ids = F.lit(above + 1) + F.col("_offset") + local
+    # one row per task of the input
     return tagged.join(F.broadcast(first), "_task").withColumn("id", ids).drop("_task", "_mono", "_offset")
 
 

@@ -106,6 +106,7 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
         .groupBy("dia")
         .agg(F.count("*").alias("source_rows"))
     )
+    # per-day counts of a date range: at most one row per calendar day, safe to broadcast
     report = days.join(F.broadcast(src_counts), "dia", "left")
     if target is not None:
         existing = (
@@ -199,7 +200,7 @@ def purge_lines(
     counts = rows.groupBy("dia").agg(F.count_if(doomed).alias("removed"))
     report = (
         calendar(spark, start, end)
-        .join(F.broadcast(counts), "dia", "left")
+        .join(F.broadcast(counts), "dia", "left")  # one row per day of the range
         .select("dia", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"))
         .orderBy("dia")
         .collect()

@@ -123,14 +123,65 @@ class _UpdateLog:
         batch.write.mode("overwrite").parquet(f"{self.table}/batch_id={batch_id}")
 
 
+SNAPSHOTS = "_snapshot"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The batch id the newest snapshot of an update log covers, if any (a listing)."""
+    path = f"{table}/{SNAPSHOTS}"
+    if not tables.path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
 def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row of every key in an update-log table."""
+    """The latest row of every key in an update-log table.
+
+    Reads the newest snapshot (see ``compact_update_log``) and only the batches after it.
+    """
+    upto = _latest_snapshot(spark, table)
     log = spark.read.parquet(table)
+    if upto is not None:
+        snap = spark.read.parquet(f"{table}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
+        log = log.filter(F.col("batch_id") > upto).unionByName(snap.select(*log.columns))
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
+def compact_update_log(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+    """Write the current rows of an update log as a snapshot covering its batches so far.
+
+    Later reads start from the snapshot and skip the batch folders it covers (they stay in
+    place; nothing is deleted). Safe to run while the stream writes: a batch newer than the
+    snapshot is still read from its own folder. Returns the batch id covered.
+    """
+    log = spark.read.parquet(table)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, table):
+        return upto
+    # only what the batches up to ``upto`` say: drop batches that landed meanwhile
+    covered = spark.read.parquet(table).filter(F.col("batch_id") <= upto)
+    values = [c for c in covered.columns if c not in (*keys, "batch_id")]
+    base = _latest_snapshot(spark, table)
+    if base is not None:
+        snap = spark.read.parquet(f"{table}/{SNAPSHOTS}/upto={base}").withColumn("batch_id", F.lit(base))
+        covered = covered.filter(F.col("batch_id") > base).unionByName(snap.select(*covered.columns))
+    latest = covered.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
+    latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values]).write.mode("overwrite").parquet(
+        f"{table}/{SNAPSHOTS}/upto={upto}"
+    )
+    return upto
+
+
 def accepted_stream(stream: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return ingest.accepted(ingest.classify_records(stream, tz))
 

@@ -61,7 +61,11 @@ def test_running_aggregates_and_alerts(spark, workdir):
         fs.line_hour_counts(fs.feed_stream(spark, landing), counts, f"{workdir}/ck1")
         fs.latest_positions(fs.feed_stream(spark, landing), latest, f"{workdir}/ck2")
         fs.speed_alerts(fs.feed_stream(spark, landing), alerts, f"{workdir}/ck3")
-        land(spark, landing, SECOND) if _ == 0 else None
+        if _ == 0:
+            # compact after the first run; the second run's batches are read on top of it
+            assert fs.compact_update_log(spark, counts, ["linha", "window_start"]) is not None
+            fs.compact_update_log(spark, latest, ["ordem"])
+            land(spark, landing, SECOND)
     got = {(r.linha, r.window_start): r.reports for r in fs.read_line_hour_counts(spark, counts).collect()}
     assert got == {("232", T0): 4, ("232", T0 - dt.timedelta(days=1)): 1, (" 232", T0 + dt.timedelta(hours=1)): 1}
     last = {r.ordem: (r.datahora, r.velocidade) for r in fs.read_latest_positions(spark, latest).collect()}
@@ -89,3 +93,16 @@ def test_stream_straight_from_json_files(spark, workdir):
     out = tables.read_positions(spark, table)
     assert sorted(r.ordem for r in out.collect()) == ["A00001", "A00002", "A00003"]
     assert out.select("id").distinct().count() == 3
+
+
+def test_compaction_keeps_current_rows(spark, workdir):
+    table = f"{workdir}/log"
+    # made-up update batches of a running count
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3)]]):
+        spark.createDataFrame(rows, "k string, n long").write.parquet(f"{table}/batch_id={batch_id}")
+        if batch_id == 1:
+            assert fs.compact_update_log(spark, table, ["k"]) == 1
+    want = {"a": 2, "b": 3, "c": 5}
+    assert {r.k: r.n for r in fs.current_rows(spark, table, ["k"]).collect()} == want
+    assert fs.compact_update_log(spark, table, ["k"]) == 3
+    assert {r.k: r.n for r in fs.current_rows(spark, table, ["k"]).collect()} == want

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, mercator_x, mercator_y
 from fleetlake.operators.joins import semi_join_checked
+from fleetlake.session import materialize
 
 
 def georeference(df: DataFrame, srid: int = 4326) -> DataFrame:
@@ -91,4 +92,7 @@ def grid_outlier_filter(df: DataFrame, cell: float = 500.0, min_count: int = 3)
     """
     rows = located(df, cell)
     dense = grid_support(df, cell).filter(F.col("reports") >= min_count).select("linha", "cell_x", "cell_y")
+    # written once: the join's size check and the join itself then read the same small table
+    # instead of aggregating the whole table twice
+    dense = materialize(dense, "dense-cells")
     return keep_rows_in_cells(rows, dense).select(*df.columns)

@@ -160,7 +160,9 @@ def line_corridors(dense: DataFrame) -> DataFrame:
 def corridor_components(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> DataFrame:
     """Dense cells of each line grouped into connected corridors with their totals."""
     dense = grid_support(df, cell).filter(F.col("linha").isNotNull() & (F.col("reports") >= min_count))
-    labelled = line_corridors(dense)
+    # used twice below (totals and the cells): written once so the aggregate and the
+    # per-line step run once
+    labelled = materialize(line_corridors(dense), "corridors")
     totals = labelled.groupBy("linha", "component_x", "component_y").agg(
         F.count("*").alias("component_cells"), F.sum("reports").cast("bigint").alias("component_reports")
     )
@@ -179,6 +181,7 @@ def stop_sites(df: DataFrame, cell: float = 100.0, min_reports: int = 5) -> Data
     """
     stopped = located(df.filter((F.col("velocidade") == 0) & has_valid_point()), cell)
     dense = stopped.groupBy("cell_x", "cell_y").agg(F.count("*").alias("reports")).filter(F.col("reports") >= min_reports)
+    dense = materialize(dense, "stop-cells")
     sites = connected_cells(dense.withColumn("_all", F.lit(0)), ["_all"]).drop("_all", "reports")
     tagged = join_checked(stopped, sites, ["cell_x", "cell_y"])
     return tagged.groupBy(F.col("component_x").alias("site_x"), F.col("component_y").alias("site_y")).agg(
@@ -220,7 +223,11 @@ def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> Data
         .agg(F.count("*").alias("reports"), F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
         .filter(F.col("reports") >= min_count)
     )
-    labelled = line_corridors(cells).join(cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"])
+    cells = materialize(cells, "route-cells")
+    labelled = materialize(
+        line_corridors(cells).join(cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"]),
+        "route-corridors",
+    )
     comp = labelled.groupBy("linha", "component_x", "component_y").agg(F.sum("reports").alias("total"))
     best = comp.groupBy("linha").agg(
         F.max_by(F.struct("component_x", "component_y"), F.struct("total", F.negative("component_x"), F.negative("component_y"))).alias("c")

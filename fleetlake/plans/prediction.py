@@ -25,6 +25,7 @@ from fleetlake.functions.time import wall_clock
 from fleetlake.operators.joins import join_checked, semi_join_checked
 from fleetlake.operators.sequence import previous_values, seconds_between
 from fleetlake.schema import HOLDOUT_START
+from fleetlake.session import materialize
 
 # Decay times (seconds) of the vehicle's last offset from its baseline.
 DECAYS = (60.0, 300.0, 1800.0, 7200.0)
@@ -69,8 +70,12 @@ def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFr
 
 
 def predict_baseline(positions: DataFrame, requests: DataFrame, holdout: dt.datetime = HOLDOUT_START) -> DataFrame:
-    """``(id, longitude, latitude)`` per request; NULL when its line has no training row."""
-    means = line_hour_means(training_rows(positions, holdout))
+    """``(id, longitude, latitude)`` per request; NULL when its line has no training row.
+
+    The mean tables are written once, so the size checks and joins do not aggregate the
+    training rows again.
+    """
+    means = tuple(materialize(m, "line-hour-means") for m in line_hour_means(training_rows(positions, holdout)))
     out = with_baseline(requests, means)
     return out.select("id", F.col("base_lon").alias("longitude"), F.col("base_lat").alias("latitude"))
 
@@ -157,7 +162,10 @@ def train_model(
     train = training_rows(positions, holdout).filter(
         F.col("ordem").isNotNull() & F.col("linha").isNotNull() & has_valid_point()
     )
-    means = line_hour_means(train)
+    base = f"{model_dir}/means"
+    for name, table in zip(("line_hour", "line", "overall"), line_hour_means(train)):
+        table.write.mode("overwrite").parquet(f"{base}/{name}")
+    means = tuple(spark.read.parquet(f"{base}/{name}") for name in ("line_hour", "line", "overall"))
     prev = previous_values(
         train, ["ordem"], ["datahora", "id"], {"prev": F.struct("datahora", "longitude", "latitude")}
     )
@@ -180,10 +188,6 @@ def train_model(
             report.append((axis, [float(c) for c in model.coefficients], int(summary.numInstances), float(summary.rootMeanSquaredError), path))
     finally:
         rows.unpersist()
-    with_means = f"{model_dir}/means"
-    means[0].write.mode("overwrite").parquet(f"{with_means}/line_hour")
-    means[1].write.mode("overwrite").parquet(f"{with_means}/line")
-    means[2].write.mode("overwrite").parquet(f"{with_means}/overall")
     return spark.createDataFrame(
         report, "axis string, coefficients array<double>, train_rows bigint, train_rmse_deg double, model_path string"
     )

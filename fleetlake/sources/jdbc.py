@@ -17,6 +17,17 @@ def _double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
 
 
+def doubles_to_text(df: DataFrame) -> DataFrame:
+    """Doubles as their shortest exact text ('NaN' and 'Infinity' included), for databases
+    whose DOUBLE cannot hold them."""
+    return df.withColumns({c: F.col(c).cast("string") for c in _double_columns(df)})
+
+
+def text_to_doubles(df: DataFrame, columns=("velocidade", "longitude", "latitude")) -> DataFrame:
+    """The inverse of ``doubles_to_text`` for the named columns."""
+    return df.withColumns({c: F.col(c).try_cast("double") for c in columns if c in df.columns})
+
+
 def write_database(
     df: DataFrame,
     url: str,
@@ -35,7 +46,7 @@ def write_database(
     """
     out = df.select(*[c for c in EXPORT_COLUMNS if c in df.columns])
     if doubles_as_text:
-        out = out.withColumns({c: F.col(c).cast("string") for c in _double_columns(out)})
+        out = doubles_to_text(out)
     (
         out.write.format("jdbc")
         .options(url=url, dbtable=table, batchsize=str(batch_size), numPartitions=str(writers), **(properties or {}))
@@ -69,7 +80,7 @@ def read_table(
     df = reader.load()
     df = df.toDF(*[c.lower() for c in df.columns])
     if doubles_as_text:
-        df = df.withColumns({c: F.col(c).try_cast("double") for c in ("velocidade", "longitude", "latitude") if c in df.columns})
+        df = text_to_doubles(df)
     return df
 
 

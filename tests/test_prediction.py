@@ -3,16 +3,20 @@ the hold-out requests, and the rule that a prediction uses only earlier reports.
 
 import datetime as dt
 
+import pytest
+
 import oracle
 from fleetlake.plans import prediction, prediction_jobs as P
 from fleetlake.plans.exploration import positions
 from fleetlake.schema import POSITIONS_SCHEMA
 
 
-def test_baseline_matches_equivalent_sql(spark, sf001):
-    con = oracle.duck(sf001)
-    oracle.assert_same(P.predict_positions_baseline(spark, sf001), con, P.PREDICT_POSITIONS_BASELINE_SQL)
-    oracle.assert_same(P.evaluate_baseline_predictions(spark, sf001), con, P.EVALUATE_BASELINE_PREDICTIONS_SQL)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_baseline_matches_equivalent_sql(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    con = oracle.duck(d)
+    oracle.assert_same(P.predict_positions_baseline(spark, d), con, P.PREDICT_POSITIONS_BASELINE_SQL)
+    oracle.assert_same(P.evaluate_baseline_predictions(spark, d), con, P.EVALUATE_BASELINE_PREDICTIONS_SQL)
 
 
 def test_model_beats_baseline_on_line_232(spark, sf001, workdir):

@@ -129,3 +129,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE, radius: i
     roots = smallest_reachable(similar_links(distinct, radius))
     named = distinct.join(roots, distinct["id"] == roots["node"], "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, words_per_shingle: int = SHINGLE, radius: int = RADIUS, seed: int = SEED) -> DataFrame:
+    """The row with the smallest doc_id of every group of near duplicates, with all its columns.
+
+    Rows without a doc_id stay only if no row with one is near. Repeated rows stay once.
+    """
+    groups = near_duplicates(docs, words_per_shingle, radius, seed)
+    kept = groups.where("component_id IS NULL OR doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows"))
+    kept = materialize(kept, "kept-documents")
+    pick = lambda which: docs.join(kept.where(which), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    return pick("rows = 1").union(pick("rows > 1").dropDuplicates(["doc_id", "text"]))

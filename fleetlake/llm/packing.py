@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,38 +27,52 @@ from fleetlake.session import materialize
 WINDOW = 2048
 BIN = 8  # lengths are grouped by eight tokens when combinations are enumerated
 END_ID = 1
-TEXT_BLOCK = 4_000_000  # characters tokenised at once, to bound memory
-MEMO_WORDS = 1_000_000  # words remembered before the memo starts afresh
+TEXT_BLOCK = 2_000_000  # characters tokenised at once, to bound memory
+MEMO_WORDS = 600_000  # words remembered before the memo starts afresh
+
+
+def byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write each byte as a visible character: itself where it is one in
+    Latin-1, else the next free character from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + k for k, b in enumerate(hidden)}
 
 
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct space-delimited word once.
 
-    Exact for vocabularies that ignore case, drop white space and never join a run of letters
-    with the punctuation after it: such a word is looked up as its letters and its ending.
+    Exact for byte-level vocabularies that ignore case, drop white space and never join a run of
+    letters with the signs after it. Such a word goes to the merge table as its letters and its
+    ending; every other word takes the tokenizer's whole way.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), byte_letters()
         self.reset()
 
     def reset(self) -> None:
         self.index: dict[str, int] = {"": 0}  # word -> row of `lengths` and `firsts`
-        self.parts: dict[str, tuple[int, ...]] = {"": ()}
         self.ids, self.lengths, self.firsts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
+    def merge(self, letters: str) -> list[int]:
+        seen = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.tokenizer.model.tokenize(seen)]
+
     def learn(self, words: set[str]) -> None:
         split = []
         for word in words:
-            letters = word.rstrip(".,")
+            letters = word.rstrip(punctuation)
+            low = letters.lower()
             # capital sigma lower-cases by position, so it is left to the tokenizer
-            split.append((letters.lower(), word[len(letters) :]) if letters.isalpha() and "Σ" not in letters else (word, ""))
-        if new := list({p for pair in split for p in pair} - self.parts.keys()):
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.parts.update((p, tuple(e.ids)) for p, e in zip(new, encoded))
-        ids = [self.parts[a] + self.parts[b] for a, b in split]
+            plain = letters.isascii() or ("Σ" not in letters and is_normalized("NFC", letters) and low.isalpha())
+            split.append((low, word[len(letters) :]) if plain and letters.isalpha() else ("", word))
+        parts = {low: self.merge(low) for low in {low for low, _ in split} if low} | {"": []}
+        rest = list({end for _, end in split if end})
+        ends = dict(zip(rest, (e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))) | {"": []}
+        ids = [parts[low] + ends[end] for low, end in split]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])

@@ -71,17 +71,26 @@ def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISC
 
     A term counts once per different surroundings of the value, so copies of one document do not
     make the words beside it suspicious."""
-    mentions = values.select(F.explode("spans").alias("s")).select(F.lower("s.value").alias("value"), F.lower("s.near").alias("near")).distinct()
+    near = values.select("version", F.explode("spans").alias("s")).select("version", F.lower("s.value").alias("value"), F.lower("s.near").alias("near"))
+    mentions = near.select("value", "near").distinct()
     known = mentions.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= least_contexts)
     pairs = mentions.join(known, "value").withColumn("term", F.explode(F.array_distinct(matches(F.col("near"), TERM))))
-    pairs = materialize(pairs.groupBy("value", "mentions", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts), "revealing-pairs")
+    pairs = pairs.groupBy("value", "mentions", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
+    total = F.lit(float(values.count()))
+
+    def reveals(texts: str) -> Column:
+        shared = F.log2(total * F.col("together") / (F.greatest(texts, "together") * F.col("mentions")))
+        return shared >= disclosure * F.log2(total / F.col("mentions"))
+
+    # Texts that mention any value beside the term are some of all texts with the term: everyday
+    # words fail on them already and need not be counted in the whole corpus.
+    beside = near.select("version", F.explode(matches(F.col("near"), TERM)).alias("term")).distinct().groupBy("term").agg(F.count("*").alias("some_texts"))
+    pairs = materialize(pairs.join(beside, "term").where(reveals("some_texts")).drop("some_texts"), "revealing-pairs")
     if pairs.isEmpty():
         return pairs.select("value", "term")
     sought = pairs.select("term").distinct()
     seen = docs.select(F.explode(F.array_distinct(matches(F.lower("text"), TERM))).alias("term")).join(sought, "term").groupBy("term").agg(F.count("*").alias("texts"))
-    total = F.lit(float(values.count()))
-    shared = F.log2(total * F.col("together") / (F.greatest("texts", "together") * F.col("mentions")))
-    return pairs.join(seen, "term").where(shared >= disclosure * F.log2(total / F.col("mentions"))).select("value", "term")
+    return pairs.join(seen, "term").where(reveals("texts")).select("value", "term")
 
 
 def terms_by_row(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:

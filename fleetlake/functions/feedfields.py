@@ -59,13 +59,14 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def raw_text(v: Column) -> Column:
+def raw_text(element: str, json: str, key: str) -> Column:
     """The value as received: a string's own text, anything else as its JSON text."""
+    v = value(element, key)
     t = json_type(v)
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(t == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
+        .otherwise(F.get_json_object(json, _path(key)))
     )
 
 
@@ -79,6 +80,13 @@ def integer_value(v: Column) -> Column:
     )
 
 
+def speed_value(v: Column) -> Column:
+    """Like ``integer_value`` but of any length: the digits are read as a DOUBLE."""
+    text = F.regexp_extract(F.try_variant_get(v, "$", "string"), _INTEGER_TEXT, 1)
+    number = F.coalesce(F.try_variant_get(v, "$", "bigint").cast("double"), F.try_variant_get(v, "$", "double"))
+    return F.when(json_type(v).rlike(_NUMERIC_TYPE), number).when(json_type(v) == "STRING", text.try_cast("double"))
+
+
 def decimal_comma_value(v: Column) -> Column:
     """JSON text read as a number once every comma is a point; NULL for anything else.
 
@@ -106,7 +114,7 @@ def epoch_ms_value(v: Column) -> Column:
 def strict_record(element: str, tz: str) -> dict[str, Column]:
     """Typed columns of a record under the strict rules plus ``reason`` (NULL if accepted)."""
     ordem_v, linha_v = value(element, "ordem"), value(element, "linha")
-    speed = integer_value(value(element, "velocidade"))
+    speed = speed_value(value(element, "velocidade"))
     lat = decimal_comma_value(value(element, "latitude"))
     lon = decimal_comma_value(value(element, "longitude"))
     ms = epoch_ms_value(value(element, "datahoraservidor"))
@@ -123,7 +131,7 @@ def strict_record(element: str, tz: str) -> dict[str, Column]:
     return {
         "ordem": as_text(ordem_v),
         "linha": as_text(linha_v),
-        "velocidade": speed.cast("double"),
+        "velocidade": speed,
         "datahora": datahora,
         "longitude": lon,
         "latitude": lat,
@@ -131,7 +139,7 @@ def strict_record(element: str, tz: str) -> dict[str, Column]:
     }
 
 
-def lenient_record(element: str, tz: str, keys: list[str]) -> dict[str, Column]:
+def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> dict[str, Column]:
     """Columns of a record under the lenient rules plus ``keep`` (false drops the record).
 
     Coordinates must be text that reads as a number and is not NaN; the time comes from
@@ -140,7 +148,7 @@ def lenient_record(element: str, tz: str, keys: list[str]) -> dict[str, Column]:
     lat = decimal_comma_value(value(element, "latitude"))
     lon = decimal_comma_value(value(element, "longitude"))
     ms = epoch_ms_value(value(element, "datahoraservidor"))
-    cols = {k: raw_text(value(element, k)) for k in keys if k not in ("latitude", "longitude", "datahora")}
+    cols = {k: raw_text(element, json, k) for k in keys if k not in ("latitude", "longitude", "datahora")}
     cols["latitude"] = lat
     cols["longitude"] = lon
     cols["datahora"] = epoch_ms_to_local(ms, tz)

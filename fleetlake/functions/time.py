@@ -34,6 +34,12 @@ def epoch_ms_to_local(ms: Column, tz: str) -> Column:
     return F.when(epoch_ms_in_range(ms), local)
 
 
+def clock_hour(ts: Column) -> Column:
+    """A wall-clock time cut to its hour. Unlike ``date_trunc`` the result stays without a time
+    zone, so hours that a session's zone skips or repeats remain apart."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
+
+
 def day_bounds(dia: Column) -> tuple[Column, Column]:
     """``[dia 00:00, next day 00:00)`` as TIMESTAMP_NTZ columns."""
     lower = dia.cast("timestamp_ntz")

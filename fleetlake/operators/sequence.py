@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.time import clock_hour
+
 
 def hour_bucket(ts: str = "datahora") -> Column:
-    return F.date_trunc("hour", F.col(ts))
+    return clock_hour(F.col(ts))
 
 
 def previous_values(

@@ -61,7 +61,7 @@ def speed_stats(spark, tables_dir):
     return profile.speed_stats(positions(spark, tables_dir))
 
 
-def random_sample(spark, tables_dir, n: int = 10, seed: int | None = 42):
+def random_sample(spark, tables_dir, n: int = 10, seed: int | None = None):
     return sampling.random_sample(positions(spark, tables_dir), n, seed)
 
 

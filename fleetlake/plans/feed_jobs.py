@@ -20,8 +20,11 @@ def feed_file_report(spark, tables_dir, tz: str = DEFAULT_TZ):
     return ingest.feed_file_report(feed(spark, tables_dir), tz)
 
 
-def feed_rejects(spark, tables_dir, tz: str = DEFAULT_TZ):
-    return ingest.feed_rejects(feed(spark, tables_dir), tz)
+def feed_rejects(spark, tables_dir, out: str | None = None, tz: str = DEFAULT_TZ):
+    """Write the quarantine table to ``out`` (a fresh work folder by default) and read it back."""
+    out = out or new_work_path(spark, "rejects")
+    ingest.feed_rejects(feed(spark, tables_dir), tz).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def feed_folder_spill(spark, tables_dir, tz: str = DEFAULT_TZ):

@@ -31,7 +31,7 @@ def classify_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         "modified_at",
         "outcome",
         "pos",
-        F.when(F.col("pos").isNotNull(), F.to_json("element")).alias("record"),
+        F.when(typed["reason"].isNotNull(), F.col("json")).alias("record"),
         *[c.alias(name) for name, c in typed.items()],
     ).withColumn("dia", F.to_date("datahora"))
 
@@ -78,8 +78,8 @@ def feed_rejects(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its task below bit 33
 
 
-def with_new_ids(df: DataFrame, above: int) -> DataFrame:
-    """Give the rows the ids ``above + 1, above + 2, ...`` (dense, like a sequence).
+def with_new_ids(df: DataFrame, above: int) -> tuple[DataFrame, int]:
+    """The rows with the ids ``above + 1, above + 2, ...`` (dense, like a sequence), and the last id.
 
     No task sees all rows (as a global ``row_number`` would): one small job counts the
     rows of each task, their running total gives each task its first id, and a row adds
@@ -99,7 +99,7 @@ def with_new_ids(df: DataFrame, above: int) -> DataFrame:
     local = F.col("_mono") - F.shiftleft(F.col("_task").cast("bigint"), _LOCAL_BITS)
     ids = F.lit(above + 1) + F.col("_offset") + local
     # one row per task of the input
-    return tagged.join(F.broadcast(first), "_task").withColumn("id", ids).drop("_task", "_mono", "_offset")
+    return tagged.join(F.broadcast(first), "_task").withColumn("id", ids).drop("_task", "_mono", "_offset"), above + total
 
 
 @dataclass
@@ -133,9 +133,9 @@ def load_feed(
     base = tables.table_max_id(spark, table)
     classified = classify_records(feed, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = with_new_ids(accepted(classified), base)
+        rows, last = with_new_ids(accepted(classified), base)
+        tables.reserve_ids(spark, table, last)
         tables.append_positions(rows, table)
-        tables.record_max_id(spark, table, base)
         if rejects:
             rejected_records(classified).write.mode("append").parquet(rejects)
         if report:
@@ -167,16 +167,19 @@ def load_feed_day(
     return load_feed(spark, day_folder(feed, day), table, rejects, report, tz)
 
 
-def lake_records(
-    feed: DataFrame, tz: str = DEFAULT_TZ, extra_keys: tuple[str, ...] = ("note",)
-) -> DataFrame:
+def raw_keys(feed: DataFrame) -> list[str]:
+    """Every key of the feed's records: the usual ones first, then others by name."""
+    keys = feed_src.feed_elements(feed).select(F.explode(F.json_object_keys("json")).alias("key")).distinct()
+    return list(dict.fromkeys([*FEED_KEYS, "note", *sorted(r.key for r in keys.collect())]))  # as many as the lake has columns
+
+
+def lake_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Feed records under the lenient rules, every raw key kept as a text column.
 
     ``source_file`` is the feed path and ``dia`` the date of the computed ``datahora``.
     """
-    keys = list(dict.fromkeys([*FEED_KEYS, *extra_keys]))
     elements = feed_src.feed_elements(feed).filter(F.col("pos").isNotNull())
-    cols = feedfields.lenient_record("element", tz, keys)
+    cols = feedfields.lenient_record("element", "json", tz, raw_keys(feed))
     keep = cols.pop("keep")
     out = elements.filter(keep).select(F.col("path").alias("source_file"), *[c.alias(k) for k, c in cols.items()])
     out = out.withColumn("dia", F.to_date("datahora"))
@@ -190,14 +193,13 @@ def convert_feed_to_lake(
     feed: DataFrame,
     out: str,
     tz: str = DEFAULT_TZ,
-    extra_keys: tuple[str, ...] = ("note",),
 ) -> DataFrame:
     """Write the lenient lake as Parquet partitioned by ``dia`` and return it as read back.
 
     Files with the same name in different folders keep all their rows, since
     ``source_file`` holds the whole relative path.
     """
-    rows = lake_records(feed, tz, extra_keys)
+    rows = lake_records(feed, tz)
     rows.sortWithinPartitions("dia").write.mode("append").partitionBy("dia").parquet(out)
     return spark.read.parquet(out)
 

@@ -1,12 +1,9 @@
 """Maintenance of positions tables: day partitions, backfill, purges and rewrites.
 
 Tables that are rewritten are catalog tables whose partitions the catalog tracks
-(``sources.tables.register_positions_table``). A rewrite writes the new rows of the days
-it changes to a fresh folder and then points those partitions at it with
-``ALTER TABLE ... PARTITION ... SET LOCATION``; a day left empty is dropped from the
-table. Readers see either the old or the new day, nothing is read and written at the same
-path, and no existing file is deleted (old folders are left for the storage's own
-retention). Each job returns a small report whose rows are computed before anything is
+(``sources.tables.register_positions_table``). A rewrite stages the new rows of the days it
+changes and then overwrites just those partitions in the table's own folder, so the folder
+and the catalog table always hold the same rows and later loads show in both. Each job returns a small report whose rows are computed before anything is
 written.
 """
 
@@ -23,7 +20,7 @@ from fleetlake.operators import dedupe
 from fleetlake.operators.filters import allowed_line
 from fleetlake.plans.ingest import with_new_ids
 from fleetlake.schema import ALLOWED_LINES, PERIOD_END, PERIOD_START, POSITION_COLUMNS
-from fleetlake.session import new_work_path
+from fleetlake.session import materialize
 from fleetlake.sources import tables
 
 PARTITION_REPORT = T.StructType(
@@ -132,8 +129,9 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     def copy(days) -> None:
         base = tables.table_max_id(spark, target_path)
         part = source.filter(F.col("dia").isin(days))
-        tables.append_positions(with_new_ids(part.drop("id"), base), target_path)
-        tables.record_max_id(spark, target_path, base)
+        rows, last = with_new_ids(part.drop("id"), base)
+        tables.reserve_ids(spark, target_path, last)
+        tables.append_positions(rows, target_path)
 
     if todo:
         try:
@@ -147,32 +145,26 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     return spark.createDataFrame([tuple(r[f.name] for f in BACKFILL_REPORT.fields) for r in rows], BACKFILL_REPORT)
 
 
-def _swap_partitions(
-    spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str, drop_empty: bool = True
-) -> None:
-    """Point the partitions ``days`` of ``table`` at a fresh copy holding ``rows``.
+def _rewrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str, drop_empty: bool = True) -> None:
+    """Replace the partitions ``days`` of ``table`` by ``rows``, in the table's own folder.
 
-    Days of ``days`` with no row in ``rows`` are dropped from the table when ``drop_empty``
-    (a purge that empties a day), and left as they are otherwise.
+    The new rows are staged first, so nothing is read and overwritten at once. Each day is
+    written ordered by line and time. Days left without rows are emptied and, with
+    ``drop_empty``, dropped from the table.
     """
     if not days:
         return
-    out = new_work_path(spark, name)
-    (
-        rows.select(*POSITION_COLUMNS)
-        .repartitionByRange("dia", "linha", "datahora")
-        .sortWithinPartitions("dia", "linha", "datahora")
-        .write.partitionBy("dia")
-        .parquet(out)
-    )
-    written = set(tables.partition_days(spark, out))
-    for d in days:
+    staged = materialize(rows.select(*POSITION_COLUMNS), name)
+    ordered = staged.repartitionByRange("dia", "linha", "datahora").sortWithinPartitions("dia", "linha", "datahora")
+    folder = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
+    # dynamic: only the days in `rows` are overwritten
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia").parquet(folder)
+    written = {r.dia for r in staged.select("dia").distinct().collect()}  # one row per day
+    for d in set(days) - written if drop_empty else ():
         spec = f"PARTITION (dia='{d.isoformat()}')"
-        if d in written:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec}")
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{out}/dia={d.isoformat()}'")
-        elif drop_empty:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        nothing = ", ".join("NULL" for c in POSITION_COLUMNS if c != "dia")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(table)
 
 
@@ -208,7 +200,7 @@ def purge_lines(
     days = [r.dia for r in report if r.removed > 0]
     if days:
         survivors = spark.table(table).filter(F.col("dia").isin(days)).filter(~F.coalesce(doomed, F.lit(False)))
-        _swap_partitions(spark, table, survivors, days, "purge")
+        _rewrite_days(spark, table, survivors, days, "purge")
     return spark.createDataFrame(report, PURGE_REPORT)
 
 
@@ -225,7 +217,7 @@ def cluster_table(spark: SparkSession, table: str) -> DataFrame:
     The range partitioning splits a large day over many tasks, each writing one sorted
     run of it.
     """
-    _swap_partitions(spark, table, spark.table(table), table_days(spark, table), "cluster", drop_empty=False)
+    _rewrite_days(spark, table, spark.table(table), table_days(spark, table), "cluster", drop_empty=False)
     return spark.table(table)
 
 
@@ -235,5 +227,5 @@ def deduplicate_table(spark: SparkSession, table: str) -> DataFrame:
     days = [r.dia for r in dedupe.days_with_copies(spark.table(table)).collect()]
     if days:
         day_rows = spark.table(table).filter(F.col("dia").isin(days))
-        _swap_partitions(spark, table, dedupe.deduplicate(day_rows), days, "dedupe")
+        _rewrite_days(spark, table, dedupe.deduplicate(day_rows), days, "dedupe")
     return spark.table(table)

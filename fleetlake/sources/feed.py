@@ -7,8 +7,11 @@ folder of files (``read_feed_folder``) or from a table that already holds the fi
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,29 +65,78 @@ def json_files(feed: DataFrame) -> DataFrame:
     return feed.filter(F.col("path").endswith(".json"))
 
 
+class _RepeatedKey(Exception):
+    pass
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
+def _once(pairs: list) -> dict:
+    if len(pairs) != len(found := dict(pairs)):
+        raise _RepeatedKey
+    return found
+
+
+_STRICT = json.JSONDecoder(parse_constant=_no_constant, object_pairs_hook=_once)
+_LAST_WINS = json.JSONDecoder(parse_constant=_no_constant)
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def array_elements(content: str) -> list[str] | None:
+    """The JSON text of each element of an array, as received; None unless ``content`` is one
+    complete array. Of a key repeated in an object the last value counts, and that element is
+    written anew. Elements are decoded one at a time, so a file may be of any size."""
+    skip = lambda at: _SPACE.match(content, at).end()
+    at, found = skip(0), []
+    if content[at : at + 1] != "[":
+        return None
+    at = skip(at + 1)
+    closed = content[at : at + 1] == "]"
+    try:
+        while not closed:
+            try:
+                _, end = _STRICT.raw_decode(content, at)
+                found.append(content[at:end])
+            except _RepeatedKey:
+                value, end = _LAST_WINS.raw_decode(content, at)
+                found.append(json.dumps(value, ensure_ascii=False))
+            at = skip(end)
+            closed = content[at : at + 1] == "]"
+            if not closed:
+                if content[at : at + 1] != ",":
+                    return None
+                at = skip(at + 1)
+    except ValueError:
+        return None
+    return found if skip(at + 1) == len(content) else None
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("file", pa.int64()), ("outcome", pa.string()), ("pos", pa.int64()), ("json", pa.string())])
+    for batch in batches:
+        for i, content in enumerate(batch.column(2)):
+            elements = array_elements(content.as_py() or "")
+            outcome = "failed" if elements is None else "ok" if elements else "empty"
+            for first in range(0, max(1, len(elements or ())), 10_000):  # a large file leaves in parts
+                part = (elements or [None])[first : first + 10_000]
+                n = len(part)
+                cols = [pa.array([i] * n), pa.array([outcome] * n), pa.array(range(first, first + n) if elements else [None], pa.int64()), pa.array(part, pa.string())]
+                out = pa.Table.from_arrays(cols, schema=schema).to_batches()[0]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(out.column(0)), batch.column(1).take(out.column(0)), *out.columns[1:]], names=["path", "modified_at", "outcome", "pos", "json"])
+
+
 def feed_elements(feed: DataFrame) -> DataFrame:
     """Parse each ``.json`` file and explode its array, keeping files that yield nothing.
 
     Columns: path, modified_at, outcome ('ok', 'empty' or 'failed'), pos (0-based index in
-    the array, NULL when the file has no element) and element (VARIANT). A file whose
-    content is not one complete JSON array is 'failed'.
+    the array, NULL when the file has no element), json (the element's text as received) and
+    element (VARIANT). A file whose content is not one complete JSON array is 'failed'.
     """
-    parsed = spread(json_files(feed)).select(
-        "path",
-        "modified_at",
-        F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')").alias("arr"),
-    )
-    outcome = (
-        F.when(F.col("arr").isNull(), F.lit("failed"))
-        .when(F.size("arr") == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
-    return parsed.select(
-        "path",
-        "modified_at",
-        outcome.alias("outcome"),
-        F.posexplode_outer("arr").alias("pos", "element"),
-    ).withColumn("pos", F.col("pos").cast("bigint"))
+    files = spread(json_files(feed)).select("path", "modified_at", "content")
+    split = files.mapInArrow(_split_files, "path string, modified_at timestamp_ntz, outcome string, pos bigint, json string")
+    return split.withColumn("element", F.try_parse_json("json"))
 
 
 def feed_folder(path_col: str = "path"):

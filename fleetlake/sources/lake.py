@@ -22,7 +22,7 @@ def read_lake(spark: SparkSession, path: str, time_columns: tuple[str, ...] = ("
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     for c in time_columns:
         if c in df.columns and isinstance(df.schema[c].dataType, T.LongType):
-            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.floor(F.col(c) / 1000), epoch))
+            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.expr(f"`{c}` div 1000"), epoch))
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     return df

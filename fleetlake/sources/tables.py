@@ -93,17 +93,10 @@ def table_max_id(spark: SparkSession, path: str) -> int:
     return max_id(read_positions(spark, path))
 
 
-def record_max_id(spark: SparkSession, path: str, base: int) -> int:
-    """After appending rows with ids above ``base``, record the table's new largest id.
-
-    Only row groups whose id statistics exceed ``base`` are read.
-    """
-    written = read_positions(spark, path).filter(F.col("id") > F.lit(base)).agg(F.max("id")).first()[0]
-    last = int(written) if written is not None else int(base)
-    spark.createDataFrame([(last,)], "last_id long").write.mode("append").parquet(
-        f"{path.rstrip('/')}/{ID_LEDGER}"
-    )
-    return last
+def reserve_ids(spark: SparkSession, path: str, last: int) -> None:
+    """Record, before rows are appended, that ids up to ``last`` are taken. Another load that
+    starts meanwhile goes on above them, and no data file is read to find them."""
+    spark.createDataFrame([(int(last),)], "last_id long").write.mode("append").parquet(f"{path.rstrip('/')}/{ID_LEDGER}")
 
 
 def register_positions_table(spark: SparkSession, name: str, path: str) -> str:

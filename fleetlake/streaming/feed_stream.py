@@ -6,8 +6,8 @@ records every file it has read in the query's checkpoint, so a restarted query c
 where it stopped. Sinks are written so that re-running a micro-batch changes nothing:
 
 * positions -- ``foreachBatch`` appends with fresh ids; a small id ledger in the
-  checkpoint folder records each committed batch, and a batch whose ids are already in the
-  table is not written again;
+  checkpoint folder holds the id range of each batch, and a batch with rows of its range
+  already in the table is not written again;
 * running aggregates -- the state store keeps the totals; each batch's changed rows go to
   ``<table>/batch_id=N`` (overwritten on a re-run) and readers take each key's last batch;
 * alerts -- Spark's file sink, whose own log makes each batch visible once.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlake.functions.time import clock_hour
 from fleetlake.operators.filters import speed_outlier
 from fleetlake.plans import ingest
 from fleetlake.schema import DEFAULT_TZ
@@ -56,41 +57,33 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
 
 
 class _PositionsSink:
-    """``foreachBatch`` body appending accepted records to a positions table."""
+    """``foreachBatch`` body appending accepted records to a positions table.
+
+    Before a batch is written, its id range is reserved in the table and noted in the ledger.
+    A batch that runs again looks for rows in its own range only, so what other jobs appended
+    meanwhile neither hides it nor is taken for it.
+    """
 
     def __init__(self, table: str, ledger: str, rejects: str | None, tz: str):
         self.table, self.ledger, self.rejects, self.tz = table, ledger, rejects, tz
 
-    def _ledger(self, spark):
-        if tables.path_exists(spark, self.ledger):
-            return spark.read.parquet(self.ledger)
-        return None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = self._ledger(spark)
-        if ledger is not None:
-            if ledger.filter(F.col("batch_id") == batch_id).limit(1).count():
-                return
-            base = ledger.agg(F.max("last_id")).first()[0]
-        else:
-            base = tables.table_max_id(spark, self.table)
+        noted = f"{self.ledger}/batch_id={batch_id}"
+        ids = spark.read.parquet(noted).first() if tables.path_exists(spark, f"{noted}/_SUCCESS") else None
         classified = ingest.classify_records(batch, self.tz).persist()
         try:
             if self.rejects:
                 rej = ingest.rejected_records(classified)
                 rej.write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}")
-            written = None
-            if tables.path_exists(spark, self.table):
-                # a re-run after the rows were written but before the ledger was
-                written = tables.read_positions(spark, self.table).filter(F.col("id") > base).agg(F.max("id")).first()[0]
-            if written is None:
-                rows = ingest.with_new_ids(ingest.accepted(classified), base)
-                tables.append_positions(rows, self.table)
-            last = tables.record_max_id(spark, self.table, base)
-            spark.createDataFrame([(batch_id, int(base), last)], "batch_id long, base_id long, last_id long").write.mode(
-                "append"
-            ).parquet(self.ledger)
+            base = ids.base_id if ids else tables.table_max_id(spark, self.table)
+            rows, last = ingest.with_new_ids(ingest.accepted(classified), base)
+            if not ids:
+                tables.reserve_ids(spark, self.table, last)
+                spark.createDataFrame([(int(base), int(last))], "base_id long, last_id long").write.mode("overwrite").parquet(noted)
+            elif not tables.read_positions(spark, self.table).filter(F.col("id").between(base + 1, ids.last_id)).isEmpty():
+                return
+            tables.append_positions(rows, self.table)
         finally:
             classified.unpersist()
 
@@ -192,7 +185,7 @@ def line_hour_counts(
     """Keep running counts of accepted reports per (line, clock hour) in ``table``."""
     counts = (
         accepted_stream(stream, tz)
-        .groupBy("linha", F.date_trunc("hour", "datahora").alias("window_start"))
+        .groupBy("linha", clock_hour(F.col("datahora")).alias("window_start"))
         .agg(F.count("*").alias("reports"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_UpdateLog(table))

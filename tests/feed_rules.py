@@ -43,13 +43,10 @@ def integer(v):
     if _is_number(v):
         if isinstance(v, float) and not math.isfinite(v):
             return None
-        i = int(v)
-        return i if -(2**63) <= i < 2**63 else None
+        return int(v)
     if isinstance(v, str):
         m = INT_TEXT.match(v)
-        if m:
-            i = int(m.group(1))
-            return i if -(2**63) <= i < 2**63 else None
+        return int(m.group(1)) if m else None
     return None
 
 

@@ -192,6 +192,42 @@ def test_folder_spill_counts_accepted_records_by_folder_and_day(spark, sf001, fe
 
 def test_new_ids_are_dense_and_above(spark):
     df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
-    out = ingest.with_new_ids(df, 41)
+    out, last = ingest.with_new_ids(df, 41)
+    assert last == 41 + df.count()
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(42, 1042))
+
+
+def one_file(spark, content):
+    rows = [("2024-05-07/a.json", content, dt.datetime(2024, 5, 7))]
+    return spark.createDataFrame(rows, "path string, content string, modified_at timestamp_ntz")
+
+
+RECORD = '{"ordem":"A1","linha":"232","velocidade":"%s","latitude":"-22,9","longitude":"-43,2","datahoraservidor":"1715094000000"%s}'  # made up for the test
+
+
+def test_repeated_keys_and_long_numbers_load(spark):
+    feed = one_file(spark, "[" + RECORD % ("1", ',"velocidade":"7"') + "," + RECORD % ("12345678901234567890", "") + "]")
+    assert [r.velocidade for r in ingest.accepted_records(feed).orderBy("pos").collect()] == [7.0, 12345678901234567890.0]
+
+
+def test_file_above_any_variant_is_split_whole():
+    from fleetlake.sources.feed import array_elements
+
+    record = RECORD % ("1", "")
+    n = 140_000_000 // len(record)
+    assert len(array_elements("[" + ",".join([record] * n) + "]")) == n
+
+
+def test_incomplete_arrays_fail():
+    from fleetlake.sources.feed import array_elements
+
+    assert array_elements(' [1, "5", {"a": 12.70}] ') == ["1", '"5"', '{"a": 12.70}']
+    assert array_elements("[]") == []
+    for text in ("", "{}", "[1", "[1,]", "[1] 2", "[1 2]", "[NaN]", '[{"a"}]', "[,1]"):
+        assert array_elements(text) is None
+
+
+def test_lake_keeps_every_key(spark):
+    row = ingest.lake_records(one_file(spark, "[" + RECORD % ("1", ',"wagon":12.0,"extra":"x"') + "]")).first()
+    assert (row.wagon, row.extra) == ("12.0", "x")

@@ -131,3 +131,14 @@ def test_backfill_isolates_a_failing_day(spark, workdir, monkeypatch):
     rep = {r.dia: r.status for r in maintenance.backfill_days(spark, src, target).collect()}
     assert rep == {dt.date(2024, 4, 25): "SKIPPED", dt.date(2024, 4, 26): "OK"}
     assert tables.read_positions(spark, target).count() == 2
+
+
+def test_rewritten_days_stay_in_the_table_folder(spark, workdir):
+    name = "inplace" + workdir[-6:].replace("-", "_")
+    path = f"{workdir}/{name}"
+    tables.append_positions(rows(spark, [(1, "999", T0), (2, "232", T0), (3, "999", dt.datetime(2024, 4, 26, 1))]), path)
+    t = tables.register_positions_table(spark, name, path)
+    maintenance.purge_lines(spark, t)
+    tables.append_positions(rows(spark, [(4, "232", T0 + dt.timedelta(hours=1))]), path)
+    spark.catalog.refreshTable(t)
+    assert sorted(r.id for r in spark.table(t).collect()) == sorted(r.id for r in tables.read_positions(spark, path).collect()) == [2, 4]

@@ -106,3 +106,39 @@ def test_compaction_keeps_current_rows(spark, workdir):
     assert {r.k: r.n for r in fs.current_rows(spark, table, ["k"]).collect()} == want
     assert fs.compact_update_log(spark, table, ["k"]) == 3
     assert {r.k: r.n for r in fs.current_rows(spark, table, ["k"]).collect()} == want
+
+
+def test_batch_load_between_streams_hides_nothing(spark, workdir):
+    from fleetlake.plans import ingest
+
+    landing, table, ck = f"{workdir}/landing", f"{workdir}/positions", f"{workdir}/ck"
+    land(spark, landing, FIRST)
+    fs.load_new_files(fs.feed_stream(spark, landing), table, ck)
+    ingest.load_feed(spark, spark.read.parquet(landing), table)
+    land(spark, landing, SECOND)
+    fs.load_new_files(fs.feed_stream(spark, landing), table, ck)
+    out = tables.read_positions(spark, table)
+    assert out.count() == 4 + 4 + 2 == out.select("id").distinct().count()
+
+
+def test_repeated_batch_is_written_once(spark, workdir):
+    table = f"{workdir}/positions"
+    land(spark, f"{workdir}/landing", FIRST)
+    batch, sink = spark.read.parquet(f"{workdir}/landing"), fs._PositionsSink(table, f"{workdir}/ledger", None, "America/Sao_Paulo")
+    sink(batch, 0)
+    sink(batch, 0)
+    assert tables.read_positions(spark, table).count() == 4
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from fleetlake.functions.time import clock_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-03-10 02:30:01.5', TIMESTAMP_NTZ'2024-03-10 03:30:00')) AS t")
+        hours = times.select(clock_hour(F.col("t")).alias("h"))
+        assert hours.dtypes == [("h", "timestamp_ntz")]
+        assert [r.h for r in hours.collect()] == [dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -14,8 +14,7 @@ from fleetlake.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    labels = queries.table(spark, tables_dir, "labels")
-    return toxicity.remove_toxic(docs, queries.labelled_texts(docs, labels))
+    return toxicity.remove_toxic(docs, queries.table(spark, tables_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

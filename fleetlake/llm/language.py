@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from fleetlake.llm.samples import sample
 
 WIDTHS = (3, 4, 5)
 FILTERS = 12  # per width
@@ -106,14 +107,13 @@ class ByteNetwork:
         return total / total.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Fit on at most ``max_rows`` rows of ``labelled`` (text, lang), picked by the hash of their
-    text. Rows with a null text or language are left out."""
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    rows = rows.orderBy(F.xxhash64("text"), "text", "lang").limit(max_rows).collect()  # bounded by max_rows
-    network = ByteNetwork(sorted({r[1] for r in rows}))
-    windows, owner, _ = byte_windows([r[0] for r in rows], TRAINING_WINDOWS)
-    network.train(windows, np.array([network.labels.index(r[1]) for r in rows], np.int64)[owner])
+def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> ByteNetwork:
+    """Fit on at most ``max_rows`` rows of ``docs``. Rows with a null text or lang are left out."""
+    known = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    rows = [r for r in sample(known, known, max_rows) if r.text is not None]
+    network = ByteNetwork(sorted({r.lang for r in rows}))
+    windows, owner, _ = byte_windows([r.text for r in rows], TRAINING_WINDOWS)
+    network.train(windows, np.array([network.labels.index(r.lang) for r in rows], np.int64)[owner])
     return network
 
 

@@ -61,15 +61,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge(table(spark, tables_dir, "pages"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels, without the held-out fifth."""
-    return docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of each document, by a model trained on four fifths of the labels."""
     docs = table(spark, tables_dir, "documents")
-    model = toxicity.train(labelled_texts(docs, table(spark, tables_dir, "labels")))
+    model = toxicity.train(docs.where(~held_out()), table(spark, tables_dir, "labels"))
     scored = toxicity.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

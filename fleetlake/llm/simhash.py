@@ -139,5 +139,11 @@ def keep_one_per_group(docs: DataFrame, words_per_shingle: int = SHINGLE, radius
     groups = near_duplicates(docs, words_per_shingle, radius, seed)
     kept = groups.where("component_id IS NULL OR doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows"))
     kept = materialize(kept, "kept-documents")
-    pick = lambda which: docs.join(kept.where(which), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-    return pick("rows = 1").union(pick("rows > 1").dropDuplicates(["doc_id", "text"]))
+    # Always one shuffle of the texts: the list of kept documents grows with the corpus.
+    found = docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    repeated = kept.where("rows > 1").drop("rows")
+    if repeated.isEmpty():
+        return found
+    repeated = materialize(repeated, "repeated-documents")
+    same = found["doc_id"].eqNullSafe(repeated["kept_id"])
+    return found.join(repeated, same, "left_anti").union(found.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

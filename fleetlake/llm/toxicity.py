@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.samples import sample
 from fleetlake.llm.words import WordValues, split_words, text_blocks
 
 BUCKET_BITS = 16
@@ -116,11 +117,14 @@ def fit(texts: list[str], toxic: np.ndarray, size: int = 4, epochs: int = 16, le
     return ToxicityModel(vectors @ difference, float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``max_rows`` rows of ``labelled`` (text, toxic), picked by the hash of
-    their text. Rows with a null text or label are left out; without rows every score is 0.5."""
-    rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("text"), "text", "toxic").limit(max_rows).collect()  # bounded by max_rows
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Fit on at most ``max_rows`` rows of ``docs`` that ``labels`` (doc_id, toxic) covers. Rows
+    with a null text or label are left out; without rows every score is 0.5."""
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text")
+    rows = sample(texts, docs.select("doc_id").join(labels, "doc_id"), max_rows)
+    toxic = {r[0]: r[1] for r in sample(labels, docs.select("doc_id").join(labels, "doc_id"), max_rows)}
+    rows = [(r.text, toxic[r.doc_id]) for r in rows if r.text is not None and r.doc_id in toxic]
     return fit([r[0] for r in rows], np.array([r[1] for r in rows], np.int64).clip(0, 1))
 
 
@@ -140,6 +144,6 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, docs.withColumn("toxicity", F.lit(0.0)).schema)
 
 
-def remove_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5, max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """The rows of ``docs`` scored below ``threshold`` by a model trained on ``labelled``."""
-    return score(docs, train(labelled, max_rows)).where(F.col("toxicity") < threshold).select(*docs.columns)
+def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """The rows of ``docs`` scored below ``threshold`` by a model trained on its labelled rows."""
+    return score(docs, train(docs, labels, max_rows)).where(F.col("toxicity") < threshold).select(*docs.columns)

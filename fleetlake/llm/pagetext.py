@@ -39,6 +39,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"p": "p", "li": "li", "td": "td", "th": "th", "tr": "tr", "dt": "dt", "dd": "dd", "option": "option"}
 WORD = re.compile(r"[a-z]+")
+HAS_MAIN = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 
 
 class PageBlocks(HTMLParser):
@@ -100,14 +101,15 @@ def site_branches(pages: DataFrame) -> DataFrame:
     """Importance of every undecided branch of every site: host, path, pages, importance.
 
     Importance is the entropy of the branch's texts over the pages that show it, from 0 (the same
-    everywhere) to 1 (different everywhere)."""
+    everywhere) to 1 (different everywhere). Pages that mark their main part need no such
+    judgement and take no part in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts: dict[str, int] = {}
-                for path, part, text in page_blocks(html):
+                for path, part, text in () if HAS_MAIN.search(html or "") else page_blocks(html):
                     if part is None:
                         texts[path] = zlib.crc32(text.encode("utf-8", "surrogatepass"), texts.get(path, 0))
                 rows += [{"host": host, "path": path, "content": content} for path, content in texts.items()]

@@ -14,11 +14,16 @@ from fleetlake.schema import POSITION_COLUMNS, REPORT_KEY
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
-    """Keep the first-loaded (smallest id) row of every set of copies, exactly as stored."""
+    """Keep the first-loaded (smallest id) row of every set of copies, exactly as stored.
+
+    A row is its group's key and smallest id, which a hash aggregate finds without sorting.
+    Grouping turns -0.0 into 0.0, so numbers are taken from the row itself.
+    """
+    numbers = ("velocidade", "longitude", "latitude")
     kept = df.groupBy("dia", *REPORT_KEY).agg(
-        F.min_by(F.struct(*POSITION_COLUMNS), F.col("id")).alias("row")
+        F.min("id").alias("id"), *(F.min_by(c, "id").alias(f"stored_{c}") for c in numbers)
     )
-    return kept.select("row.*")
+    return kept.withColumns({c: F.coalesce(f"stored_{c}", c) for c in numbers}).select(*POSITION_COLUMNS)
 
 
 def duplicate_reports(df: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@
 * Model: the baseline plus a learned, time-decayed share of how far the same vehicle's
   last earlier report sat from its own baseline. The vehicle's last report strictly before
   the requested time is found with the bucketed sequence helper, so no vehicle's history
-  lands in one task. Coefficients are fitted with MLlib linear regression per axis.
+  lands in one task. Coefficients are fitted by weighted least squares per axis, from one
+  aggregate of sums of products over all training rows. Far offsets weigh less the farther
+  they are, so a few stray reports do not decide the fit, and none is left out.
 
 Errors are great-circle distances in metres on a sphere of radius 6,371 km.
 """
@@ -14,10 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_M, has_finite_point, has_valid_point, haversine
@@ -29,8 +29,10 @@ from fleetlake.session import materialize
 
 # Decay times (seconds) of the vehicle's last offset from its baseline.
 DECAYS = (60.0, 300.0, 1800.0, 7200.0)
-# An earlier report farther than this from the baseline is treated as an outlier.
-MAX_OFFSET_M = 50_000.0
+# Distance from the baseline at which a report's weight has fallen to a half.
+HALF_WEIGHT_M = 5_000.0
+# Added to the diagonal of the normal equations, per unit of weight, so that they can be solved.
+RIDGE = 1e-9
 
 
 def training_rows(positions: DataFrame, holdout: dt.datetime = HOLDOUT_START) -> DataFrame:
@@ -42,15 +44,21 @@ def training_rows(positions: DataFrame, holdout: dt.datetime = HOLDOUT_START) ->
 def line_hour_means(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Mean position per (line, hour), per line, and over all training rows.
 
-    The first two have one row per line (times 24) and are broadcast after a size check.
+    The training rows are aggregated once, to sums per line and hour that are written to the
+    work folder; the means are rolled up from those.
     """
-    rows = train.filter(F.col("linha").isNotNull())
-    by_hour = rows.groupBy("linha", F.hour("datahora").alias("hora")).agg(
-        F.avg("longitude").alias("lh_lon"), F.avg("latitude").alias("lh_lat")
+    sums = train.groupBy("linha", F.hour("datahora").alias("hora")).agg(
+        F.sum("longitude").alias("lon"), F.sum("latitude").alias("lat"), F.count("*").alias("n")
     )
-    by_line = rows.groupBy("linha").agg(F.avg("longitude").alias("l_lon"), F.avg("latitude").alias("l_lat"))
-    overall = train.agg(F.avg("longitude").alias("g_lon"), F.avg("latitude").alias("g_lat"))
-    return by_hour, by_line, overall
+    sums = materialize(sums, "line-hour-sums")
+    rows = sums.filter(F.col("linha").isNotNull())
+
+    def mean(axis: str) -> Column:
+        return F.try_divide(F.sum(axis), F.sum("n"))
+
+    by_hour = rows.groupBy("linha", "hora").agg(mean("lon").alias("lh_lon"), mean("lat").alias("lh_lat"))
+    by_line = rows.groupBy("linha").agg(mean("lon").alias("l_lon"), mean("lat").alias("l_lat"))
+    return by_hour, by_line, sums.agg(mean("lon").alias("g_lon"), mean("lat").alias("g_lat"))
 
 
 def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFrame], overall: bool = False) -> DataFrame:
@@ -70,22 +78,17 @@ def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFr
 
 
 def predict_baseline(positions: DataFrame, requests: DataFrame, holdout: dt.datetime = HOLDOUT_START) -> DataFrame:
-    """``(id, longitude, latitude)`` per request; NULL when its line has no training row.
-
-    The mean tables are written once, so the size checks and joins do not aggregate the
-    training rows again.
-    """
-    means = tuple(materialize(m, "line-hour-means") for m in line_hour_means(training_rows(positions, holdout)))
-    out = with_baseline(requests, means)
+    """``(id, longitude, latitude)`` per request; NULL when its line has no training row."""
+    out = with_baseline(requests, line_hour_means(training_rows(positions, holdout)))
     return out.select("id", F.col("base_lon").alias("longitude"), F.col("base_lat").alias("latitude"))
 
 
-def request_days(requests: DataFrame, days_before: int = 0) -> tuple[dt.date, dt.date] | None:
-    """First and last day of the requests (one small aggregate), widened ``days_before``."""
+def request_days(requests: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day of the requests (one small aggregate)."""
     row = requests.agg(F.min(F.to_date("datahora")).alias("lo"), F.max(F.to_date("datahora")).alias("hi")).first()
     if row.lo is None:
         return None
-    return row.lo - dt.timedelta(days=days_before), row.hi
+    return row.lo, row.hi
 
 
 def _in_days(positions: DataFrame, days: tuple[dt.date, dt.date] | None) -> DataFrame:
@@ -134,16 +137,21 @@ def _last_report_before(history: DataFrame, targets: DataFrame) -> DataFrame:
     return seq.filter(F.col("_kind") == 0).select("id", "prev")
 
 
+def _weight(lon: str, lat: str) -> Column:
+    """From 1 at the baseline towards 0 far away from it."""
+    far = haversine(lon, lat, "base_lon", "base_lat", EARTH_RADIUS_M) / HALF_WEIGHT_M
+    return 1 / (1 + far * far)
+
+
 def _features(df: DataFrame) -> DataFrame:
-    """Decayed offsets of the last earlier report from the baseline, per axis."""
+    """Decayed, weighted offsets of the last earlier report from the baseline, per axis."""
     gap = seconds_between(F.col("prev.datahora"), F.col("datahora"))
-    near = haversine("prev.longitude", "prev.latitude", "base_lon", "base_lat", EARTH_RADIUS_M) < MAX_OFFSET_M
-    usable = F.col("prev").isNotNull() & F.col("base_lon").isNotNull() & near
+    df = df.withColumn("prev_weight", _weight("prev.longitude", "prev.latitude"))
     cols = {}
     for axis, p, b in (("lon", "prev.longitude", "base_lon"), ("lat", "prev.latitude", "base_lat")):
         for tau in DECAYS:
-            value = (F.col(p) - F.col(b)) * F.exp(-gap / F.lit(tau))
-            cols[f"f_{axis}_{int(tau)}"] = F.when(usable, value).otherwise(F.lit(0.0))
+            value = F.col("prev_weight") * (F.col(p) - F.col(b)) * F.exp(-gap / F.lit(tau))
+            cols[f"f_{axis}_{int(tau)}"] = F.coalesce(value, F.lit(0.0))
     return df.withColumns(cols)
 
 
@@ -151,14 +159,21 @@ def _feature_names(axis: str) -> list[str]:
     return [f"f_{axis}_{int(t)}" for t in DECAYS]
 
 
+def _product_sums(axis: str) -> Column:
+    """Weighted sums of the products of every two of the features and the target of one axis."""
+    names = [*_feature_names(axis), f"t_{axis}"]
+    return F.array(*(F.sum(F.col("weight") * F.col(a) * F.col(b)) for a in names for b in names)).alias(axis)
+
+
 def train_model(
     spark: SparkSession,
     positions: DataFrame,
     model_dir: str,
     holdout: dt.datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Fit the decay coefficients on the training period and save the two axis models
-    below ``model_dir``. Returns one row per axis with coefficients and training fit."""
+    """Fit the decay coefficients on the training period and save them, with the baseline's
+    means, below ``model_dir``. Returns one row per axis with coefficients and training fit
+    (both weighted by distance from the baseline)."""
     train = training_rows(positions, holdout).filter(
         F.col("ordem").isNotNull() & F.col("linha").isNotNull() & has_valid_point()
     )
@@ -169,28 +184,26 @@ def train_model(
     prev = previous_values(
         train, ["ordem"], ["datahora", "id"], {"prev": F.struct("datahora", "longitude", "latitude")}
     )
-    rows = _features(with_baseline(prev, means))
-    rows = rows.filter(
-        haversine("longitude", "latitude", "base_lon", "base_lat", EARTH_RADIUS_M) < MAX_OFFSET_M
-    ).withColumn("t_lon", F.col("longitude") - F.col("base_lon")).withColumn("t_lat", F.col("latitude") - F.col("base_lat"))
-    # kept (memory, then disk) while both axes are fitted; a lost block is recomputed
-    rows = rows.select("t_lon", "t_lat", *_feature_names("lon"), *_feature_names("lat")).persist(StorageLevel.MEMORY_AND_DISK)
-    report = []
-    try:
-        for axis in ("lon", "lat"):
-            assembled = VectorAssembler(inputCols=_feature_names(axis), outputCol="features").transform(rows)
-            model = LinearRegression(
-                featuresCol="features", labelCol=f"t_{axis}", fitIntercept=False, regParam=1e-6, solver="normal"
-            ).fit(assembled)
-            path = f"{model_dir}/{axis}"
-            model.write().overwrite().save(path)
-            summary = model.summary
-            report.append((axis, [float(c) for c in model.coefficients], int(summary.numInstances), float(summary.rootMeanSquaredError), path))
-    finally:
-        rows.unpersist()
-    return spark.createDataFrame(
+    rows = _features(with_baseline(prev, means)).withColumns({
+        "weight": _weight("longitude", "latitude"),
+        "t_lon": F.col("longitude") - F.col("base_lon"),
+        "t_lat": F.col("latitude") - F.col("base_lat"),
+    })
+    sums = rows.agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), *map(_product_sums, ("lon", "lat"))).first()
+    report, k = [], len(DECAYS)
+    for axis in ("lon", "lat"):
+        fit, error = np.zeros(k), None
+        if sums.n:
+            products = np.array(sums[axis]).reshape(k + 1, k + 1)
+            fit = np.linalg.solve(products[:k, :k] + RIDGE * sums.weight * np.eye(k), products[:k, k])
+            last = np.append(-fit, 1.0)
+            error = float(np.sqrt(max(0.0, last @ products @ last) / sums.weight))
+        report.append((axis, fit.tolist(), sums.n, error, f"{model_dir}/coefficients"))
+    report = spark.createDataFrame(
         report, "axis string, coefficients array<double>, train_rows bigint, train_rmse_deg double, model_path string"
     )
+    report.write.mode("overwrite").parquet(f"{model_dir}/coefficients")
+    return report
 
 
 def predict_model(
@@ -201,27 +214,19 @@ def predict_model(
 ) -> DataFrame:
     """``(id, longitude, latitude)`` for every request, from the saved model.
 
-    Only the vehicles and days of the requests (and the day before each) are read for the
-    last earlier reports.
+    The last earlier report is sought in the whole history of the requested vehicles, however
+    long a vehicle was silent.
     """
-    base = f"{model_dir}/means"
-    means = (
-        spark.read.parquet(f"{base}/line_hour"),
-        spark.read.parquet(f"{base}/line"),
-        spark.read.parquet(f"{base}/overall"),
-    )
-    days = requests.select("ordem", F.to_date("datahora").alias("dia"))
-    days = days.unionByName(days.select("ordem", F.date_sub("dia", 1).alias("dia"))).distinct()
-    history = semi_join_checked(_in_days(positions, request_days(requests, days_before=1)), days, ["ordem", "dia"])
+    means = tuple(spark.read.parquet(f"{model_dir}/means/{name}") for name in ("line_hour", "line", "overall"))
+    days = request_days(requests)
+    history = positions.filter(F.col("dia") <= F.lit(days[1])) if days else positions.limit(0)
+    history = semi_join_checked(history, requests.select("ordem").distinct(), ["ordem"])
     prev = _last_report_before(history, requests.select("id", "ordem", "datahora"))
     rows = _features(with_baseline(requests.join(prev, "id", "left"), means, overall=True))
-    out = rows
-    for axis in ("lon", "lat"):
-        model = LinearRegressionModel.load(f"{model_dir}/{axis}")
-        assembled = VectorAssembler(inputCols=_feature_names(axis), outputCol="features").transform(out)
-        out = model.setPredictionCol(f"d_{axis}").transform(assembled).drop("features")
-    return out.select(
+    saved = spark.read.parquet(f"{model_dir}/coefficients").collect()  # one row per axis
+    offset = {r.axis: sum(F.col(name) * c for name, c in zip(_feature_names(r.axis), r.coefficients)) for r in saved}
+    return rows.select(
         "id",
-        (F.col("base_lon") + F.col("d_lon")).alias("longitude"),
-        (F.col("base_lat") + F.col("d_lat")).alias("latitude"),
+        (F.col("base_lon") + offset["lon"]).alias("longitude"),
+        (F.col("base_lat") + offset["lat"]).alias("latitude"),
     )

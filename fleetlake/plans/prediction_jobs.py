@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fleetlake.plans import prediction
 from fleetlake.plans.exploration import positions
-from fleetlake.session import new_work_path
+from fleetlake.session import materialize, new_work_path
 from fleetlake.sources import tables
 
 
@@ -57,16 +57,20 @@ def train_position_model(spark, tables_dir, model_dir: str | None = None):
 
 
 def predict_positions_model(spark, tables_dir, model_dir: str | None = None):
-    """Train on reports before the hold-out, save the model, predict every request."""
-    pos = positions(spark, tables_dir)
+    """Train on reports before the hold-out, save the model and predict every request.
+
+    The mean and RMS error of the predictions are written to ``errors`` in the model's folder.
+    """
+    pos, req = positions(spark, tables_dir), requests(spark, tables_dir)
     model_dir = model_dir or new_work_path(spark, "position-model")
     prediction.train_model(spark, pos, model_dir)
-    return prediction.predict_model(spark, pos, requests(spark, tables_dir), model_dir)
+    predicted = materialize(prediction.predict_model(spark, pos, req, model_dir), "predictions")
+    prediction.evaluate(predicted, pos, req).write.mode("overwrite").parquet(f"{model_dir}/errors")
+    return predicted
 
 
-def evaluate_model_predictions(spark, tables_dir, line: str | None = None):
-    """Mean and RMS error of the model's predictions (optionally of one line's requests)."""
-    pos, req = positions(spark, tables_dir), requests(spark, tables_dir)
-    if line is not None:
-        req = req.filter(req.linha == line)
-    return prediction.evaluate(predict_positions_model(spark, tables_dir), pos, req)
+def evaluate_model_predictions(spark, tables_dir, model_dir: str | None = None):
+    """Mean and RMS error of the model's predictions of all requests."""
+    model_dir = model_dir or new_work_path(spark, "position-model")
+    predict_positions_model(spark, tables_dir, model_dir)
+    return spark.read.parquet(f"{model_dir}/errors")

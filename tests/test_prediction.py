@@ -29,6 +29,23 @@ def test_model_beats_baseline_on_line_232(spark, sf001, workdir):
     base = prediction.evaluate(prediction.predict_baseline(pos, req), pos, r232).first()
     assert model.n == base.n > 0
     assert model.mean_error_m <= base.mean_error_m
+    saved = spark.read.parquet(f"{workdir}/model/errors").first()
+    every = prediction.evaluate(pred, pos, req).first()
+    assert saved.n == every.n and saved.mean_error_m == pytest.approx(every.mean_error_m)
+    assert saved.rms_error_m == pytest.approx(every.rms_error_m)
+
+
+def test_long_silence_and_far_reports_still_count(spark, workdir):
+    t = dt.datetime(2024, 5, 1, 8)
+    # made-up reports: one vehicle far from the rest of its line, silent for days before the request
+    rows = [(i, f"A{i % 5:05}", "232", 10.0, t + dt.timedelta(minutes=i), -43.2 + 0.001 * (i % 7), -22.9, t.date()) for i in range(50)]
+    rows.append((90, "B00001", "232", 10.0, t, -44.5, -22.0, t.date()))
+    pos = spark.createDataFrame(rows, POSITIONS_SCHEMA)
+    fit = prediction.train_model(spark, pos, f"{workdir}/far-model").first()
+    assert fit.train_rows == len(rows)
+    req = spark.createDataFrame([(99, "B00001", "232", dt.datetime(2024, 5, 12, 8))], "id long, ordem string, linha string, datahora timestamp_ntz")
+    assert prediction._last_report_before(pos, req).first().prev.longitude == -44.5
+    assert prediction.predict_model(spark, pos, req, f"{workdir}/far-model").first().longitude is not None
 
 
 def test_last_report_is_strictly_earlier(spark):

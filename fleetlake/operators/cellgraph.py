@@ -1,4 +1,4 @@
-"""Pandas-side helpers for groups of grid cells: connected sets and longest paths.
+"""Pandas-side helpers for groups of grid cells: connected sets and paths through them.
 
 They run inside ``applyInPandas`` on one line's cells. The module is registered with
 cloudpickle to travel by value, so executors need no installed copy of the package.
@@ -55,50 +55,58 @@ def label_corridors(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def longest_path(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Order one corridor's cells along its longest shortest path (two breadth-first
-    searches over 8-neighbour adjacency)."""
-    cells = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(pdf.cell_x, pdf.cell_y))}
-
-    def bfs(start):
-        parent = {start: None}
-        frontier = [start]
-        last = start
-        while frontier:
-            nxt = []
-            for cx, cy in frontier:
-                for dx, dy in NEIGHBOURS:
-                    c = (cx + dx, cy + dy)
-                    if c in cells and c not in parent:
-                        parent[c] = (cx, cy)
-                        nxt.append(c)
-            if nxt:
-                last = min(nxt)
-            frontier = nxt
-        return last, parent
-
-    start = min(cells)
-    a, _ = bfs(start)
-    b, parent = bfs(a)
-    path = []
-    c = b
-    while c is not None:
-        path.append(c)
-        c = parent[c]
-    if path[0] > path[-1]:
-        path.reverse()
-    rows = [pdf.iloc[cells[c]] for c in path]
-    return pd.DataFrame(
-        {
-            "linha": [r.linha for r in rows],
-            "seq": list(range(len(rows))),
-            "cell_x": [int(r.cell_x) for r in rows],
-            "cell_y": [int(r.cell_y) for r in rows],
-            "longitude": [float(r.longitude) for r in rows],
-            "latitude": [float(r.latitude) for r in rows],
-            "reports": [int(r.reports) for r in rows],
-        }
-    )
+def search(cells: set[tuple[int, int]], start: tuple[int, int]) -> dict:
+    """Every cell that can be reached from ``start`` with the cell before it, nearest first."""
+    before = {start: None}
+    queue = [start]
+    for x, y in queue:
+        for dx, dy in NEIGHBOURS:
+            c = (x + dx, y + dy)
+            if c in cells and c not in before:
+                before[c] = (x, y)
+                queue.append(c)
+    return before
+
+
+def covering_paths(cells: set[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Paths that together visit every cell of a connected set, the longest way across first.
+
+    Each later path runs through cells that are still unvisited and begins and ends, where it
+    can, at a visited neighbour: side branches join the main path and loops close.
+    """
+    paths, visited, ends, waiting = [], set(), set(), [set(cells)]
+    while waiting:
+        left = waiting.pop(0)
+        before = search(left, list(search(left, min(left)))[-1])
+        path = [list(before)[-1]]
+        while before[path[-1]] is not None:
+            path.append(before[path[-1]])
+        if path[0] > path[-1]:
+            path.reverse()
+
+        def visited_neighbour(cell: tuple[int, int], other: list) -> list[tuple[int, int]]:
+            near = {(cell[0] + dx, cell[1] + dy) for dx, dy in NEIGHBOURS} & visited - set(other)
+            return sorted(near, key=lambda c: (c not in ends, c))[:1]  # open ends first
+
+        first = visited_neighbour(path[0], [])
+        last = visited_neighbour(path[-1], first)
+        paths.append([*first, *path, *last])
+        visited |= set(path)
+        ends = (ends | {path[0], path[-1]}) - {*first, *last}
+        left -= set(path)
+        while left:
+            part = set(search(left, min(left)))
+            waiting.append(part)
+            left -= part
+    return paths
+
+
+def route_paths(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The cells of one corridor in the order of its covering paths."""
+    at = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(pdf.cell_x, pdf.cell_y))}
+    steps = [(part, seq, at[c]) for part, path in enumerate(covering_paths(set(at))) for seq, c in enumerate(path)]
+    out = pdf.iloc[[i for _, _, i in steps]].reset_index(drop=True)
+    return out.assign(part=[p for p, _, _ in steps], seq=[s for _, s, _ in steps])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -199,6 +199,9 @@ def stop_sites(df: DataFrame, cell: float = 100.0, min_reports: int = 5) -> Data
 ROUTE_SHAPE_SCHEMA = T.StructType(
     [
         T.StructField("linha", T.StringType()),
+        T.StructField("component_x", T.LongType()),
+        T.StructField("component_y", T.LongType()),
+        T.StructField("part", T.IntegerType()),
         T.StructField("seq", T.IntegerType()),
         T.StructField("cell_x", T.LongType()),
         T.StructField("cell_y", T.LongType()),
@@ -210,12 +213,12 @@ ROUTE_SHAPE_SCHEMA = T.StructType(
 
 
 def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> DataFrame:
-    """Each line's route as an ordered path of points.
+    """Each line's whole route as ordered paths of points.
 
-    The line's dense cells are grouped into corridors; its busiest corridor is ordered end
-    to end along its longest path, each cell standing for the mean position of its
-    reports. The per-line step sees only that corridor's cells, a number set by the
-    route's length, not by the number of reports.
+    The line's dense cells are grouped into corridors (``component_x, component_y``). Part 0 of
+    a corridor is the longest way across it; side branches and the other halves of loops follow
+    as further parts that start and end on cells already drawn. Each cell stands for the mean
+    position of its reports. The per-corridor step sees cells, not reports.
     """
     rows = located(df.filter(F.col("linha").isNotNull() & has_valid_point()), cell)
     cells = (
@@ -224,15 +227,7 @@ def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> Data
         .filter(F.col("reports") >= min_count)
     )
     cells = materialize(cells, "route-cells")
-    labelled = materialize(
-        line_corridors(cells).join(cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"]),
-        "route-corridors",
-    )
-    comp = labelled.groupBy("linha", "component_x", "component_y").agg(F.sum("reports").alias("total"))
-    best = comp.groupBy("linha").agg(
-        F.max_by(F.struct("component_x", "component_y"), F.struct("total", F.negative("component_x"), F.negative("component_y"))).alias("c")
-    ).select("linha", F.col("c.component_x").alias("component_x"), F.col("c.component_y").alias("component_y"))
-    main = labelled.join(best, ["linha", "component_x", "component_y"]).select(
-        "linha", "cell_x", "cell_y", "longitude", "latitude", "reports"
+    labelled = line_corridors(cells).join(
+        cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"]
     )
-    return main.groupBy("linha").applyInPandas(cellgraph.longest_path, ROUTE_SHAPE_SCHEMA)
+    return labelled.groupBy("linha", "component_x", "component_y").applyInPandas(cellgraph.route_paths, ROUTE_SHAPE_SCHEMA)

@@ -1,5 +1,6 @@
 """Spatial jobs: equivalent SQL where it applies, brute force elsewhere."""
 
+import datetime as dt
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import oracle
 from fleetlake.operators import cellgraph, grid, spatial
 from fleetlake.plans import spatial_jobs as S
 from fleetlake.plans.exploration import positions
+from fleetlake.schema import POSITIONS_SCHEMA
 
 SQL_CASES = [
     (S.georeference_positions, S.GEOREFERENCE_POSITIONS_SQL),
@@ -156,13 +158,37 @@ def test_stop_sites_and_route_shapes_run(spark, sf001):
     assert sites and all(s.reports >= 5 for s in sites)
     shapes = S.route_shape_by_line(spark, sf001).toPandas()
     assert len(shapes) > 0
-    for _, path in shapes.groupby("linha"):
+    for _, path in shapes.groupby(["linha", "component_x", "component_y", "part"]):
         path = path.sort_values("seq")
         assert list(path.seq) == list(range(len(path)))
         steps = np.maximum(np.abs(np.diff(path.cell_x)), np.abs(np.diff(path.cell_y)))
         assert (steps == 1).all()
 
 
+def test_route_shapes_are_whole():
+    ring = {(x, y) for x in range(12) for y in range(9) if x in (0, 11) or y in (0, 8)}
+    branched = {(x, 0) for x in range(20)} | {(7, y) for y in range(6)}
+    for cells in (ring, branched, {(3, 3)}, {(0, 0), (1, 1)}):
+        paths = cellgraph.covering_paths(cells)
+        assert set().union(*paths) == cells
+        assert all(max(abs(a - c), abs(b - d)) == 1 for path in paths for (a, b), (c, d) in zip(path, path[1:]))
+    drawn = {frozenset(step) for path in cellgraph.covering_paths(ring) for step in zip(path, path[1:])}
+    ends = [c for c in ring if sum(c in step for step in drawn) < 2]
+    assert not ends  # the loop is closed
+
+
+def test_route_shapes_hold_every_corridor(spark):
+    t = dt.datetime(2024, 5, 1, 8)
+    # made-up reports of one line in two places far from each other
+    points = [(-43.2 + 0.005 * k, -22.9) for k in range(8)] + [(-43.6 + 0.005 * k, -22.7) for k in range(3)]
+    rows = [(i, "A00001", "232", 10.0, t, lon, lat, t.date()) for i, (lon, lat) in enumerate(points * 3)]
+    df = spark.createDataFrame(rows, POSITIONS_SCHEMA)
+    shapes = grid.route_shapes(df).toPandas()
+    cells = {(r.cell_x, r.cell_y) for r in grid.grid_support(df, 500.0).collect()}
+    assert set(zip(shapes.cell_x, shapes.cell_y)) == cells
+    assert len(shapes.groupby(["component_x", "component_y"])) >= 2
+
+
 def test_stop_sites_match_a_flood_fill(spark, sf001):
     p = _cells_pdf(sf001, cell=100.0)
     p = p[(p.velocidade == 0) & (p.latitude.abs() <= 90) & (p.longitude.abs() <= 180)]

@@ -15,6 +15,13 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until no column of ``taken`` has it (case does not tell names apart)."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 

@@ -49,10 +49,11 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     text = whole_text()
     words = docs.select("doc_id", F.xxhash64(text).alias("version"), matches(lower_ascii(text), WORD).alias("words"))
-    hits = F.transform("words", lambda w, i: F.when(F.xxhash64(w, F.get("words", i + 1)).isin(hashes), i))
+    hit = lambda place, one, two: F.struct(place.alias("place"), one.alias("one"), two.alias("two"))
+    hits = F.transform("words", lambda w, i: F.when(F.xxhash64(w, F.get("words", i + 1)).isin(hashes), hit(i, w, F.get("words", i + 1))))
     # Place -1 stands for the row itself, so that rows without hits stay and copies can be counted.
-    found = words.select("doc_id", "version", F.size("words").alias("n_words"), "words", F.explode(F.concat(F.array(F.lit(-1)), F.array_compact(hits))).alias("place"))
-    found = found.select("doc_id", "version", "n_words", "place", F.get("words", F.col("place")).alias("one"), F.get("words", F.col("place") + 1).alias("two"))
+    itself = hit(F.lit(-1), *[F.lit(None).cast("string")] * 2)
+    found = words.select("doc_id", "version", F.size("words").alias("n_words"), F.inline(F.concat(F.array(itself), F.array_compact(hits))))
     found = found.join(F.broadcast(pairs), ["one", "two"], "left").where("place < 0 OR notice IS NOT NULL")
 
     row = ["doc_id", "version", "n_words"]

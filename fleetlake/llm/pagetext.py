@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,23 @@ HAS_MAIN = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 
 
 class PageBlocks(HTMLParser):
-    """Splits a page into its blocks of text: (style path or None for named parts, is main, text)."""
+    """Splits a page into its blocks of text: (style path, named part or None, text).
+
+    A style path is kept as a hash of its parent's and its own element, so that pages of
+    thousands of nested elements take no more memory than flat ones."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, str | None]] = []  # element, style path, part
+        self.depth: Counter[str] = Counter()  # open elements of each name
         self.text: list[str] = []
         self.blocks: list[tuple[str, str | None, str]] = []
 
+    def leave(self) -> str:
+        tag = self.open.pop()[0]
+        self.depth[tag] -= 1
+        return tag
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.blocks.append((*(self.open[-1][1:] if self.open else ("", None)), text))
@@ -67,20 +78,23 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         if tag in CLOSES_ITSELF and self.open and self.open[-1][0] == tag:
-            self.open.pop()
+            self.leave()
         path, part = self.open[-1][1:] if self.open else ("", None)
         if tag in HIDDEN:
             part = "hidden"
         elif part != "hidden":
             part = "main" if tag in MAIN else "furniture" if named or tag in FURNITURE else part
-        self.open.append((tag, f"{path}/{tag}" + "".join(sorted(f".{m}" for m in marks.split())), part))
+        style = f"{path}/{tag}" + "".join(sorted(f".{m}" for m in marks.split()))
+        self.open.append((tag, xxhash.xxh64_hexdigest(style.encode("utf-8", "surrogatepass")), part))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not any(o[0] == "p" for o in self.open) or any(o[0] == tag for o in self.open):
+        if self.depth[tag]:
+            self.end_block()
+            while self.leave() != tag:
+                pass
+        elif tag == "p":
             self.end_block()
-            while self.open and any(o[0] == tag for o in self.open):
-                if self.open.pop()[0] == tag:
-                    break
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.columns import matches, whole_text
+from fleetlake.llm.columns import free_name, matches, whole_text
 from fleetlake.session import materialize
 
 
@@ -120,8 +120,10 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     values = materialize(find_values(docs), "personal-data")
     terms = terms_by_row(docs, values, disclosure)
     columns = docs.columns
-    docs = docs.join(terms, docs["doc_id"].eqNullSafe(terms["at_doc"]) & (F.xxhash64(docs["text"]) == terms["at_version"]), "left")
-    docs = docs.withColumn("text", F.when(F.col("terms").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col("terms"), F.lit(""))))
+    at_doc, at_version, pattern = (free_name(c, columns) for c in ("at_doc", "at_version", "terms"))
+    terms = terms.select(F.col("at_doc").alias(at_doc), F.col("at_version").alias(at_version), F.col("terms").alias(pattern))
+    docs = docs.join(terms, docs["doc_id"].eqNullSafe(terms[at_doc]) & (F.xxhash64(docs["text"]) == terms[at_version]), "left")
+    docs = docs.withColumn("text", F.when(F.col(pattern).isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col(pattern), F.lit(""))))
     for kind, (pattern, hint, valid) in KINDS.items():
         text = F.col("text")
         found = F.concat(matches(text, pattern), F.array(F.lit("")))

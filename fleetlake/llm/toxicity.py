@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.columns import free_name
 from fleetlake.llm.samples import sample
 from fleetlake.llm.words import WordValues, split_words, text_blocks
 
@@ -128,10 +129,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     return fit([r[0] for r in rows], np.array([r[1] for r in rows], np.int64).clip(0, 1))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column toxicity (0 to 1) from the whole text. Null and empty texts get the
-    model's offset alone. All columns stay, but for one already named toxicity, which is replaced."""
-    docs = docs.drop("toxicity")
+def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name`` (0 to 1) from the whole text. Null and empty texts get the
+    model's offset alone. All columns stay, but for one that already has this name, which is replaced."""
+    docs = docs.drop(name)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +140,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column(at).to_pylist()]
             found = [model.scores(block, values) for _, block in text_blocks(texts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found) if found else np.zeros(0))], names=[*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found) if found else np.zeros(0))], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(run, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """The rows of ``docs`` scored below ``threshold`` by a model trained on its labelled rows."""
-    return score(docs, train(docs, labels, max_rows)).where(F.col("toxicity") < threshold).select(*docs.columns)
+    name = free_name("toxicity", docs.columns)
+    return score(docs, train(docs, labels, max_rows), name).where(F.col(name) < threshold).drop(name)

@@ -3,23 +3,26 @@
 Boundaries are rows with ``geometry ARRAY<ARRAY<ARRAY<STRUCT<x, y>>>>``: polygons
 (parts), rings (the first a shell, the rest holes) and closed vertex lists in degrees.
 
-Point-in-polygon uses the even-odd rule. Boundary edges are bucketed into latitude bands;
-a point only meets the edges of its own band, found with a broadcast equi-join on the band
-number, and the parity is counted per point with array functions. Points are never
-shuffled and no point is paired with every edge.
+Point-in-polygon uses a grid of map cells. A cell that no boundary touches lies wholly inside or
+outside each municipality, so its points need one lookup. Only points in cells that a boundary
+touches are tested by the even-odd rule, against the edges of their own latitude band. Both
+indexes are written tables that grow with the map, not with the points, and Spark broadcasts
+them while they are small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetlake.functions.geo import has_finite_point, mercator_x, mercator_y
-from fleetlake.operators.joins import join_checked
 from fleetlake.session import materialize, spread
 
 # Height of a latitude band in degrees: about 1.1 km, a few edges per ring per band.
 BAND_DEG = 0.01
+# Side of a map cell in degrees: about 2.2 km.
+CELL_DEG = 0.02
 
 
 def boundary_outline(boundaries: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def select_boundary(boundaries: DataFrame, name: str) -> DataFrame:
 
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """Non-horizontal ring edges ``(key, x1, y1, x2, y2)``; ``key`` is {CD_MUN, part}."""
+    """Ring edges ``(key, x1, y1, x2, y2)``; ``key`` is {CD_MUN, part}."""
     outline = boundary_outline(boundaries)
     rings = outline.groupBy("CD_MUN", "part", "ring").agg(F.sort_array(F.collect_list(F.struct("seq", "x", "y"))).alias("v"))
     n = F.size("v")
@@ -65,7 +68,7 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
         F.col("e.a.y").alias("y1"),
         F.col("e.b.x").alias("x2"),
         F.col("e.b.y").alias("y2"),
-    ).filter(F.col("y1") != F.col("y2"))
+    )
 
 
 def band_of(lat: Column, band: float = BAND_DEG) -> Column:
@@ -74,41 +77,71 @@ def band_of(lat: Column, band: float = BAND_DEG) -> Column:
 
 def band_index(boundaries: DataFrame, band: float = BAND_DEG) -> DataFrame:
     """``(band, edges)``: for every latitude band, the edges whose latitude span meets it."""
-    edges = boundary_edges(boundaries)
+    edges = boundary_edges(boundaries).filter(F.col("y1") != F.col("y2"))  # no ray crosses a level edge
     lo = band_of(F.least("y1", "y2"), band)
     hi = band_of(F.greatest("y1", "y2"), band)
     exploded = edges.select("*", F.explode(F.sequence(lo, hi)).alias("band"))
     return exploded.groupBy("band").agg(F.collect_list(F.struct("key", "x1", "y1", "x2", "y2")).alias("edges"))
 
 
+def inside_by_edges(points: DataFrame, bands: DataFrame, px: Column, py: Column) -> DataFrame:
+    """Add ``inside`` by the even-odd rule over the edges of each point's ``band`` (null: none)."""
+    key = bands.schema["edges"].dataType.elementType["key"].dataType
+
+    def crosses(e: Column) -> Column:
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        x_at = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
+        return straddles & (px < x_at)
+
+    def toggle(odd: Column, e: Column) -> Column:
+        k = e["key"]
+        return F.when(F.array_contains(odd, k), F.array_remove(odd, k)).otherwise(F.array_append(odd, k))
+
+    # A part contains the point when the ray to the right crosses its rings an odd number of
+    # times (a hole's crossings cancel its shell's).
+    crossed = F.filter(F.coalesce("edges", F.array()), crosses)
+    codes = F.aggregate(crossed, F.array().cast(ArrayType(key)), toggle, lambda odd: F.array_distinct(F.transform(odd, lambda k: k["CD_MUN"])))
+    return points.join(bands, "band", "left").withColumn("inside", codes).drop("band", "edges")
+
+
+def cell_index(boundaries: DataFrame, bands: DataFrame, cell: float = CELL_DEG, band: float = BAND_DEG) -> DataFrame:
+    """``(cell_x, cell_y, border, codes)``: the map cells that a boundary may touch (``border``),
+    and the others that lie inside municipalities, with their codes."""
+    edges = boundary_edges(boundaries)
+
+    def cells(boxes: DataFrame) -> DataFrame:
+        span = lambda a, b: F.explode(F.sequence(band_of(F.least(a, b), cell), band_of(F.greatest(a, b), cell)))
+        return boxes.select(span("x1", "x2").alias("cell_x"), "y1", "y2").select("cell_x", span("y1", "y2").alias("cell_y")).distinct()
+
+    low, high = (lambda a, b: F.min(F.least(a, b))), (lambda a, b: F.max(F.greatest(a, b)))
+    parts = edges.groupBy("key").agg(low("x1", "x2").alias("x1"), high("x1", "x2").alias("x2"), low("y1", "y2").alias("y1"), high("y1", "y2").alias("y2"))
+    border = cells(edges)
+    px, py = ((F.col(c) + 0.5) * cell for c in ("cell_x", "cell_y"))
+    within = inside_by_edges(cells(parts).join(border, ["cell_x", "cell_y"], "left_anti").withColumn("band", band_of(py, band)), bands, px, py)
+    within = within.filter(F.size("inside") > 0).select("cell_x", "cell_y", F.lit(False).alias("border"), F.col("inside").alias("codes"))
+    return within.union(border.select("cell_x", "cell_y", F.lit(True), F.array().cast("array<string>")))
+
+
 def containing_parts(
     points: DataFrame,
     boundaries: DataFrame,
     lon: str = "longitude",
     lat: str = "latitude",
     band: float = BAND_DEG,
+    cell: float = CELL_DEG,
 ) -> DataFrame:
     """Add ``inside``: the codes (CD_MUN) of the municipalities whose boundary
     contains the point: inside a part's shell and none of its holes. Empty for a point
     inside none or without a finite point."""
     px, py = F.col(lon), F.col(lat)
     finite = has_finite_point(px, py)
-    # built once and written to the checkpoint folder: the size check and the join read it
-    index = materialize(band_index(boundaries, band), "band-index").withColumnRenamed("band", "_band")
-    probe = spread(points).withColumn("_band", F.when(finite, band_of(py, band)))
-    joined = join_checked(probe, index, ["_band"], "left")
-
-    def crosses(e: Column) -> Column:
-        straddles = (e["y1"] > py) != (e["y2"] > py)
-        x_at = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
-        return straddles & (px < x_at)
-
-    keys = F.transform(F.filter(F.coalesce("edges", F.array()), crosses), lambda e: e["key"])
-    # even-odd rule per part: a part contains the point when the ray crosses its rings an
-    # odd number of times (a hole's crossings cancel its shell's)
-    odd = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda c: c == k)) % 2 == 1)
-    inside = F.array_distinct(F.transform(odd, lambda k: k["CD_MUN"]))
-    return joined.withColumn("inside", inside).drop("_band", "edges")
+    # written once, so that the joins are planned on the real sizes
+    bands = materialize(band_index(boundaries, band), "band-index")
+    cells = materialize(cell_index(boundaries, bands, cell, band), "cell-index")
+    probe = spread(points).withColumns({"cell_x": F.when(finite, band_of(px, cell)), "cell_y": F.when(finite, band_of(py, cell))})
+    probe = probe.join(cells, ["cell_x", "cell_y"], "left").withColumn("band", F.when(F.col("border"), band_of(py, band)))
+    inside = F.when(F.col("border"), F.col("inside")).otherwise(F.coalesce("codes", F.array()))
+    return inside_by_edges(probe, bands, px, py).withColumn("inside", inside).drop("cell_x", "cell_y", "border", "codes")
 
 
 def positions_by_municipality(df: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -118,7 +151,7 @@ def positions_by_municipality(df: DataFrame, boundaries: DataFrame) -> DataFrame
     counts = tagged.select(F.explode_outer("inside").alias("CD_MUN")).groupBy("CD_MUN").agg(F.count("*").alias("total"))
     # the boundary layer is one row per municipality: its code and name are joined back
     names = boundaries.select("CD_MUN", "NM_MUN")
-    return join_checked(counts, names, "CD_MUN", "left").select("CD_MUN", "NM_MUN", "total")
+    return counts.join(names, "CD_MUN", "left").select("CD_MUN", "NM_MUN", "total")
 
 
 def positions_outside(df: DataFrame, boundaries: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import wall_clock
-from fleetlake.operators.joins import semi_join_checked
 from fleetlake.schema import ALLOWED_LINES, SPEED_MAX, SPEED_MIN
 
 
@@ -47,10 +46,10 @@ def keep_lines(df: DataFrame, lines=ALLOWED_LINES) -> DataFrame:
     """Keep the rows of listed lines, dropping NULL lines.
 
     A Python list becomes an IN-set predicate that reaches the Parquet scan; a one-column
-    DataFrame of lines is semi-joined, broadcast only when its size is checked small.
+    DataFrame of lines is semi-joined, and broadcast by Spark while it is small.
     """
     if isinstance(lines, DataFrame):
-        return semi_join_checked(df.filter(F.col("linha").isNotNull()), lines.select("linha"), ["linha"])
+        return df.filter(F.col("linha").isNotNull()).join(lines.select("linha"), "linha", "left_semi")
     return df.filter(allowed_line(lines))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.geo import has_valid_point
 from fleetlake.operators import cellgraph
-from fleetlake.operators.joins import join_checked
 from fleetlake.operators.spatial import grid_support, keep_rows_in_cells, located
 from fleetlake.session import materialize
 
@@ -183,7 +182,7 @@ def stop_sites(df: DataFrame, cell: float = 100.0, min_reports: int = 5) -> Data
     dense = stopped.groupBy("cell_x", "cell_y").agg(F.count("*").alias("reports")).filter(F.col("reports") >= min_reports)
     dense = materialize(dense, "stop-cells")
     sites = connected_cells(dense.withColumn("_all", F.lit(0)), ["_all"]).drop("_all", "reports")
-    tagged = join_checked(stopped, sites, ["cell_x", "cell_y"])
+    tagged = stopped.join(sites, ["cell_x", "cell_y"])
     return tagged.groupBy(F.col("component_x").alias("site_x"), F.col("component_y").alias("site_y")).agg(
         F.count_distinct("cell_x", "cell_y").alias("cells"),
         F.count("*").alias("reports"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, mercator_x, mercator_y
-from fleetlake.operators.joins import semi_join_checked
 from fleetlake.session import materialize
 
 
@@ -80,7 +79,7 @@ def keep_rows_in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
     probe = rows.withColumn("_null_line", F.col("linha").isNull()).withColumn(
         "_line", F.coalesce("linha", F.lit(""))
     )
-    kept = semi_join_checked(probe, keyed, ["_null_line", "_line", "cell_x", "cell_y"])
+    kept = probe.join(keyed, ["_null_line", "_line", "cell_x", "cell_y"], "left_semi")
     return kept.drop("_null_line", "_line")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, has_valid_point, haversine
 from fleetlake.operators.filters import filter_line, valid_speed
 from fleetlake.operators.sequence import millis_between, previous_values, seconds_between
+from fleetlake.session import materialize
 
 ORDER = ["datahora", "id"]
 
@@ -173,10 +174,15 @@ def trip_segments(df: DataFrame, minutes: float = 30.0) -> DataFrame:
 
 
 def latest_position(df: DataFrame) -> DataFrame:
-    """Each vehicle's report with the greatest time (ties: greatest id), by a partial
-    aggregate: each task keeps one candidate per vehicle before the shuffle."""
+    """Each vehicle's report with the greatest time (ties: greatest id).
+
+    A hash aggregate finds each vehicle's last time; only the reports at that time are compared
+    further, so no vehicle's history is sorted."""
     cols = ["id", "linha", "velocidade", "datahora", "longitude", "latitude"]
-    best = df.filter(F.col("ordem").isNotNull()).groupBy("ordem").agg(
+    rows = df.filter(F.col("ordem").isNotNull()).select("ordem", *cols)
+    last = materialize(rows.groupBy(F.col("ordem").alias("vehicle")).agg(F.max("datahora").alias("last")), "last-times")
+    at_last = rows.join(last, (rows["ordem"] == last["vehicle"]) & rows["datahora"].eqNullSafe(last["last"]))
+    best = at_last.groupBy("ordem").agg(
         F.max_by(F.struct(*cols), F.struct("datahora", "id")).alias("r")
     )
     return best.select("ordem", *[F.col(f"r.{c}").alias(c) for c in cols])

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_M, has_finite_point, has_valid_point, haversine
 from fleetlake.functions.time import wall_clock
-from fleetlake.operators.joins import join_checked, semi_join_checked
 from fleetlake.operators.sequence import previous_values, seconds_between
 from fleetlake.schema import HOLDOUT_START
 from fleetlake.session import materialize
@@ -66,8 +65,8 @@ def with_baseline(requests: DataFrame, means: tuple[DataFrame, DataFrame, DataFr
     ``overall``, the mean of all training rows: a one-row table read as two numbers)."""
     by_hour, by_line, everything = means
     out = requests.withColumn("hora", F.hour("datahora"))
-    out = join_checked(out, by_hour, ["linha", "hora"], "left")
-    out = join_checked(out, by_line, ["linha"], "left")
+    out = out.join(by_hour, ["linha", "hora"], "left")
+    out = out.join(by_line, ["linha"], "left")
     lon = F.coalesce("lh_lon", "l_lon")
     lat = F.coalesce("lh_lat", "l_lat")
     if overall:
@@ -104,7 +103,7 @@ def _truth_for(positions: DataFrame, requests: DataFrame) -> DataFrame:
     rows = _in_days(positions, request_days(requests)).select(
         "id", "dia", F.col("longitude").alias("t_lon"), F.col("latitude").alias("t_lat")
     )
-    return semi_join_checked(rows, keys, ["id", "dia"]).drop("dia")
+    return rows.join(keys, ["id", "dia"], "left_semi").drop("dia")
 
 
 def evaluate(predictions: DataFrame, positions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -220,7 +219,7 @@ def predict_model(
     means = tuple(spark.read.parquet(f"{model_dir}/means/{name}") for name in ("line_hour", "line", "overall"))
     days = request_days(requests)
     history = positions.filter(F.col("dia") <= F.lit(days[1])) if days else positions.limit(0)
-    history = semi_join_checked(history, requests.select("ordem").distinct(), ["ordem"])
+    history = history.join(requests.select("ordem").distinct(), "ordem", "left_semi")
     prev = _last_report_before(history, requests.select("id", "ordem", "datahora"))
     rows = _features(with_baseline(requests.join(prev, "id", "left"), means, overall=True))
     saved = spark.read.parquet(f"{model_dir}/coefficients").collect()  # one row per axis

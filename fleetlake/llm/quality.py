@@ -61,10 +61,13 @@ def log_factorial(n: Column) -> Column:
 
 
 def binomial_tail(k: Column, n: Column, p: Column) -> Column:
-    """P(X <= k) for X binomial (n, p), summed from k down until terms no longer matter."""
-    depth = F.least(k, F.ceil(12 * F.sqrt(n * p)) + 50).cast("long")
+    """P(X <= k) for X binomial (n, p), summed over all terms up to k that matter: those far
+    from the mean n * p on either side do not."""
+    reach = F.ceil(12 * F.sqrt(n * p)) + 50
+    first = F.greatest(F.lit(0), F.least(k, F.floor(n * p)) - reach).cast("long")
+    last = F.least(k, F.ceil(n * p) + reach).cast("long")
     term = lambda i: F.exp(log_factorial(n) - log_factorial(i) - log_factorial(n - i) + i * F.log(p) + (n - i) * F.log(1 - p))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), depth), F.lit(0.0), lambda total, j: total + term(k - j))
+    return F.least(F.aggregate(F.sequence(first, last), F.lit(0.0), lambda total, i: total + term(i.cast("double"))), F.lit(1.0))
 
 
 def cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS, doubt: float = DOUBT) -> DataFrame:

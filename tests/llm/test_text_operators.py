@@ -1,5 +1,6 @@
 """Operators on small made-up texts, against brute force or known answers, odd rows included."""
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -126,6 +127,14 @@ def test_quality_counts_and_guarantee(spark, docs, texts):
     assert quality.judge(docs, labels.limit(0)).where("kept = base_failed").count() == 0
 
 
+def test_binomial_tail_equals_full_sum(spark):
+    cases = [(0, 50, 0.01), (3, 100, 0.05), (15, 2000, 0.01), (20, 2000, 0.01), (200, 2000, 0.01), (2000, 2000, 0.01), (9_700, 1_000_000, 0.01), (13_000, 1_000_000, 0.01)]
+    tails = spark.createDataFrame([tuple(map(float, c)) for c in cases], "k double, n double, p double").select("*", quality.binomial_tail(F.col("k"), F.col("n"), F.col("p")).alias("tail"))
+    term = lambda i, n, p: math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log(1 - p))
+    for r in tails.collect():
+        assert r.tail == pytest.approx(math.fsum(term(i, r.n, r.p) for i in range(int(r.k) + 1)), rel=1e-6)
+
+
 def test_language_held_out(spark):
     make = {"aa": "akolu timena sorati", "bb": "wurgth plonk schtrem"}
     texts = [(i, " ".join(np.random.default_rng(i).permutation((t * 5).replace("i", "i ").split())), lang) for i in range(300) for lang, t in [list(make.items())[i % 2]]]

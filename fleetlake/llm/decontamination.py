@@ -1,10 +1,11 @@
 """Find and remove documents that contain benchmark questions, also with other numbers or names.
 
 Words become template tokens: numbers, units and names turn into typed placeholders, the rest is
-compared without case and surrounding signs. Windows of tokens are hashed and joined with the
-windows of the benchmark. Matches on one alignment are then checked: enough of the question must
-be covered, and the placeholders must be filled consistently, each value of the question always
-standing for one value of the document and the other way round.
+compared without case and surrounding signs. A capitalised word that opens a sentence may be a name
+or not, so texts are read both ways, and once more word for word. Windows of tokens are hashed and
+joined with the windows of the benchmark. Matches on one alignment are then checked: enough of the
+question must be covered, and the placeholders must be filled consistently, each value of the
+question always standing for one value of the document and the other way round.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.words import WordValues, split_words, text_blocks
 
 WINDOW = 8  # tokens per hashed window
-LEAST_LITERAL = 4  # of these, tokens that are no placeholders
+LEAST_LITERAL = 4  # of these, tokens that are no placeholders; windows with fewer match word for word
 COVERED_WORDS = 13  # aligned words that make a leak, or the whole of a shorter question
 BENCHMARK_CHARS = 50_000_000  # benchmark text held by a task at once; more is done in blocks
 NUMBER = re.compile(r"[+-]?[0-9][0-9.,:/%+-]*")
@@ -34,6 +35,7 @@ UNITS = frozenset(
 SIGNS = ".,;:!?'\"()[]{}#*$%&|<>_-/\\"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NUMBER_CODE, UNIT_CODE, NAME_CODE = 1, 2, 3
+NAMED, PLAIN, EXACT = 0, 1, 2  # readings: sentences may open with a name, they never do, no placeholders
 
 
 def hash_text(text: str) -> int:
@@ -44,31 +46,32 @@ def hash_text(text: str) -> int:
 
 
 def word_codes(words: list[str]) -> np.ndarray:
-    """Per word: its code inside a sentence, its code at the start of one (where a capital makes
-    no name), and whether it ends a sentence."""
-    out = np.zeros((len(words), 3), np.uint64)
+    """Per word: its code where a capital makes a name, its code where it does not, the code of the
+    word itself, and whether it ends a sentence."""
+    out = np.zeros((len(words), 4), np.uint64)
     for i, word in enumerate(words):
         bare = word.strip(SIGNS)
         low = bare.lower()
+        exact = hash_text(low or word)
         if not bare:
-            code = start = hash_text(word)
+            code = start = exact
         elif NUMBER.fullmatch(bare) or NUMBER_WITH_UNIT.fullmatch(low):
             code = start = NUMBER_CODE
         elif low in UNITS:
             code = start = UNIT_CODE
         else:
-            start = hash_text(low)
+            start = exact
             code = NAME_CODE if bare[0].isupper() and bare[1:].islower() else start
-        out[i] = code, start, word[-1:] in ".!?:|"
+        out[i] = code, start, exact, word[-1:] in ".!?:|"
     return out
 
 
-def template(words: list[str], first: np.ndarray, codes: WordValues) -> np.ndarray:
-    """The template token of every word; ``first`` marks words that open a text or line."""
+def templates(words: list[str], first: np.ndarray, codes: WordValues) -> np.ndarray:
+    """The token of every word in each reading; ``first`` marks words that open a text or line."""
     found = codes(words)
     starts = first.copy()
-    starts[1:] |= found[:-1, 2] > 0
-    return np.where(starts, found[:, 1], found[:, 0])
+    starts[1:] |= found[:-1, 3] > 0
+    return np.stack([found[:, 0], np.where(starts, found[:, 1], found[:, 0]), found[:, 2]])
 
 
 def windows(tokens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,21 +93,29 @@ class Questions:
     def __init__(self, texts: list[str]):
         self.codes = WordValues(word_codes)
         self.words = [split_words([t])[0] for t in texts]
-        self.tokens = [template(w, np.arange(len(w)) == 0, self.codes) if w else np.zeros(0, np.uint64) for w in self.words]
+        self.tokens = [templates(w, np.arange(len(w)) == 0, self.codes) if w else np.zeros((3, 0), np.uint64) for w in self.words]
         self.tables = {}
-        for size in sorted({min(WINDOW, len(t)) for t in self.tokens} - {0}):
+        for size in sorted({min(WINDOW, len(w)) for w in self.words} - {0}):
             rows = []
             for i, tokens in enumerate(self.tokens):
-                if min(WINDOW, len(tokens)) == size:
-                    h, slots = windows(tokens, size)
-                    at = np.flatnonzero(slots <= max(0, size - LEAST_LITERAL) if size == WINDOW else slots == 0)
-                    rows.append(np.stack([h[at], np.full(len(at), i, np.uint64), at.astype(np.uint64)]))
+                if min(WINDOW, tokens.shape[1]) == size:
+                    found = []
+                    for reading in self.readings(size):
+                        h, slots = windows(tokens[reading], size)
+                        at = np.flatnonzero(slots <= (size - LEAST_LITERAL if size == WINDOW else 0))
+                        found.append(np.stack([h[at], np.full(len(at), i, np.uint64), at.astype(np.uint64)]))
+                    rows.append(np.unique(np.concatenate(found, axis=1), axis=1))
             table = np.concatenate(rows, axis=1)
             table = table[:, np.argsort(table[0], kind="stable")]
             seen = np.zeros(1 << 22, bool)  # quick test that most windows fail
             seen[table[0] & np.uint64((1 << 22) - 1)] = True
             self.tables[size] = table, seen
 
+    @staticmethod
+    def readings(size: int) -> tuple[int, ...]:
+        """A question shorter than a window says too little without its numbers and names."""
+        return (NAMED, PLAIN) if size == WINDOW else (PLAIN,)
+
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, question, first word, covered words) of every leak in the texts."""
         words, bounds = split_words(texts)
@@ -112,28 +123,31 @@ class Questions:
             return
         first = np.zeros(len(words), bool)
         first[bounds[:-1][np.diff(bounds) > 0]] = True
-        tokens = template(words, first, self.codes)
-        hits = defaultdict(set)
+        tokens = templates(words, first, self.codes)
+        hits = defaultdict(lambda: (set(), set(), set()))
         for size, (table, seen) in self.tables.items():
-            h, _ = windows(tokens, size)
-            maybe = np.flatnonzero(seen[h & np.uint64((1 << 22) - 1)])
-            low, high = (np.searchsorted(table[0], h[maybe], side) for side in ("left", "right"))
-            for at, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-                text = int(np.searchsorted(bounds, at, "right")) - 1
-                if at + size <= bounds[text + 1]:
-                    for question, start in table[1:, a:b].T:
-                        hits[text, int(question), int(at) - int(start)].update(range(int(start), int(start) + size))
+            for reading in self.readings(size):
+                h, _ = windows(tokens[reading], size)
+                maybe = np.flatnonzero(seen[h & np.uint64((1 << 22) - 1)])
+                low, high = (np.searchsorted(table[0], h[maybe], side) for side in ("left", "right"))
+                for at, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
+                    text = int(np.searchsorted(bounds, at, "right")) - 1
+                    if at + size <= bounds[text + 1]:
+                        for question, start in table[1:, a:b].T:
+                            hits[text, int(question), int(at) - int(start)][reading].update(range(int(start), int(start) + size))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for (text, question, shift), covered in hits.items():
-            if len(covered) >= min(COVERED_WORDS, len(self.words[question])) and self.consistent(question, covered, tokens, words, shift):
-                best[text, question] = max(best.get((text, question), (0, 0)), (len(covered), int(bounds[text]) - shift))
+        for (text, question, shift), (named, plain, exact) in hits.items():
+            for covered, reading in (named | plain | exact, NAMED), (named, NAMED), (plain, PLAIN):
+                if len(covered) >= min(COVERED_WORDS, len(self.words[question])) and self.consistent(question, covered, reading, words, shift):
+                    best[text, question] = max(best.get((text, question), (0, 0)), (len(covered), int(bounds[text]) - shift))
+                    break
         for (text, question), (n, shift) in best.items():
             yield text, question, max(0, -shift), n
 
-    def consistent(self, question: int, covered: set[int], tokens: np.ndarray, words: list[str], shift: int) -> bool:
+    def consistent(self, question: int, covered: set[int], reading: int, words: list[str], shift: int) -> bool:
         there, back = {}, {}
         for k in covered:
-            if self.tokens[question][k] <= NAME_CODE:
+            if self.tokens[question][reading, k] <= NAME_CODE:
                 asked, given = self.words[question][k].strip(SIGNS).lower(), words[k + shift].strip(SIGNS).lower()
                 if there.setdefault(asked, given) != given or back.setdefault(given, asked) != asked:
                     return False
@@ -152,8 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_chars: int = BENCHMARK
     """One row per document row and question found in it: doc_id, item_id, first_word (position of
     the question in the document), covered_words, question_words.
 
-    Null and empty texts or questions match nothing. Questions made of placeholders alone are
-    not searched. Extra columns are ignored.
+    Null and empty texts or questions match nothing. Questions of fewer than ``WINDOW`` words are
+    found as copies only, not with other numbers or names. Extra columns are ignored.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word long, covered_words long, question_words long"

@@ -110,6 +110,12 @@ def test_benchmark_leaks(spark, docs):
     assert sorted(r.doc_id for r in decontamination.remove_leaked(rows, bench).collect()) == [3, 4, 5]
 
 
+def test_leak_with_other_names_at_sentence_starts():
+    problem = "Tom has 5 apples. Tom buys 3 more apples. Tom eats 2 apples. How many apples are left?"
+    texts = [problem.replace("Tom", "Ann"), "so " + problem.replace("How", "how").replace("5", "6"), "so Tom has 6 apples"]
+    assert [leak[0] for leak in decontamination.Questions([problem]).leaks(texts)] == [0, 1]
+
+
 def test_quality_counts_and_guarantee(spark, docs, texts):
     for r in quality.measure(docs).where("doc_id IS NOT NULL").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or "")

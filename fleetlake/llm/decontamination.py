@@ -102,7 +102,7 @@ class Questions:
                     found = []
                     for reading in self.readings(size):
                         h, slots = windows(tokens[reading], size)
-                        at = np.flatnonzero(slots <= (size - LEAST_LITERAL if size == WINDOW else 0))
+                        at = np.flatnonzero(slots <= size - LEAST_LITERAL) if reading != EXACT else np.arange(len(h))
                         found.append(np.stack([h[at], np.full(len(at), i, np.uint64), at.astype(np.uint64)]))
                     rows.append(np.unique(np.concatenate(found, axis=1), axis=1))
             table = np.concatenate(rows, axis=1)
@@ -114,7 +114,7 @@ class Questions:
     @staticmethod
     def readings(size: int) -> tuple[int, ...]:
         """A question shorter than a window says too little without its numbers and names."""
-        return (NAMED, PLAIN) if size == WINDOW else (PLAIN,)
+        return (NAMED, PLAIN, EXACT) if size == WINDOW else (EXACT,)
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, question, first word, covered words) of every leak in the texts."""

@@ -116,6 +116,12 @@ def test_leak_with_other_names_at_sentence_starts():
     assert [leak[0] for leak in decontamination.Questions([problem]).leaks(texts)] == [0, 1]
 
 
+def test_copies_of_short_questions_are_leaks():
+    questions = ["What is the capital of France?", "What is 12 times 7?", "Add 3 4 5 6 7 8 and 9 now"]
+    texts = [*("Well: " + q for q in questions), "Paris is the capital of France.", "What is 12 times 8?", "Add 3 4 5 6 7 8 and 8 now"]
+    assert sorted(leak[:2] for leak in decontamination.Questions(questions).leaks(texts)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_quality_counts_and_guarantee(spark, docs, texts):
     for r in quality.measure(docs).where("doc_id IS NOT NULL").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or "")

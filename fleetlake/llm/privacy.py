@@ -123,10 +123,12 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     at_doc, at_version, pattern = (free_name(c, columns) for c in ("at_doc", "at_version", "terms"))
     terms = terms.select(F.col("at_doc").alias(at_doc), F.col("at_version").alias(at_version), F.col("terms").alias(pattern))
     docs = docs.join(terms, docs["doc_id"].eqNullSafe(terms[at_doc]) & (F.xxhash64(docs["text"]) == terms[at_version]), "left")
-    docs = docs.withColumn("text", F.when(F.col(pattern).isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col(pattern), F.lit(""))))
-    for kind, (pattern, hint, valid) in KINDS.items():
+    for kind, (form, hint, valid) in KINDS.items():
         text = F.col("text")
-        found = F.concat(matches(text, pattern), F.array(F.lit("")))
-        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.concat(gap, F.when((m != "") & valid(m), F.lit(f"[{kind}]")).otherwise(m)))
+        found = F.concat(matches(text, form), F.array(F.lit("")))
+        pieces = F.zip_with(F.split(text, form, -1), found, lambda gap, m: F.concat(gap, F.when((m != "") & valid(m), F.lit(f"[{kind}]")).otherwise(m)))
         docs = docs.withColumn("text", F.when(text.rlike(hint), F.array_join(pieces, "")).otherwise(text))
+    # Terms go last, as an address without its name would no longer be seen as one; the kinds put in stay.
+    outside = F.concat(F.lit(rf"(\[(?:{'|'.join(KINDS)})\])|"), F.col(pattern))
+    docs = docs.withColumn("text", F.when(F.col(pattern).isNull(), F.col("text")).otherwise(F.regexp_replace("text", outside, F.lit("$1"))))
     return docs.select(*columns)

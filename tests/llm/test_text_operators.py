@@ -184,3 +184,10 @@ def test_personal_data(spark):
     assert [s.value for s in found[10].terms] == ["Quarkson"] and found[2].spans == []
     clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
     assert clean[10] == "kaa seen  kab [email] kac" and clean[None] == "[email]" and clean[2] is None
+
+
+def test_revealing_terms_leave_no_part_of_an_address(spark):
+    # made-up contact lines
+    rows = [(i, f"{w}a Jane email {w}b jane@acme.com {w}c") for i, w in enumerate(["ka", "lo", "mi", "nu"])] + [(100 + i, f"plain text {i}") for i in range(200)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == "kaa   kab [email] kac"

@@ -35,23 +35,22 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
     "card": (r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){11}", lambda m: F.when(F.length(digits(m)).between(12, 19), passes_luhn(m)).otherwise(False)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(digits(m)).between(9, 15)),
 }
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string,near:string>>"
-CONTEXT = 60  # characters on each side of a match in which revealing terms are sought
-LEAST_CONTEXTS = 3  # different surroundings in which a term must accompany a value
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+LEAST_TEXTS = 3  # different texts in which a term must accompany a value
+SALTS = 16  # parts in which the texts of one value are joined
 DISCLOSURE = 0.8  # share of a value's information that a term may not reach
 TERM = r"\p{L}[\p{L}\p{N}'-]++"
 
 
 def spans(text: Column, pattern: Column, kind: str, rank: int, valid: Callable[[Column], Column]) -> Column:
-    """Start, end and surroundings of every valid match, counted in code points."""
+    """Start, end and value of every valid match, counted in code points."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    parts = F.transform(found, lambda m, i: F.struct(m.alias("m"), F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after")))
+    parts = F.transform(found, lambda m, i: F.struct(m.alias("m"), F.get(gaps, i).alias("before")))
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["before"])
         end = start + F.length(x["m"])
-        near = F.concat_ws(" ", F.right(x["before"], F.lit(CONTEXT)), F.left(x["after"], F.lit(CONTEXT)))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["m"].alias("value"), near.alias("near"))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["m"].alias("value"))
         return F.struct(end.alias("at"), F.when(valid(x["m"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(SPANS)
@@ -66,30 +65,45 @@ def find_values(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "version", F.array_sort(F.concat(*by_kind)).alias("spans"))
 
 
-def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def text_terms(text: Column) -> Column:
+    """The different terms of a text in lower case, those inside e-mail addresses left out."""
+    plain = F.when(text.contains("@"), F.regexp_replace(text, KINDS["email"][0], " ")).otherwise(text)
+    return F.array_distinct(matches(F.lower(plain), TERM))
+
+
+def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Rows (value, term): terms that reveal a protected value, from counts over all documents.
 
-    A term counts once per different surroundings of the value, so copies of one document do not
-    make the words beside it suspicious."""
-    near = values.select("version", F.explode("spans").alias("s")).select("version", F.lower("s.value").alias("value"), F.lower("s.near").alias("near"))
-    mentions = near.select("value", "near").distinct()
-    known = mentions.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= least_contexts)
-    pairs = mentions.join(known, "value").withColumn("term", F.explode(F.array_distinct(matches(F.col("near"), TERM))))
-    pairs = pairs.groupBy("value", "mentions", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
-    total = F.lit(float(values.count()))
+    Everything is counted in different texts, so copies of one document do not make the words in
+    it suspicious, nor do they hide a term."""
+    own = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    held = values.select("version", F.explode(own).alias("value")).groupBy("version", "value").agg(F.count("*").alias("copies"))
+    known = held.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= least_texts)
+    known = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    held = held.withColumn("salt", F.pmod("version", F.lit(SALTS)).cast("int")).join(known, ["value", "salt"])
+    held = held.groupBy("version", "copies").agg(F.collect_list(F.struct("value", "mentions")).alias("held"))
+    held = materialize(held.withColumnRenamed("version", "at_version"), "protected-texts")
+    if held.isEmpty():
+        return held.select(F.lit("").alias("value"), F.lit("").alias("term"))
+    texts = docs.select(whole_text().alias("whole")).withColumn("version", F.xxhash64("whole"))
+    # Each copy of a text counts as its share of one text, which needs no search for copies.
+    beside = texts.join(held, F.col("version") == F.col("at_version")).select("held", (1 / F.col("copies")).alias("part"), F.explode(text_terms(F.col("whole"))).alias("term"))
+    count = F.round(F.sum("part")).cast("long")
+    pairs = beside.select("term", "part", F.explode("held").alias("h")).groupBy("h.value", "h.mentions", "term").agg(count.alias("together")).where(F.col("together") >= least_texts)
+    total = F.lit(float(values.select("version").distinct().count()))
 
     def reveals(texts: str) -> Column:
         shared = F.log2(total * F.col("together") / (F.greatest(texts, "together") * F.col("mentions")))
         return shared >= disclosure * F.log2(total / F.col("mentions"))
 
-    # Texts that mention any value beside the term are some of all texts with the term: everyday
+    # Texts that hold any value beside the term are some of all texts with the term: everyday
     # words fail on them already and need not be counted in the whole corpus.
-    beside = near.select("version", F.explode(matches(F.col("near"), TERM)).alias("term")).distinct().groupBy("term").agg(F.count("*").alias("some_texts"))
-    pairs = materialize(pairs.join(beside, "term").where(reveals("some_texts")).drop("some_texts"), "revealing-pairs")
+    some = beside.groupBy("term").agg(count.alias("some_texts"))
+    pairs = materialize(pairs.join(some, "term").where(reveals("some_texts")).drop("some_texts"), "revealing-pairs")
     if pairs.isEmpty():
         return pairs.select("value", "term")
     sought = pairs.select("term").distinct()
-    seen = docs.select(F.explode(F.array_distinct(matches(F.lower("text"), TERM))).alias("term")).join(sought, "term").groupBy("term").agg(F.count("*").alias("texts"))
+    seen = texts.select("version", F.explode(text_terms(F.col("whole"))).alias("term")).join(sought, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
     return pairs.join(seen, "term").where(reveals("texts")).select("value", "term")
 
 

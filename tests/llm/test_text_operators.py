@@ -191,3 +191,13 @@ def test_revealing_terms_leave_no_part_of_an_address(spark):
     rows = [(i, f"{w}a Jane email {w}b jane@acme.com {w}c") for i, w in enumerate(["ka", "lo", "mi", "nu"])] + [(100 + i, f"plain text {i}") for i in range(200)]
     clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert clean[0] == "kaa   kab [email] kac"
+
+
+def test_terms_far_from_a_value_and_in_copied_texts_reveal_it(spark):
+    # made-up names and addresses
+    far = [f"Quarkson {w}a {'seen text ' * 20} zed@mail.com" for w in ("ka", "lo", "mi")]
+    block = [f"{w}b {'seen text ' * 20} write to Brindle bri@mail.com at any time of the day or night, we read every seen text" for w in ("ka", "lo", "mi")]
+    texts = [*far, *[far[0]] * 100, *block, *(f"plain seen text to write at any time of the day or night, we read every {i}" for i in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {(r.value, r.term) for r in privacy.revealing_terms(docs, privacy.find_values(docs)).collect()}
+    assert terms == {("zed@mail.com", "quarkson"), ("bri@mail.com", "brindle")}

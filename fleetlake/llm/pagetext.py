@@ -1,10 +1,9 @@
 """Main text of web pages with a style tree per site.
 
 The pages of a host are merged into one tree of element styles (names and classes along the
-path from the root). Elements whose name or class states their part, such as nav, footer or
-article, have that fixed importance. Every other branch is weighed by entropy: a branch whose
-text says the same on page after page is site furniture, one whose text differs is content.
-Branches of low importance are cut from each page and the text of the rest is kept.
+path from the root). Every branch is weighed by entropy: a branch whose text says the same on page
+after page is site furniture, one whose text differs is content. Elements whose name or class says
+that they are furniture, such as nav or comments, are cut too.
 """
 
 from __future__ import annotations
@@ -41,21 +40,24 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"p": "p", "li": "li", "td": "td", "th": "th", "tr": "tr", "dt": "dt", "dd": "dd", "option": "option"}
 WORD = re.compile(r"[a-z]+")
-HAS_MAIN = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 
 
 class PageBlocks(HTMLParser):
-    """Splits a page into its blocks of text: (style path, named part or None, text).
+    """Splits a page into its blocks of text: (style path, region, text).
+
+    A region is an element whose name or class states its part; ``regions`` has the region around
+    each and its part. Region 0 is the page, None is text that is never shown.
 
     A style path is kept as a hash of its parent's and its own element, so that pages of
     thousands of nested elements take no more memory than flat ones."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str | None]] = []  # element, style path, part
+        self.open: list[tuple[str, str, int | None]] = []  # element, style path, region
+        self.regions: list[tuple[int, str]] = [(0, "page")]
         self.depth: Counter[str] = Counter()  # open elements of each name
         self.text: list[str] = []
-        self.blocks: list[tuple[str, str | None, str]] = []
+        self.blocks: list[tuple[str, int | None, str]] = []
 
     def leave(self) -> str:
         tag = self.open.pop()[0]
@@ -64,7 +66,7 @@ class PageBlocks(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((*(self.open[-1][1:] if self.open else ("", None)), text))
+            self.blocks.append((*(self.open[-1][1:] if self.open else ("", 0)), text))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -79,13 +81,14 @@ class PageBlocks(HTMLParser):
             return
         if tag in CLOSES_ITSELF and self.open and self.open[-1][0] == tag:
             self.leave()
-        path, part = self.open[-1][1:] if self.open else ("", None)
+        path, region = self.open[-1][1:] if self.open else ("", 0)
         if tag in HIDDEN:
-            part = "hidden"
-        elif part != "hidden":
-            part = "main" if tag in MAIN else "furniture" if named or tag in FURNITURE else part
+            region = None
+        elif region is not None and (named or tag in FURNITURE or tag in MAIN):
+            self.regions.append((region, "furniture" if named or tag in FURNITURE else "main"))
+            region = len(self.regions) - 1
         style = f"{path}/{tag}" + "".join(sorted(f".{m}" for m in marks.split()))
-        self.open.append((tag, xxhash.xxh64_hexdigest(style.encode("utf-8", "surrogatepass")), part))
+        self.open.append((tag, xxhash.xxh64_hexdigest(style.encode("utf-8", "surrogatepass")), region))
         self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,32 +103,46 @@ class PageBlocks(HTMLParser):
         self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str | None, str]]:
-    """(style path, part, text) of the blocks of a page that can be shown; part is None where
-    only the site's other pages can tell. On a page with a main part, the rest is furniture."""
+def parse(html: str | None) -> PageBlocks:
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.blocks if b[1] not in ("hidden", "furniture")]
-    return [b for b in blocks if b[1] == "main"] or blocks
+    parser.blocks = [b for b in parser.blocks if b[1] is not None]
+    return parser
+
+
+def page_blocks(html: str | None, cut: frozenset[str] = frozenset()) -> list[tuple[str, int, str]]:
+    """(style path, region, text) of the blocks of a page's main text; ``cut`` has the paths that
+    repeat on the site's other pages."""
+    page = parse(html)
+    inside = [False] * len(page.regions)  # an article or main
+    for k, (around, part) in enumerate(page.regions):
+        inside[k] = part == "main"
+    # An article that repeats for the most part is a copy of another page, not furniture.
+    own = sum(len(text) for _, region, text in page.blocks if inside[region])
+    repeated = sum(len(text) for path, region, text in page.blocks if inside[region] and path in cut)
+    copied = 2 * repeated > own
+    blocks = [b for b in page.blocks if b[0] not in cut or copied and inside[b[1]]]
+    dropped = [False] * len(page.regions)
+    for k, (around, part) in enumerate(page.regions[1:], 1):
+        dropped[k] = dropped[around] or part == "furniture"
+    return [b for b in blocks if not dropped[b[1]]]
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
-    """Importance of every undecided branch of every site: host, path, pages, importance.
+    """Importance of every branch of every site: host, path, pages, importance.
 
     Importance is the entropy of the branch's texts over the pages that show it, from 0 (the same
-    everywhere) to 1 (different everywhere). Pages that mark their main part need no such
-    judgement and take no part in it."""
+    everywhere) to 1 (different everywhere)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts: dict[str, int] = {}
-                for path, part, text in () if HAS_MAIN.search(html or "") else page_blocks(html):
-                    if part is None:
-                        texts[path] = zlib.crc32(text.encode("utf-8", "surrogatepass"), texts.get(path, 0))
+                for path, _, text in parse(html).blocks:
+                    texts[path] = zlib.crc32(text.encode("utf-8", "surrogatepass"), texts.get(path, 0))
                 rows += [{"host": host, "path": path, "content": content} for path, content in texts.items()]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("path", pa.string()), ("content", pa.int64())]))
 
@@ -142,8 +159,8 @@ def extract(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> Dat
     at_host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", at_host.alias("host"))
     low = site_branches(pages).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < least_importance))
-    # Written first, so that the join is planned on the real size: only branches of unnamed
-    # elements are in it, and where they are few no page is shuffled.
+    # Written first, so that the join is planned on the real size: where few branches repeat, no
+    # page is shuffled.
     low = materialize(low.groupBy("host").agg(F.collect_list("path").alias("cut")), "site-branches")
     kind = pages.schema["page_id"].dataType.simpleString()
 
@@ -152,7 +169,7 @@ def extract(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> Dat
             texts = []
             for html, cut in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 cut = frozenset(cut or ())
-                texts.append("\n".join(text for path, part, text in page_blocks(html) if part or path not in cut))
+                texts.append("\n".join(text for _, _, text in page_blocks(html, cut)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return pages.join(low, "host", "left").select("page_id", "url", "html", "cut").mapInArrow(run, f"page_id {kind}, url string, text string")

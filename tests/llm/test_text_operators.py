@@ -201,3 +201,13 @@ def test_terms_far_from_a_value_and_in_copied_texts_reveal_it(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     terms = {(r.value, r.term) for r in privacy.revealing_terms(docs, privacy.find_values(docs)).collect()}
     assert terms == {("zed@mail.com", "quarkson"), ("bri@mail.com", "brindle")}
+
+
+def test_page_text_inside_and_beside_articles(spark):
+    story = lambda i: f"story {i} " + sentence(i, 80)
+    noted = lambda i: f"<body><article><div class='note'>Read our terms</div><p>{story(i)}</p></article><article class='comment'>reader {i}</article></body>"
+    rows = [(10 + i, f"http://c.d/{i}", noted(i)) for i in range(6)]
+    rows += [(20 + i, f"http://e.f/{i}", f"<body><article><p>{story(1)}</p></article></body>") for i in range(6)]
+    rows += [(30, "http://g.h/", f"<body><article>teaser</article><div class='content'>{story(1)}</div></body>")]
+    found = {r.page_id: r.text for r in pagetext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{10 + i: story(i) for i in range(6)}, **{20 + i: story(1) for i in range(6)}, 30: f"teaser\n{story(1)}"}

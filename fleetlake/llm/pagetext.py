@@ -2,8 +2,9 @@
 
 The pages of a host are merged into one tree of element styles (names and classes along the
 path from the root). Every branch is weighed by entropy: a branch whose text says the same on page
-after page is site furniture, one whose text differs is content. Elements whose name or class says
-that they are furniture, such as nav or comments, are cut too.
+after page is site furniture, one whose text differs is content. Names and classes that state a
+part, such as nav, comments or article, are hints: furniture that holds most of the differing text
+of a page is a wrapper around its content, and stays.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from fleetlake.session import materialize
 
 LEAST_PAGES = 5  # pages of a site that must show a branch before its entropy is trusted
 LEAST_IMPORTANCE = 0.35
+MAIN_CHARS = 300  # characters of text that the name of a page's first article or main counts as
 
 HIDDEN = frozenset("script style head title template noscript iframe object svg canvas audio video math datalist".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog button select textarea label fieldset".split())
@@ -124,9 +126,17 @@ def page_blocks(html: str | None, cut: frozenset[str] = frozenset()) -> list[tup
     repeated = sum(len(text) for path, region, text in page.blocks if inside[region] and path in cut)
     copied = 2 * repeated > own
     blocks = [b for b in page.blocks if b[0] not in cut or copied and inside[b[1]]]
-    dropped = [False] * len(page.regions)
+    held = [0] * len(page.regions)
+    for _, region, text in blocks:
+        held[region] += len(text)
+    first = next((region for _, region, _ in blocks if inside[region]), None)
+    if first is not None:
+        held[first] += MAIN_CHARS
+    for k in range(len(held) - 1, 0, -1):
+        held[page.regions[k][0]] += held[k]
+    dropped = [False] * len(held)
     for k, (around, part) in enumerate(page.regions[1:], 1):
-        dropped[k] = dropped[around] or part == "furniture"
+        dropped[k] = dropped[around] or part == "furniture" and 2 * held[k] <= held[0]
     return [b for b in blocks if not dropped[b[1]]]
 
 

@@ -211,3 +211,9 @@ def test_page_text_inside_and_beside_articles(spark):
     rows += [(30, "http://g.h/", f"<body><article>teaser</article><div class='content'>{story(1)}</div></body>")]
     found = {r.page_id: r.text for r in pagetext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{10 + i: story(i) for i in range(6)}, **{20 + i: story(1) for i in range(6)}, 30: f"teaser\n{story(1)}"}
+
+
+def test_page_wrapped_in_furniture_classes():
+    story = sentence(1, 80)
+    html = f"<body class='has-sidebar'><nav>menu</nav><div id='page' class='header-fixed'><div class='content-with-share'>{story}</div><div class='sidebar'>links</div></div></body>"
+    assert [text for _, _, text in pagetext.page_blocks(html)] == [story]

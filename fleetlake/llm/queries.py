@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontamination, language, licenses, packing, pagetext, privacy, quality, simhash, toxicity, urls
+from fleetlake.llm import bytepairs, decontamination, language, licenses, packing, pagetext, privacy, quality, simhash, toxicity, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, privacy.KINDS), F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("spans", "terms"))).alias("spans"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token count of each document, and digests of its ids and of the bytes they decode to."""
+    tokens = bytepairs.read_tokens(bytepairs.rank_file())
+    encoded = table(spark, tables_dir, "documents").select("doc_id", bytepairs.encode(F.col("text"), tokens).alias("ids"))
+    decoded = encoded.withColumn("decoded", bytepairs.decode(F.col("ids"), tokens))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

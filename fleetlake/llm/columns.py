@@ -29,3 +29,8 @@ def whole_text(text: str = "text") -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, leftmost first and without overlap."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def is_finite(number: Column) -> Column:
+    """True for a number that is not null, not NaN and not infinite."""
+    return number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))

@@ -8,22 +8,13 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = [
-    "positions",
-    "positions_target",
-    "feed_files",
-    "lake_positions",
-    "position_requests",
-    "municipalities",
-]
-
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view for every table of the folder."""
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(tables_dir)):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
     return con
 
 

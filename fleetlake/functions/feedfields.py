@@ -80,11 +80,16 @@ def integer_value(v: Column) -> Column:
     )
 
 
+def speed_of_text(text: Column) -> Column:
+    """Integer text of any length as a DOUBLE; NULL for any other text."""
+    return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("double")
+
+
 def speed_value(v: Column) -> Column:
     """Like ``integer_value`` but of any length: the digits are read as a DOUBLE."""
-    text = F.regexp_extract(F.try_variant_get(v, "$", "string"), _INTEGER_TEXT, 1)
+    text = speed_of_text(F.try_variant_get(v, "$", "string"))
     number = F.coalesce(F.try_variant_get(v, "$", "bigint").cast("double"), F.try_variant_get(v, "$", "double"))
-    return F.when(json_type(v).rlike(_NUMERIC_TYPE), number).when(json_type(v) == "STRING", text.try_cast("double"))
+    return F.when(json_type(v).rlike(_NUMERIC_TYPE), number).when(json_type(v) == "STRING", text)
 
 
 def decimal_comma_value(v: Column) -> Column:

@@ -45,3 +45,20 @@ def days_with_copies(df: DataFrame) -> DataFrame:
         .select("dia")
         .distinct()
     )
+
+
+def count_by_store(stores: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct report of several tables: ``dia``, the report's values, and for each
+    ``name -> table`` a column ``name`` with the number of times that table holds it."""
+    numbers = ("velocidade", "longitude", "latitude")
+    rows = None
+    for name in stores:
+        held = [F.lit(int(name == other)).cast("bigint").alias(other) for other in stores]
+        one = stores[name].select(F.to_date("datahora").alias("dia"), *REPORT_KEY, *held)
+        rows = one if rows is None else rows.unionByName(one)
+    first = next(iter(stores))
+    counts = rows.groupBy("dia", *REPORT_KEY).agg(
+        *(F.sum(name).alias(name) for name in stores), *(F.max_by(c, first).alias(f"stored_{c}") for c in numbers)
+    )
+    # Grouping turns -0.0 into 0.0, so numbers are taken from a row itself.
+    return counts.withColumns({c: F.coalesce(f"stored_{c}", c) for c in numbers}).select("dia", *REPORT_KEY, *stores)

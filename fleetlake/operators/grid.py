@@ -211,6 +211,25 @@ ROUTE_SHAPE_SCHEMA = T.StructType(
 )
 
 
+def on_route_map(df: DataFrame) -> DataFrame:
+    """Reports that can lie on a route: of a line, and with a point other than (0, 0), which
+    devices send when they have none."""
+    nowhere = (F.col("longitude") == 0) & (F.col("latitude") == 0)
+    return df.filter(F.col("linha").isNotNull() & has_valid_point() & ~nowhere)
+
+
+def route_cells(df: DataFrame, cell: float = 500.0, min_count: int = 3, min_share: float = 1e-4) -> DataFrame:
+    """The cells of each line's route: ``linha, cell_x, cell_y, reports, longitude, latitude`` (the
+    mean position). A cell needs ``min_count`` reports and ``min_share`` of its line's reports, so
+    that stray points do not add up to routes as the table grows."""
+    cells = located(on_route_map(df), cell).groupBy("linha", "cell_x", "cell_y").agg(
+        F.count("*").alias("reports"), F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude")
+    )
+    cells = materialize(cells, "route-cells")
+    least = cells.groupBy("linha").agg(F.greatest(F.lit(min_count), F.sum("reports") * min_share).alias("least"))
+    return cells.join(least, "linha").filter(F.col("reports") >= F.col("least")).drop("least")
+
+
 def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> DataFrame:
     """Each line's whole route as ordered paths of points.
 
@@ -219,13 +238,7 @@ def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> Data
     as further parts that start and end on cells already drawn. Each cell stands for the mean
     position of its reports. The per-corridor step sees cells, not reports.
     """
-    rows = located(df.filter(F.col("linha").isNotNull() & has_valid_point()), cell)
-    cells = (
-        rows.groupBy("linha", "cell_x", "cell_y")
-        .agg(F.count("*").alias("reports"), F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
-        .filter(F.col("reports") >= min_count)
-    )
-    cells = materialize(cells, "route-cells")
+    cells = materialize(route_cells(df, cell, min_count), "route-cells")
     labelled = line_corridors(cells).join(
         cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"]
     )

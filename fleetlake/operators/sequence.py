@@ -28,23 +28,27 @@ def previous_values(
     order: list[str],
     payloads: dict[str, Column],
     bucket: Column | None = None,
+    following: bool = False,
 ) -> DataFrame:
     """For each ``name -> expr`` in ``payloads``, add column ``name``: the value of
     ``expr`` on the nearest earlier row of the same ``keys`` (by ``order``) where it is not
-    NULL. ``bucket`` must be non-decreasing along ``order`` (default: the hour of
-    ``datahora``). Rows with a NULL key get NULL.
+    NULL; with ``following``, on the nearest later one. ``bucket`` must be non-decreasing along
+    ``order`` (default: the hour of ``datahora``). Rows with a NULL key get NULL.
     """
+    # Looking ahead is looking back in descending order.
+    turned = F.desc if following else F.asc
+    farthest = F.min_by if following else F.max_by
     bucket = hour_bucket() if bucket is None else bucket
     names = list(payloads)
     tmp = {n: f"_v_{n}" for n in names}
     b = df.withColumn("_bucket", bucket).withColumns({tmp[n]: e for n, e in payloads.items()})
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*map(turned, order)).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumns({f"_in_{n}": F.last(tmp[n], ignorenulls=True).over(w) for n in names})
     order_key = F.struct(*[F.col(c) for c in order])
     tails = b.groupBy(*keys, "_bucket").agg(
-        *[F.max_by(F.col(tmp[n]), F.when(F.col(tmp[n]).isNotNull(), order_key)).alias(f"_tail_{n}") for n in names]
+        *[farthest(F.col(tmp[n]), F.when(F.col(tmp[n]).isNotNull(), order_key)).alias(f"_tail_{n}") for n in names]
     )
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(*keys).orderBy(turned("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     prior = tails.select(
         *keys, "_bucket", *[F.last(f"_tail_{n}", ignorenulls=True).over(wb).alias(f"_before_{n}") for n in names]
     )

@@ -171,6 +171,31 @@ def _rewrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list[d
 PURGE_REPORT = T.StructType([T.StructField("dia", T.DateType()), T.StructField("removed", T.LongType())])
 
 
+def complete_target(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
+    """Append to the positions table at ``target_path`` every report that ``source`` holds more
+    often, as many times as it is missing there, with new ids. Rows only the target has stay.
+
+    Reports are compared by all their values but the id. Reports per day: ``source_rows`` and
+    ``target_rows`` before the copy, ``copied_rows`` and ``extra_rows``. A rerun copies nothing,
+    and after a copy that was cut short it copies what is still missing.
+    """
+    target = tables.read_positions(spark, target_path) if tables.path_exists(spark, target_path) else source.limit(0)
+    counts = dedupe.count_by_store({"in_source": source, "in_target": target})
+    # written before the target changes: the report and the missing rows are read from it
+    counts = materialize(counts.withColumn("missing", F.col("in_source") - F.col("in_target")), "differences")
+    report = counts.groupBy("dia").agg(
+        F.sum("in_source").alias("source_rows"),
+        F.sum("in_target").alias("target_rows"),
+        F.sum(F.greatest("missing", F.lit(0))).alias("copied_rows"),
+        F.sum(F.greatest(-F.col("missing"), F.lit(0))).alias("extra_rows"),
+    )
+    copies = counts.filter(F.col("missing") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), "missing")))
+    rows, last = with_new_ids(copies, tables.table_max_id(spark, target_path))
+    tables.reserve_ids(spark, target_path, last)
+    tables.append_positions(rows, target_path)
+    return report
+
+
 def purge_lines(
     spark: SparkSession,
     table: str,

@@ -4,8 +4,9 @@ grid filters and corridors. ``*_SQL`` constants state the results in plain SQL."
 from __future__ import annotations
 
 from fleetlake.operators import boundaries as B
-from fleetlake.operators import grid, spatial
+from fleetlake.operators import grid, routes, spatial
 from fleetlake.plans.exploration import positions
+from fleetlake.session import materialize
 from fleetlake.sources import tables
 
 CITY = "Porto Celeste"
@@ -15,12 +16,26 @@ _MERC = """
        THEN 6378137 * radians(longitude) END AS x,
   CASE WHEN isfinite(longitude) AND isfinite(latitude) AND abs(latitude) < 90
        THEN 6378137 * asinh(tan(radians(latitude))) END AS y"""
-_CELLS = f"""
-  merc AS (SELECT *, {_MERC} FROM positions),
+
+
+def with_mercator(table: str) -> str:
+    """SQL of ``merc`` (a table with x and y) and ``cells`` (its located rows with their cells)."""
+    return f"""
+  merc AS (SELECT *, {_MERC} FROM {table}),
   cells AS (SELECT *, CAST(floor(x / 500) AS BIGINT) AS cell_x, CAST(floor(y / 500) AS BIGINT) AS cell_y
             FROM merc WHERE x IS NOT NULL AND y IS NOT NULL)"""
 
 
+_CELLS = with_mercator("positions")
+
+# The cells of each line's route, from ``cells``.
+ROUTE_CELLS_SQL = """
+  counts AS (SELECT linha, cell_x, cell_y, COUNT(*) AS n FROM cells
+             WHERE linha IS NOT NULL AND abs(longitude) <= 180 AND NOT (longitude = 0 AND latitude = 0) GROUP BY 1, 2, 3),
+  route_cells AS (SELECT linha, cell_x, cell_y FROM counts
+                  QUALIFY n >= greatest(3, 0.0001 * SUM(n) OVER (PARTITION BY linha)))"""
+
+
 def municipalities(spark, tables_dir):
     return tables.read_table(spark, tables_dir, "municipalities")
 
@@ -144,3 +159,25 @@ def stop_site_clusters(spark, tables_dir, cell: float = 100.0, min_reports: int
 
 def route_shape_by_line(spark, tables_dir, cell: float = 500.0, min_count: int = 3):
     return grid.route_shapes(positions(spark, tables_dir), cell, min_count)
+
+
+LINE_MATCH_BY_VEHICLE_DAY_SQL = f"""
+WITH {_CELLS}, {ROUTE_CELLS_SQL},
+r AS (SELECT ordem, dia, linha, cell_x, cell_y FROM cells WHERE ordem IS NOT NULL),
+texts AS (SELECT ordem, dia, linha, COUNT(*) AS n FROM r GROUP BY 1, 2, 3),
+days AS (SELECT ordem, dia, SUM(n)::BIGINT AS reports,
+                (list(linha ORDER BY n DESC, linha) FILTER (WHERE linha IS NOT NULL))[1] AS reported_line
+         FROM texts GROUP BY 1, 2),
+votes AS (SELECT ordem, dia, c.linha, COUNT(*) AS fit FROM r JOIN route_cells c USING (cell_x, cell_y) GROUP BY 1, 2, 3),
+best AS (SELECT ordem, dia, v.linha AS best_line, fit AS best_fit FROM votes v JOIN days USING (ordem, dia)
+         QUALIFY row_number() OVER (PARTITION BY ordem, dia
+                   ORDER BY fit DESC, coalesce(v.linha = reported_line, false) DESC, v.linha) = 1)
+SELECT d.ordem, d.dia, reports, reported_line, coalesce(v.fit, 0) AS reported_fit, best_line, coalesce(best_fit, 0) AS best_fit
+FROM days d LEFT JOIN votes v ON d.ordem = v.ordem AND d.dia = v.dia AND d.reported_line = v.linha
+LEFT JOIN best b ON d.ordem = b.ordem AND d.dia = b.dia
+"""
+
+
+def line_match_by_vehicle_day(spark, tables_dir, cell: float = 500.0):
+    rows = positions(spark, tables_dir)
+    return routes.match_lines(rows, materialize(grid.route_cells(rows, cell), "routes"), cell)

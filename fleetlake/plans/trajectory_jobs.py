@@ -3,7 +3,7 @@ results with plain SQL windows, the way a single machine would compute them."""
 
 from __future__ import annotations
 
-from fleetlake.operators import trajectory
+from fleetlake.operators import encounters, linecodes, trajectory
 from fleetlake.plans.exploration import positions
 
 
@@ -123,3 +123,51 @@ HAVING COUNT(DISTINCT linha) >= 2
 
 def vehicle_line_changes(spark, tables_dir):
     return trajectory.line_changes(positions(spark, tables_dir))
+
+
+_CODE = "nullif(translate(split_part(ltrim(linha, ' '), ' ', 1), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')"
+
+REPAIR_LINE_CODES_SQL = f"""
+WITH own AS (SELECT id, ordem, linha, datahora, {_CODE} AS own FROM positions),
+near AS (
+  SELECT *, last_value(CASE WHEN own IS NOT NULL THEN struct_pack(c := own, t := datahora) END IGNORE NULLS)
+              OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p,
+            first_value(CASE WHEN own IS NOT NULL THEN struct_pack(c := own, t := datahora) END IGNORE NULLS)
+              OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS f
+  FROM own WINDOW w AS (PARTITION BY ordem ORDER BY datahora, id)),
+judged AS (
+  SELECT *, ordem IS NOT NULL AND p.c = f.c AND datahora - p.t <= INTERVAL 30 MINUTE AND f.t - datahora <= INTERVAL 30 MINUTE AS agreed
+  FROM near)
+SELECT id, linha, CASE WHEN own IS NOT NULL THEN own WHEN agreed THEN p.c END AS code,
+       CASE WHEN own IS NOT NULL THEN 'reported' WHEN agreed THEN 'inferred' END AS source
+FROM judged
+"""
+
+
+def repair_line_codes(spark, tables_dir, minutes: float = 30.0):
+    return linecodes.repair_line_codes(positions(spark, tables_dir), minutes)
+
+
+BUS_BUNCHING_SQL = f"""
+WITH p AS (
+  SELECT id, ordem, linha, datahora, longitude, latitude,
+         6378137 * radians(longitude) AS x, 6378137 * asinh(tan(radians(latitude))) AS y
+  FROM positions
+  WHERE ordem IS NOT NULL AND isfinite(longitude) AND isfinite(latitude) AND abs(latitude) < 90
+    AND NOT (longitude = 0 AND latitude = 0)),
+m AS (
+  SELECT *, x - lag(x) OVER w AS mx, y - lag(y) OVER w AS my, lag(datahora) OVER w AS last_time
+  FROM p WINDOW w AS (PARTITION BY ordem ORDER BY datahora, id)),
+r AS (SELECT * FROM m WHERE datahora - last_time <= INTERVAL 30 MINUTE AND linha IS NOT NULL)
+SELECT a.linha, CAST(a.datahora AS DATE) AS dia, a.ordem AS vehicle_a, b.ordem AS vehicle_b,
+       COUNT(*) AS meetings, MIN(a.datahora) AS first_time, MAX(a.datahora) AS last_time
+FROM r a JOIN r b ON a.linha = b.linha AND a.ordem < b.ordem
+  AND b.datahora BETWEEN a.datahora - INTERVAL 2 MINUTE AND a.datahora + INTERVAL 2 MINUTE
+  AND a.mx * b.mx + a.my * b.my > 0
+  AND {_hav('a.longitude', 'a.latitude', 'b.longitude', 'b.latitude', 6371000.0)} <= 500
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def bus_bunching(spark, tables_dir, metres: float = 500.0, minutes: float = 2.0):
+    return encounters.bunched_vehicles(positions(spark, tables_dir), metres, minutes)

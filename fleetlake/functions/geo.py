@@ -55,6 +55,22 @@ def grid_cell(coord: Column, cell: float) -> Column:
     return F.floor(coord / F.lit(float(cell))).cast("bigint")
 
 
+def globe_axes() -> list[Column]:
+    """The point's three coordinates through the globe, in metres. Points at most d metres apart
+    differ by at most d in each, also at the poles and across the date line."""
+    lon, lat = F.radians("longitude"), F.radians("latitude")
+    return [F.lit(EARTH_RADIUS_M) * c for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def boxes(axes: list[Column], reach: list[float], side: list[float], neighbours: bool) -> list[Column]:
+    """The box that holds a point, one number per axis; with ``neighbours``, an array per axis of all
+    boxes with points within reach. Boxes must be wider than the reach."""
+    box = lambda value, width: F.floor(value / width).cast("bigint")
+    if not neighbours:
+        return [box(a, s) for a, s in zip(axes, side)]
+    return [F.array_distinct(F.array(*(box(a + step, s) for step in (-r, 0, r)))) for a, r, s in zip(axes, reach, side)]
+
+
 def haversine(
     lon1: Column | str,
     lat1: Column | str,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import EARTH_RADIUS_M, haversine, mercator_defined, mercator_x, mercator_y
+from fleetlake.functions.geo import boxes, globe_axes, haversine, mercator_defined, mercator_x, mercator_y
 from fleetlake.operators.sequence import millis_between, previous_values
 from fleetlake.session import materialize
 
@@ -26,15 +26,6 @@ def moves(df: DataFrame, minutes: float = 30.0) -> DataFrame:
     return rows.filter((F.col("move_x") != 0) | (F.col("move_y") != 0)).drop("x", "y", "last")
 
 
-def space_time(metres: float, minutes: float) -> list[tuple[Column, float]]:
-    """Coordinates in which rows that meet are close, each with how close: three through the globe,
-    which have no edge at the poles or the date line, and the time."""
-    lon, lat = F.radians("longitude"), F.radians("latitude")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    places = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [*((p * EARTH_RADIUS_M, metres + 1) for p in places), (millis_between(epoch, F.col("datahora")), minutes * 60000)]
-
-
 def bunched_vehicles(df: DataFrame, metres: float = 500.0, minutes: float = 2.0) -> DataFrame:
     """Pairs of vehicles of one line that meet while heading the same way, per day.
 
@@ -43,13 +34,16 @@ def bunched_vehicles(df: DataFrame, metres: float = 500.0, minutes: float = 2.0)
     reach: no pair is missed at a box's edge or at midnight, and none is found twice. Standing buses,
     which crowd terminals, have no direction and are left out before the join."""
     rows = materialize(moves(df).filter(F.col("linha").isNotNull()), "moves")
-    axes = space_time(metres, minutes)
-    box = lambda value, reach: F.floor(value / (reach * BOX_PER_REACH)).cast("bigint")
-    homes, seekers = rows, rows
-    for i, (value, reach) in enumerate(axes):
-        homes = homes.withColumn(f"box_{i}", box(value, reach))
-        seekers = seekers.withColumn(f"box_{i}", F.explode(F.array_distinct(F.array(box(value - reach, reach), box(value + reach, reach)))))
-    keys = ["linha", *(f"box_{i}" for i in range(len(axes)))]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    axes = [*globe_axes(), millis_between(epoch, F.col("datahora"))]
+    reach = [metres + 1] * 3 + [minutes * 60000]
+    side = [r * BOX_PER_REACH for r in reach]
+    names = ["box_x", "box_y", "box_z", "box_time"]
+    homes = rows.withColumns(dict(zip(names, boxes(axes, reach, side, neighbours=False))))
+    seekers = rows.withColumns(dict(zip(names, boxes(axes, reach, side, neighbours=True))))
+    for name in names:
+        seekers = seekers.withColumn(name, F.explode(name))
+    keys = ["linha", *names]
     columns = ["ordem", "datahora", "longitude", "latitude", "move_x", "move_y"]
     a = seekers.select(*keys, *(F.col(c).alias(f"a_{c}") for c in columns))
     b = homes.select(*keys, *(F.col(c).alias(f"b_{c}") for c in columns))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import grid_cell, mercator_x, mercator_y
+from fleetlake.functions.geo import MERCATOR_RADIUS_M, grid_cell, mercator_x, mercator_y
 from fleetlake.session import materialize
 
 
@@ -95,3 +97,17 @@ def grid_outlier_filter(df: DataFrame, cell: float = 500.0, min_count: int = 3)
     # instead of aggregating the whole table twice
     dense = materialize(dense, "dense-cells")
     return keep_rows_in_cells(rows, dense).select(*df.columns)
+
+
+def map_tile_counts(df: DataFrame, levels: int = 16) -> DataFrame:
+    """Reports per web map tile at every zoom level from 0 to ``levels``: ``zoom, tile_x, tile_y,
+    reports``. Reports are counted once, at the finest level; a tile of a coarser level adds up the
+    tiles it covers."""
+    half = math.pi * MERCATOR_RADIUS_M
+    tile = lambda way: F.floor(way / (2 * half) * 2**levels).cast("bigint")
+    inside = lambda name: F.col(name).between(0, 2**levels - 1)
+    rows = df.select(tile(mercator_x() + half).alias("x"), tile(half - mercator_y()).alias("y"))
+    finest = rows.filter(inside("x") & inside("y")).groupBy("x", "y").agg(F.count("*").alias("n"))
+    zooms = finest.select("x", "y", "n", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("zoom"))
+    up = lambda name: F.call_function("shiftright", F.col(name), F.lit(levels) - F.col("zoom"))
+    return zooms.groupBy("zoom", up("x").alias("tile_x"), up("y").alias("tile_y")).agg(F.sum("n").alias("reports"))

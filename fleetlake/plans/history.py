@@ -32,8 +32,10 @@ def build_clean_table(df: DataFrame, table: str) -> DataFrame:
     rows = counted(filters.keep_lines(rows))
     rows = materialize(counted(filters.remove_speed_outliers(rows)), "listed-reports")
     on_route = keep_rows_in_cells(located(rows), materialize(route_cells(rows), "routes")).select(*df.columns)
-    tables.append_positions(counted(on_route), table)
-    counts = [observed.get["rows"] for observed in seen]
+    tables.append_positions(on_route, table)
+    # Spark skips the steps of an empty table, and then observes nothing.
+    counts = [0] * len(seen) if df.isEmpty() else [observed.get["rows"] for observed in seen]
+    counts.append(tables.read_positions(df.sparkSession, table).count())  # from the files' footers
     names = ["reloaded copies", "unlisted lines", "speed outliers", "off route"]
     report = [(i + 1, name, counts[i], counts[i] - counts[i + 1]) for i, name in enumerate(names)]
     return df.sparkSession.createDataFrame(report, "step int, filter string, rows_before long, removed long")

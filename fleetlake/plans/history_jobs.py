@@ -3,7 +3,7 @@ a fresh work folder, and returns the table."""
 
 from __future__ import annotations
 
-from fleetlake.plans import history
+from fleetlake.plans import fleetsize, history
 from fleetlake.plans.exploration import ALLOWED_SQL_LIST, positions
 from fleetlake.plans.feed_jobs import feed
 from fleetlake.plans.spatial_jobs import ROUTE_CELLS_SQL, with_mercator
@@ -34,3 +34,11 @@ def merge_position_stores(spark, tables_dir, out: str | None = None):
     """One history of the positions table, the migration target, the lake and the raw feed."""
     stores = (positions(spark, tables_dir), *(tables.read_table(spark, tables_dir, name) for name in ("positions_target", "lake_positions")))
     return history.merge_stores(spark, *stores, feed(spark, tables_dir), out or new_work_path(spark, "history"))
+
+
+def weekly_vehicles_by_line(spark, tables_dir, summaries: str | None = None):
+    """Distinct vehicles per line in the seven days up to each day. ``summaries`` names a table of
+    daily summaries to bring up to date and use; by default a fresh one is made."""
+    summaries = summaries or new_work_path(spark, "vehicle-summaries")
+    fleetsize.update_vehicle_summaries(positions(spark, tables_dir), summaries)
+    return fleetsize.vehicles_by_line(fleetsize.read_summaries(spark, summaries))

@@ -6,8 +6,8 @@ from __future__ import annotations
 from fleetlake.operators import boundaries as B
 from fleetlake.operators import grid, routes, spatial
 from fleetlake.plans.exploration import positions
-from fleetlake.session import materialize
-from fleetlake.sources import tables
+from fleetlake.session import materialize, new_work_path
+from fleetlake.sources import bymap, tables
 
 CITY = "Porto Celeste"
 
@@ -181,3 +181,32 @@ LEFT JOIN best b ON d.ordem = b.ordem AND d.dia = b.dia
 def line_match_by_vehicle_day(spark, tables_dir, cell: float = 500.0):
     rows = positions(spark, tables_dir)
     return routes.match_lines(rows, materialize(grid.route_cells(rows, cell), "routes"), cell)
+
+
+MAP_TILE_COUNTS_SQL = f"""
+WITH m AS (SELECT {_MERC} FROM positions), h AS (SELECT pi() * 6378137 AS h),
+t AS (SELECT z AS zoom, CAST(floor((x + h) / (2 * h) * pow(2, z)) AS BIGINT) AS tile_x,
+             CAST(floor((h - y) / (2 * h) * pow(2, z)) AS BIGINT) AS tile_y
+      FROM m, h, generate_series(0, 16) g(z) WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT CAST(zoom AS INTEGER) AS zoom, tile_x, tile_y, COUNT(*) AS reports FROM t
+WHERE tile_x BETWEEN 0 AND pow(2, zoom) - 1 AND tile_y BETWEEN 0 AND pow(2, zoom) - 1 GROUP BY ALL
+"""
+
+
+def map_tile_counts(spark, tables_dir, levels: int = 16):
+    return spatial.map_tile_counts(positions(spark, tables_dir), levels)
+
+
+REPORTS_IN_MAP_WINDOW_SQL = """
+SELECT * FROM positions WHERE longitude BETWEEN -43.45 AND -43.40 AND latitude BETWEEN -22.92 AND -22.88
+"""
+
+
+def reports_in_map_window(
+    spark, tables_dir, west: float = -43.45, east: float = -43.40, south: float = -22.92, north: float = -22.88, copy: str | None = None
+):
+    """The reports of a window, from a copy stored by place (written first, unless ``copy`` names one)."""
+    if copy is None:
+        copy = new_work_path(spark, "positions-by-place")
+        bymap.write_by_place(positions(spark, tables_dir), copy)
+    return bymap.read_window(spark, copy, west, east, south, north)

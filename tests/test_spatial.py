@@ -22,6 +22,7 @@ SQL_CASES = [
     (S.boundary_outline, S.BOUNDARY_OUTLINE_SQL),
     (S.select_boundary, S.SELECT_BOUNDARY_SQL),
     (S.cell_speed_profile, S.CELL_SPEED_PROFILE_SQL),
+    (S.line_match_by_vehicle_day, S.LINE_MATCH_BY_VEHICLE_DAY_SQL),
 ]
 
 

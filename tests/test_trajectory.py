@@ -18,6 +18,8 @@ CASES = [
     (J.trip_segments, J.TRIP_SEGMENTS_SQL),
     (J.latest_vehicle_position, J.LATEST_VEHICLE_POSITION_SQL),
     (J.vehicle_line_changes, J.VEHICLE_LINE_CHANGES_SQL),
+    (J.repair_line_codes, J.REPAIR_LINE_CODES_SQL),
+    (J.bus_bunching, J.BUS_BUNCHING_SQL),
 ]
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from fleetlake.plans import prediction
+from pyspark.sql import functions as F
+
+from fleetlake.plans import prediction, traveltime
 from fleetlake.plans.exploration import positions
 from fleetlake.session import materialize, new_work_path
 from fleetlake.sources import tables
@@ -74,3 +76,15 @@ def evaluate_model_predictions(spark, tables_dir, model_dir: str | None = None):
     model_dir = model_dir or new_work_path(spark, "position-model")
     predict_positions_model(spark, tables_dir, model_dir)
     return spark.read.parquet(f"{model_dir}/errors")
+
+
+def predict_travel_time(spark, tables_dir, out: str | None = None):
+    """Predicted minutes of every ride of the hold-out period. The model and its errors are written
+    to ``<out>/model`` and ``<out>/errors``."""
+    out = out or new_work_path(spark, "travel-time")
+    training, asked = traveltime.split(materialize(traveltime.rides(positions(spark, tables_dir)), "rides"))
+    traveltime.train(training).write.parquet(f"{out}/model")
+    model = spark.read.parquet(f"{out}/model")
+    predicted = traveltime.predict(asked, model)
+    traveltime.errors(predicted, model).write.parquet(f"{out}/errors")
+    return predicted.select("id", F.col("predicted").alias("minutes"))

@@ -210,3 +210,16 @@ def reports_in_map_window(
         copy = new_work_path(spark, "positions-by-place")
         bymap.write_by_place(positions(spark, tables_dir), copy)
     return bymap.read_window(spark, copy, west, east, south, north)
+
+
+def line_paths(spark, tables_dir, cell: float = 500.0):
+    return materialize(routes.line_paths(positions(spark, tables_dir), cell), "paths")
+
+
+def route_progress(spark, tables_dir, cell: float = 500.0):
+    return routes.route_progress(positions(spark, tables_dir), line_paths(spark, tables_dir, cell))
+
+
+def waiting_time_by_line_hour(spark, tables_dir, cell: float = 500.0):
+    paths = line_paths(spark, tables_dir, cell)
+    return routes.waiting_times(routes.route_progress(positions(spark, tables_dir), paths), paths)

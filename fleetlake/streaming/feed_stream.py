@@ -23,9 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.time import clock_hour
+from fleetlake.operators import trajectory
 from fleetlake.operators.filters import speed_outlier
 from fleetlake.plans import ingest
 from fleetlake.schema import DEFAULT_TZ
+from fleetlake.session import materialize
 from fleetlake.sources import tables
 
 FEED_SCHEMA = T.StructType(
@@ -145,6 +147,11 @@ def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     if upto is not None:
         snap = spark.read.parquet(f"{table}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
         log = log.filter(F.col("batch_id") > upto).unionByName(snap.select(*log.columns))
+    return latest_rows(log, keys)
+
+
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row of its last batch."""
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
@@ -218,6 +225,65 @@ def read_latest_positions(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, ["ordem"]).select("ordem", *LATEST_COLUMNS)
 
 
+class _TripsSink:
+    """``foreachBatch`` body keeping a table of trips up to date.
+
+    New reports may lengthen a trip, begin one before it, or join several. Only the trips within
+    ``minutes`` of a new report are read again, from the stored reports, and cut anew. What a batch
+    changes goes to its own folder, with trips that are gone marked; it reads only earlier batches,
+    so a batch that runs again writes the same."""
+
+    def __init__(self, table: str, tz: str, minutes: float):
+        self.table, self.tz, self.minutes = table, tz, minutes
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        reports, trips = f"{self.table}/reports", f"{self.table}/trips"
+        rows = ingest.accepted(ingest.classify_records(batch, self.tz)).filter(F.col("ordem").isNotNull())
+        rows = rows.select("ordem", "datahora", "longitude", "latitude", "dia", F.struct("modified_at", "path", "pos").alias("id"))
+        rows.write.mode("overwrite").partitionBy("dia").parquet(f"{reports}/batch_id={batch_id}")
+        new = spark.read.schema(rows.schema).parquet(f"{reports}/batch_id={batch_id}")
+        if batch_id == 0:
+            current = trajectory.trip_segments(new, self.minutes).withColumn("gone", F.lit(False))
+        else:
+            current = self.changed(spark, new, batch_id)
+        current.write.mode("overwrite").parquet(f"{trips}/batch_id={batch_id}")
+
+    def changed(self, spark: SparkSession, new: DataFrame, batch_id: int) -> DataFrame:
+        reach = F.make_dt_interval(mins=F.lit(int(self.minutes)))
+        added = trajectory.trip_segments(new, self.minutes).select(
+            "ordem", (F.col("trip_start") - reach).alias("first"), (F.col("trip_end") + reach).alias("last")
+        )
+        known = read_trips(spark, self.table, before=batch_id)
+        near = (F.col("trip_end") >= F.col("first")) & (F.col("trip_start") <= F.col("last"))
+        touched = known.join(added, "ordem").filter(near).select("ordem", "trip_start", "trip_end").distinct()
+        touched = materialize(touched, "touched-trips")
+        days = touched.select(F.explode(F.sequence(F.to_date("trip_start"), F.to_date("trip_end"))).alias("dia")).distinct()
+        days = [r.dia for r in days.collect()]  # calendar days, so that only their folders are read
+        stored = spark.read.parquet(f"{self.table}/reports").filter((F.col("batch_id") < batch_id) & F.col("dia").isin(days))
+        again = stored.join(touched, "ordem").filter(F.col("datahora").between(F.col("trip_start"), F.col("trip_end")))
+        cut = trajectory.trip_segments(again.select(*new.columns).unionByName(new), self.minutes)
+        cut = materialize(cut, "trips").withColumn("gone", F.lit(False))
+        gone = touched.join(cut, ["ordem", "trip_start"], "left_anti").select("ordem", "trip_start", "trip_end")
+        return cut.unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)
+
+
+def vehicle_trips(
+    stream: DataFrame, table: str, checkpoint: str, minutes: float = 30.0, tz: str = DEFAULT_TZ, until_done: bool = True
+) -> StreamingQuery:
+    """Keep every vehicle's trips (runs of reports without a silence over ``minutes``) up to date
+    below ``table``. A late report counts where its time puts it."""
+    return _run(stream.writeStream.foreachBatch(_TripsSink(table, tz, minutes)), checkpoint, until_done)
+
+
+def read_trips(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The trips as they are now, or as they were before a batch."""
+    log = spark.read.parquet(f"{table}/trips")
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    return latest_rows(log, ["ordem", "trip_start"]).filter(~F.col("gone")).drop("gone")
+
+
 def speed_alerts(
     stream: DataFrame, table: str, checkpoint: str, tz: str = DEFAULT_TZ, until_done: bool = True
 ) -> StreamingQuery:

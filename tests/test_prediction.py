@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 import oracle
-from fleetlake.plans import prediction, prediction_jobs as P
+from fleetlake.plans import prediction, prediction_jobs as P, traveltime
 from fleetlake.plans.exploration import positions
 from fleetlake.schema import POSITIONS_SCHEMA
 
@@ -63,3 +63,22 @@ def test_last_report_is_strictly_earlier(spark):
     req = spark.createDataFrame([(2, "A00001", t), (9, "A00002", t)], "id long, ordem string, datahora timestamp_ntz")
     got = {r.id: r.prev for r in prediction._last_report_before(hist, req).collect()}
     assert got[2].longitude == -43.20 and got[9] is None
+
+
+def test_travel_time_beats_the_median(spark, data_root, workdir):
+    tables_dir = f"{data_root}/sf0.1"
+    got = P.predict_travel_time(spark, tables_dir, f"{workdir}/travel")
+    rides = traveltime.split(traveltime.rides(positions(spark, tables_dir)))[1]
+    assert got.count() == rides.count() == got.select("id").distinct().count()
+    assert got.filter("minutes IS NULL OR minutes < 0 OR minutes > 30").count() == 0
+    errors = spark.read.parquet(f"{workdir}/travel/errors").first()
+    assert errors.rides > 1000 and errors.model_error <= 0.5 * errors.median_error
+
+
+def test_travel_time_without_training(spark):
+    """Made-up reports that all lie in the hold-out period."""
+    at = dt.datetime(2024, 5, 13, 8)
+    rows = [(i, "A1", "232", 10.0, at + dt.timedelta(minutes=9 * i), -43.2 + i / 100, -22.9, at.date()) for i in range(3)]
+    rows += [(9, "A1", "3", 10.0, at + dt.timedelta(minutes=20), -43.2, -22.9, at.date())]
+    training, asked = traveltime.split(traveltime.rides(spark.createDataFrame(rows, POSITIONS_SCHEMA)))
+    assert {r.id: r.predicted for r in traveltime.predict(asked, traveltime.train(training)).collect()} == {1: 15.0, 2: 15.0}

@@ -38,6 +38,8 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 LEAST_TEXTS = 3  # different texts in which a term must accompany a value
 SALTS = 16  # parts in which the texts of one value are joined
+MARK_BITS = 20
+EARLY_SHARE = 16  # one text in so many rules out everyday words
 DISCLOSURE = 0.8  # share of a value's information that a term may not reach
 TERM = r"\p{L}[\p{L}\p{N}'-]++"
 
@@ -71,48 +73,74 @@ def text_terms(text: Column) -> Column:
     return F.array_distinct(matches(F.lower(plain), TERM))
 
 
-def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """Rows (value, term): terms that reveal a protected value, from counts over all documents.
+def value_groups(held: DataFrame, least_texts: int) -> DataFrame:
+    """Rows (value, owner, mentions) for values in at least ``least_texts`` different texts.
+
+    Values that stand in the same texts, as in a directory, are revealed by the same terms. One of
+    them, the owner, stands for all."""
+    known = held.groupBy("value").agg(
+        F.count("*").alias("mentions"), F.bit_xor("version").alias("texts"), F.bit_xor(F.xxhash64("version")).alias("also_texts")
+    ).where(F.col("mentions") >= least_texts)
+    alike = ["mentions", "texts", "also_texts"]
+    return known.join(known.groupBy(*alike).agg(F.min("value").alias("owner")), alike).select("value", "owner", "mentions")
+
+
+def texts_with_terms(texts: DataFrame, sought: DataFrame) -> DataFrame:
+    """Rows (term, texts): the number of different texts with each sought term.
+
+    Terms are first looked up by a mark of ``MARK_BITS`` bits. The list of marks has a bounded size,
+    so it is sent to every task, and only what may be sought is shuffled."""
+    mark = F.pmod(F.xxhash64("term"), F.lit(1 << MARK_BITS)).alias("mark")
+    terms = texts.select("version", F.explode(text_terms(F.col("whole"))).alias("term")).withColumn("mark", mark)
+    marked = terms.join(F.broadcast(sought.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    return marked.join(sought, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+
+
+def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """Rows (value, owner) and (owner, term): the terms that reveal a protected value, from counts
+    over all documents.
 
     Everything is counted in different texts, so copies of one document do not make the words in
     it suspicious, nor do they hide a term."""
     own = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
     held = values.select("version", F.explode(own).alias("value")).groupBy("version", "value").agg(F.count("*").alias("copies"))
-    known = held.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= least_texts)
-    known = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    held = held.withColumn("salt", F.pmod("version", F.lit(SALTS)).cast("int")).join(known, ["value", "salt"])
-    held = held.groupBy("version", "copies").agg(F.collect_list(F.struct("value", "mentions")).alias("held"))
+    groups = materialize(value_groups(held, least_texts), "protected-values")
+    salted = groups.where("value = owner").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    held = held.withColumn("salt", F.pmod("version", F.lit(SALTS)).cast("int")).join(salted, ["value", "salt"])
+    held = held.groupBy("version", "copies").agg(F.collect_list(F.struct("owner", "mentions")).alias("held"))
     held = materialize(held.withColumnRenamed("version", "at_version"), "protected-texts")
     if held.isEmpty():
-        return held.select(F.lit("").alias("value"), F.lit("").alias("term"))
+        return groups, held.select(F.lit("").alias("owner"), F.lit("").alias("term"))
     texts = docs.select(whole_text().alias("whole")).withColumn("version", F.xxhash64("whole"))
     # Each copy of a text counts as its share of one text, which needs no search for copies.
     beside = texts.join(held, F.col("version") == F.col("at_version")).select("held", (1 / F.col("copies")).alias("part"), F.explode(text_terms(F.col("whole"))).alias("term"))
     count = F.round(F.sum("part")).cast("long")
-    pairs = beside.select("term", "part", F.explode("held").alias("h")).groupBy("h.value", "h.mentions", "term").agg(count.alias("together")).where(F.col("together") >= least_texts)
+    pairs = beside.select("term", "part", F.explode("held").alias("h")).groupBy("h.owner", "h.mentions", "term").agg(count.alias("together")).where(F.col("together") >= least_texts)
     total = F.lit(float(values.select("version").distinct().count()))
 
-    def reveals(texts: str) -> Column:
-        shared = F.log2(total * F.col("together") / (F.greatest(texts, "together") * F.col("mentions")))
-        return shared >= disclosure * F.log2(total / F.col("mentions"))
+    def still_revealing(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+        shared = F.log2(total * F.col("together") / (F.greatest("texts", "together") * F.col("mentions")))
+        left = pairs.join(seen, "term", "left").where(shared >= disclosure * F.log2(total / F.col("mentions")))
+        return materialize(left.drop("texts"), "revealing-pairs")
 
-    # Texts that hold any value beside the term are some of all texts with the term: everyday
-    # words fail on them already and need not be counted in the whole corpus.
-    some = beside.groupBy("term").agg(count.alias("some_texts"))
-    pairs = materialize(pairs.join(some, "term").where(reveals("some_texts")).drop("some_texts"), "revealing-pairs")
-    if pairs.isEmpty():
-        return pairs.select("value", "term")
-    sought = pairs.select("term").distinct()
-    seen = texts.select("version", F.explode(text_terms(F.col("whole"))).alias("term")).join(sought, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
-    return pairs.join(seen, "term").where(reveals("texts")).select("value", "term")
+    # A term in too many of some texts is in too many of all. So everyday words go early: first by
+    # the texts that hold any value, then by a share of the corpus. What is left is counted in all.
+    pairs = still_revealing(pairs, beside.groupBy("term").agg(count.alias("texts")))
+    for share in (EARLY_SHARE, 1):
+        if pairs.isEmpty():
+            break
+        some = texts.where(F.pmod("version", F.lit(share)) == 0)
+        pairs = still_revealing(pairs, texts_with_terms(some, pairs.select("term").distinct()))
+    return groups, pairs.select("owner", "term")
 
 
 def terms_by_row(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """doc_id, version and a pattern of the revealing terms of each text that has any."""
-    terms = revealing_terms(docs, values, disclosure)
+    groups, terms = revealing_terms(docs, values, disclosure)
     quoted = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:\Q"), F.array_join(F.array_sort(F.collect_set("term")), r"\E|\Q"), F.lit(r"\E)(?![\p{L}\p{N}])"))
     found = values.select("doc_id", "version", F.explode("spans").alias("s")).select("doc_id", "version", F.lower("s.value").alias("value"))
-    found = found.join(terms, "value").groupBy("doc_id", "version").agg(quoted.alias("terms"))
+    found = found.join(groups, "value").select("doc_id", "version", "owner").distinct()
+    found = found.join(terms, "owner").groupBy("doc_id", "version").agg(quoted.alias("terms"))
     return materialize(found.withColumnsRenamed({"doc_id": "at_doc", "version": "at_version"}), "revealing-terms")
 
 

@@ -9,7 +9,7 @@ The whole model is linear after averaging, so applying it costs one number per d
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from fleetlake.llm.words import WordValues, split_words, text_blocks
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 GRAMS = (3, 4, 5)
-TRAINING_ROWS = 5_000  # labelled texts the model is fitted on at most
+TRAINING_ROWS = 6_250  # labelled texts the model is made from at most
+CALIBRATION = 5  # one in so many of them is kept apart to place the score of 0.5
+FALSE_ALARMS = 0.03  # share of clean texts that may score 0.5 or more
 SCALE = 200.0  # sharpens the averages, in which a few words of many decide
 NEUTRAL_WORDS = 30  # added to each text's word count, so that a few words alone convict nobody
 DECAY = 0.02  # shrinks what single texts teach
@@ -118,15 +120,38 @@ def fit(texts: list[str], toxic: np.ndarray, size: int = 4, epochs: int = 16, le
     return ToxicityModel(vectors @ difference, float(bias[1] - bias[0]))
 
 
+def calibrate(model: ToxicityModel, texts: list[str], toxic: np.ndarray, false_alarms: float = FALSE_ALARMS) -> ToxicityModel:
+    """The model with its offset moved so that 0.5 is the best cut on texts it was not fitted on: the
+    one that tells most toxic from clean texts while flagging at most ``false_alarms`` of the clean.
+
+    Toxic texts are few, so the fitted offset alone would put most of them below 0.5. Without texts
+    of both kinds the offset stays."""
+    if len(set(toxic.tolist())) < 2:
+        return model
+    values = WordValues(model.word_scores)
+    scores = np.concatenate([model.scores(block, values) for _, block in text_blocks(texts)]).clip(1e-15, 1 - 1e-15)
+    order = np.argsort(-scores)
+    logits, found = np.log(scores / (1 - scores))[order], toxic[order]
+    caught, alarms = np.cumsum(found) / found.sum(), np.cumsum(1 - found) / (1 - found).sum()
+    gain = np.where((alarms <= false_alarms) & (logits > np.append(logits[1:], -np.inf)), caught - alarms, -1)
+    last = int(gain.argmax())  # the lowest score that still counts as toxic
+    if gain[last] <= 0:
+        return model
+    return replace(model, bias=model.bias - float(logits[last : last + 2].mean()))
+
+
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``max_rows`` rows of ``docs`` that ``labels`` (doc_id, toxic) covers. Rows
-    with a null text or label are left out; without rows every score is 0.5."""
+    """Fit and calibrate on at most ``max_rows`` rows of ``docs`` that ``labels`` (doc_id, toxic)
+    covers. Rows with a null text or label are left out; without rows every score is 0.5."""
     labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
     rows = sample(texts, docs.select("doc_id").join(labels, "doc_id"), max_rows)
     toxic = {r[0]: r[1] for r in sample(labels, docs.select("doc_id").join(labels, "doc_id"), max_rows)}
     rows = [(r.text, toxic[r.doc_id]) for r in rows if r.text is not None and r.doc_id in toxic]
-    return fit([r[0] for r in rows], np.array([r[1] for r in rows], np.int64).clip(0, 1))
+    texts, marks = [r[0] for r in rows], np.array([r[1] for r in rows], np.int64).clip(0, 1)
+    apart = np.arange(len(rows)) % CALIBRATION == CALIBRATION - 1
+    chosen = lambda mask: ([texts[i] for i in np.flatnonzero(mask)], marks[mask])
+    return calibrate(fit(*chosen(~apart)), *chosen(apart))
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:

@@ -80,11 +80,10 @@ def piece_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 
 
 class PairRanks:
-    """Ranks of merged token pairs in an open hash table, looked up for whole arrays at once."""
+    """Ranks of merged token pairs in an open hash table, looked up for whole arrays at once. A
+    merged pair's rank is also its id."""
 
-    def __init__(self, tokens: list[bytes]):
-        rank = {t: r for r, t in enumerate(tokens)}
-        pairs = {(rank[t[:i]], rank[t[i:]]): r for t, r in rank.items() for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank}
+    def __init__(self, pairs: dict[tuple[int, int], int]):
         self.bits = max(8, (8 * len(pairs)).bit_length())
         self.keys, self.ranks = np.full(1 << self.bits, -1), np.full(1 << self.bits, NO_MERGE)
         keys = np.array([a << 32 | b for a, b in pairs], np.int64)
@@ -114,15 +113,12 @@ class PairRanks:
         return found
 
 
-class Encoder:
-    """Token ids of texts for one list of tokens."""
+class PieceMerger:
+    """Token ids of distinct pieces. ``of_byte`` has the id of each byte, ``of_last`` of a byte that
+    ends a piece; pieces listed in ``whole`` are one token each, by place in that list."""
 
-    def __init__(self, tokens: list[bytes], kinds: np.ndarray):
-        self.tokens, self.kinds, self.pairs = pa.array(tokens, pa.binary()), kinds, PairRanks(tokens)
-        self.of_byte = np.zeros(256, np.int32)
-        for rank, token in enumerate(tokens):
-            if len(token) == 1:
-                self.of_byte[token[0]] = rank
+    def __init__(self, pairs: dict[tuple[int, int], int], of_byte: np.ndarray, of_last: np.ndarray, whole: list[bytes]):
+        self.pairs, self.of_byte, self.of_last, self.tokens = PairRanks(pairs), of_byte, of_last, pa.array(whole, pa.binary())
 
     def merge_rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The merged rows of a matrix of ids padded with -1, and their lengths."""
@@ -153,6 +149,7 @@ class Encoder:
     def merge_long(self, piece: bytes) -> list[int]:
         """The same for one very long piece, in time that grows little faster than its length."""
         ids = self.of_byte[np.frombuffer(piece, np.uint8)]
+        ids[-1] = self.of_last[piece[-1]]
         ranks, ids = self.pairs(ids[:-1], ids[1:]).tolist(), ids.tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(r, i) for i, r in enumerate(ranks) if r != NO_MERGE]
@@ -198,7 +195,8 @@ class Encoder:
                 columns = np.arange(width)
                 inside = columns < size[rows, None]
                 bytes_ = data[np.where(inside, start[rows, None] + columns, 0)]
-                ids, counts[rows] = self.merge_rows(np.where(inside, self.of_byte[bytes_], np.int32(-1)))
+                ids = np.where(columns < size[rows, None] - 1, self.of_byte[bytes_], np.where(inside, self.of_last[bytes_], np.int32(-1)))
+                ids, counts[rows] = self.merge_rows(ids)
                 parts.append(ids[ids >= 0])
                 owners.append(np.repeat(rows, counts[rows]))
             shortest, width = width, width * 2
@@ -210,6 +208,17 @@ class Encoder:
         order = np.argsort(np.concatenate(owners), kind="stable")
         return np.concatenate(parts).astype(np.int32)[order], counts
 
+
+class Encoder(PieceMerger):
+    """Token ids of texts for one list of tokens."""
+
+    def __init__(self, tokens: list[bytes], kinds: np.ndarray):
+        rank = {t: r for r, t in enumerate(tokens)}
+        pairs = {(rank[t[:i]], rank[t[i:]]): r for t, r in rank.items() for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank}
+        of_byte = np.array([rank.get(bytes([b]), 0) for b in range(256)], np.int32)
+        super().__init__(pairs, of_byte, of_byte, tokens)
+        self.kinds = kinds
+
     def encode_block(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts one after another, and how many each has."""
         joined = "\n".join([*texts, ""])
@@ -237,6 +246,12 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
 
+def expand(ids: np.ndarray, counts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The ids of a sequence of pieces, from the ids and counts of the distinct ones."""
+    first, count = (np.cumsum(counts) - counts)[pieces], counts[pieces]
+    return ids[np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+
+
 def encode(text: Column, tokens: list[bytes]) -> Column:
     """The token ids of a text column, an array; ``tokens`` as from ``read_tokens``."""
     kinds, encoder = character_kinds(), []

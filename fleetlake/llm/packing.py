@@ -9,26 +9,30 @@ packed greedily, and every piece finds its sequence by its rank among pieces of
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from string import punctuation
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.bytepairs import PieceMerger, expand
+from fleetlake.llm.words import distinct_words
 from fleetlake.session import materialize
 
 WINDOW = 2048
 BIN = 8  # lengths are grouped by eight tokens when combinations are enumerated
 END_ID = 1
-TEXT_BLOCK = 2_000_000  # characters tokenised at once, to bound memory
-MEMO_WORDS = 600_000  # words remembered before the memo starts afresh
+TEXT_BLOCK = 4_000_000  # characters tokenised at once, to bound memory
+# Letters that every library lower-cases alike and that no other characters join with.
+PLAIN_LETTERS = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
 
 
 def byte_letters() -> dict[int, int]:
@@ -40,65 +44,49 @@ def byte_letters() -> dict[int, int]:
 
 
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct space-delimited word once.
+    """Token ids of whole texts, encoding each distinct word of a block once.
 
-    Exact for byte-level vocabularies that ignore case, drop white space and never join a run of
-    letters with the signs after it. Such a word goes to the merge table as its letters and its
-    ending; every other word takes the tokenizer's whole way.
+    Exact for byte-level vocabularies with word endings that ignore case, drop white space and never
+    join a run of letters with the signs after it. Words of plain letters, most of any text, are
+    merged together as rows of a matrix; every other word takes the tokenizer's whole way.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), byte_letters()
-        self.reset()
-
-    def reset(self) -> None:
-        self.index: dict[str, int] = {"": 0}  # word -> row of `lengths` and `firsts`
-        self.ids, self.lengths, self.firsts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
-
-    def merge(self, letters: str) -> list[int]:
-        seen = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize(seen)]
-
-    def learn(self, words: set[str]) -> None:
-        split = []
-        for word in words:
-            letters = word.rstrip(punctuation)
-            low = letters.lower()
-            # capital sigma lower-cases by position, so it is left to the tokenizer
-            plain = letters.isascii() or ("Σ" not in letters and is_normalized("NFC", letters) and low.isalpha())
-            split.append((low, word[len(letters) :]) if plain and letters.isalpha() else ("", word))
-        parts = {low: self.merge(low) for low in {low for low, _ in split} if low} | {"": []}
-        rest = list({end for _, end in split if end})
-        ends = dict(zip(rest, (e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))) | {"": []}
-        ids = [parts[low] + ends[end] for low, end in split]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())])
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.tokenizer, model = Tokenizer.from_str(vocabulary), json.loads(vocabulary)["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        merged, ids, ending = {a + b: rank for rank, (a, b) in enumerate(merges)}, model["vocab"], model["end_of_word_suffix"]
+        # Merged tokens go by their rank, single bytes come after them.
+        letters = [chr(c) for _, c in sorted(byte_letters().items())]
+        singles = [*letters, *(c + ending for c in letters)]
+        number = {c: len(merges) + i for i, c in enumerate(singles)} | merged
+        pairs = {(number[a], number[b]): rank for rank, (a, b) in enumerate(merges)}
+        numbers = np.arange(len(merges), len(merges) + 512, dtype=np.int32)
+        self.merger = PieceMerger(pairs, numbers[:256], numbers[256:], [])
+        self.ids = np.array([ids[a + b] for a, b in merges] + [ids.get(c, 0) for c in singles], np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        for space in "\n\t\r\x0b\x0c":
-            texts = [t.replace(space, " ") for t in texts]
-        split = [t.split(" ") for t in texts]
-        if len(self.index) > MEMO_WORDS:
-            self.reset()
-        words = [w for s in split for w in s]
-        if missing := set(words) - self.index.keys():
-            self.learn(missing)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.firsts[at] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        words, place, bounds = distinct_words(texts)
+        letters = pc.ascii_rtrim(words, characters=punctuation)
+        plain = pc.match_substring_regex(letters, PLAIN_LETTERS)
+        size = pc.if_else(plain, pc.binary_length(letters), 0)
+        low = pc.utf8_lower(pc.if_else(plain, letters, "")).dictionary_encode()
+        rest = pa.array([w[n:] for w, n in zip(words.cast(pa.binary()).to_pylist(), size.to_pylist())], pa.binary()).dictionary_encode()
+        ids, counts = self.merger.encode_pieces(low.dictionary.cast(pa.binary()))
+        ends = [e.ids for e in self.tokenizer.encode_batch_fast(rest.dictionary.cast(pa.string()).to_pylist(), add_special_tokens=False)]
+        # Each word is its letters and what is left of it.
+        parts = np.stack([low.indices.to_numpy(), len(counts) + rest.indices.to_numpy()], axis=1)[place].ravel()
+        all_counts = np.concatenate([counts, np.fromiter(map(len, ends), np.int64, len(ends))])
+        all_ids = np.concatenate([self.ids[ids], np.fromiter(chain.from_iterable(ends), np.uint32)])
+        found = expand(all_ids, all_counts, parts)
+        edges = np.concatenate([[0], np.cumsum(all_counts[parts])])[2 * bounds]
+        return [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(vocabulary: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that its tasks share the remembered words."""
+    """One tokenizer per Python worker."""
     return WordTokenizer(vocabulary)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.columns import free_name
 from fleetlake.llm.samples import sample
-from fleetlake.llm.words import WordValues, split_words, text_blocks
+from fleetlake.llm.words import WordValues, distinct_words, split_words, text_blocks
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -68,8 +68,8 @@ class ToxicityModel:
         return np.bincount(owners, self.buckets[grams], len(words)) / np.maximum(np.bincount(owners, minlength=len(words)), 1)
 
     def scores(self, texts: list[str], values: WordValues) -> np.ndarray:
-        words, bounds = split_words(texts)
-        sums = np.concatenate([[0.0], np.cumsum(values(words))])
+        distinct, place, bounds = distinct_words(texts)
+        sums = np.concatenate([[0.0], np.cumsum(values(distinct.to_pylist())[place])])
         logits = SCALE * (sums[bounds[1:]] - sums[bounds[:-1]]) / (np.diff(bounds) + NEUTRAL_WORDS) + self.bias
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 

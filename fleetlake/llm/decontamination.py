@@ -3,31 +3,32 @@
 Words become template tokens: numbers, units and names turn into typed placeholders, the rest is
 compared without case and surrounding signs. A capitalised word that opens a sentence may be a name
 or not, so texts are read both ways, and once more word for word. Windows of tokens are hashed and
-joined with the windows of the benchmark. Matches on one alignment are then checked: enough of the
-question must be covered, and the placeholders must be filled consistently, each value of the
-question always standing for one value of the document and the other way round.
+joined with the windows of the benchmark. Matches on one alignment, or on neighbouring ones, are then
+checked: enough of the question must be covered, and the placeholders must be filled consistently,
+each value of the question always standing for one value of the document.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import WordValues, split_words, text_blocks
+from fleetlake.llm.words import distinct_words, split_words, text_blocks, word_hashes
 
 WINDOW = 8  # tokens per hashed window
 LEAST_LITERAL = 4  # of these, tokens that are no placeholders; windows with fewer match word for word
+MOVED_WORDS = 3  # words put in or left out at one place of a copy
 COVERED_WORDS = 13  # aligned words that make a leak, or the whole of a shorter question
 BENCHMARK_CHARS = 50_000_000  # benchmark text held by a task at once; more is done in blocks
-NUMBER = re.compile(r"[+-]?[0-9][0-9.,:/%+-]*")
-NUMBER_WITH_UNIT = re.compile(r"[+-]?[0-9][0-9.,]*[a-z%°]{1,4}")
-UNITS = frozenset(
+NUMBER = r"[+-]?[0-9][0-9.,:/%+-]*"
+NUMBER_WITH_UNIT = r"[+-]?[0-9][0-9.,]*[a-z%°]{1,4}"
+UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilograms pound pounds ounce ounces ml l "
     "liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months "
     "year years dollar dollars cent cents euro euros percent degrees watts volts".split()
@@ -38,37 +39,25 @@ NUMBER_CODE, UNIT_CODE, NAME_CODE = 1, 2, 3
 NAMED, PLAIN, EXACT = 0, 1, 2  # readings: sentences may open with a name, they never do, no placeholders
 
 
-def hash_text(text: str) -> int:
-    h = 0xCBF29CE484222325
-    for b in text.encode("utf-8", "surrogatepass"):
-        h = (h ^ b) * 0x100000001B3 & 0xFFFFFFFFFFFFFFFF
-    return h | 8  # apart from the codes of placeholders
-
-
-def word_codes(words: list[str]) -> np.ndarray:
+def word_codes(words: pa.Array) -> np.ndarray:
     """Per word: its code where a capital makes a name, its code where it does not, the code of the
     word itself, and whether it ends a sentence."""
-    out = np.zeros((len(words), 4), np.uint64)
-    for i, word in enumerate(words):
-        bare = word.strip(SIGNS)
-        low = bare.lower()
-        exact = hash_text(low or word)
-        if not bare:
-            code = start = exact
-        elif NUMBER.fullmatch(bare) or NUMBER_WITH_UNIT.fullmatch(low):
-            code = start = NUMBER_CODE
-        elif low in UNITS:
-            code = start = UNIT_CODE
-        else:
-            start = exact
-            code = NAME_CODE if bare[0].isupper() and bare[1:].islower() else start
-        out[i] = code, start, exact, word[-1:] in ".!?:|"
-    return out
-
-
-def templates(words: list[str], first: np.ndarray, codes: WordValues) -> np.ndarray:
-    """The token of every word in each reading; ``first`` marks words that open a text or line."""
-    found = codes(words)
+    bare = pc.utf8_trim(words, characters=SIGNS)
+    low = pc.utf8_lower(bare)
+    fits = lambda column, pattern: pc.match_substring_regex(column, f"^(?:{pattern})$")
+    number = pc.or_(fits(bare, NUMBER), fits(low, NUMBER_WITH_UNIT))
+    name = pc.and_(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1)), pc.utf8_is_lower(pc.utf8_slice_codeunits(bare, 1)))
+    number, unit, name = (x.to_numpy(zero_copy_only=False) for x in (number, pc.is_in(low, value_set=pa.array(UNITS)), name))
+    exact = word_hashes(pc.if_else(pc.equal(low, ""), words, low)) | np.uint64(8)  # apart from the codes of placeholders
+    start = np.where(number, np.uint64(NUMBER_CODE), np.where(unit, np.uint64(UNIT_CODE), exact))
+    code = np.where(name & ~number & ~unit, np.uint64(NAME_CODE), start)
+    ends = pc.match_substring_regex(words, "[.!?:|]$").to_numpy(zero_copy_only=False)
+    return np.stack([code, start, exact, ends.astype(np.uint64)], axis=1)
+
+
+def templates(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token of every word in each reading, from the words' codes; ``first`` marks words that
+    open a text."""
     starts = first.copy()
     starts[1:] |= found[:-1, 3] > 0
     return np.stack([found[:, 0], np.where(starts, found[:, 1], found[:, 0]), found[:, 2]])
@@ -91,9 +80,8 @@ class Questions:
     """The windows of a block of benchmark texts, ready to be looked up."""
 
     def __init__(self, texts: list[str]):
-        self.codes = WordValues(word_codes)
         self.words = [split_words([t])[0] for t in texts]
-        self.tokens = [templates(w, np.arange(len(w)) == 0, self.codes) if w else np.zeros((3, 0), np.uint64) for w in self.words]
+        self.tokens = [templates(word_codes(pa.array(w, pa.string())), np.arange(len(w)) == 0) if w else np.zeros((3, 0), np.uint64) for w in self.words]
         self.tables = {}
         for size in sorted({min(WINDOW, len(w)) for w in self.words} - {0}):
             rows = []
@@ -118,13 +106,15 @@ class Questions:
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, question, first word, covered words) of every leak in the texts."""
-        words, bounds = split_words(texts)
-        if not words:
+        distinct, place, bounds = distinct_words(texts)
+        if not len(place):
             return
-        first = np.zeros(len(words), bool)
+        first = np.zeros(len(place), bool)
         first[bounds[:-1][np.diff(bounds) > 0]] = True
-        tokens = templates(words, first, self.codes)
-        hits = defaultdict(lambda: (set(), set(), set()))
+        tokens = templates(word_codes(distinct)[place], first)
+        word = lambda k: distinct[place[k]].as_py()
+        # Per text and question: per shift between the two, the covered words in each reading.
+        hits = defaultdict(lambda: defaultdict(lambda: (set(), set(), set())))
         for size, (table, seen) in self.tables.items():
             for reading in self.readings(size):
                 h, _ = windows(tokens[reading], size)
@@ -134,26 +124,43 @@ class Questions:
                     text = int(np.searchsorted(bounds, at, "right")) - 1
                     if at + size <= bounds[text + 1]:
                         for question, start in table[1:, a:b].T:
-                            hits[text, int(question), int(at) - int(start)][reading].update(range(int(start), int(start) + size))
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for (text, question, shift), (named, plain, exact) in hits.items():
-            for covered, reading in (named | plain | exact, NAMED), (named, NAMED), (plain, PLAIN):
-                if len(covered) >= min(COVERED_WORDS, len(self.words[question])) and self.consistent(question, covered, reading, words, shift):
-                    best[text, question] = max(best.get((text, question), (0, 0)), (len(covered), int(bounds[text]) - shift))
-                    break
-        for (text, question), (n, shift) in best.items():
-            yield text, question, max(0, -shift), n
-
-    def consistent(self, question: int, covered: set[int], reading: int, words: list[str], shift: int) -> bool:
+                            hits[text, int(question)][int(at) - int(start)][reading].update(range(int(start), int(start) + size))
+        for (text, question), shifts in hits.items():
+            found = [aligned for group in neighbours(shifts) if (aligned := self.alignment(question, [(s, shifts[s]) for s in group], word))]
+            if found:
+                best = max(found, key=len)
+                yield text, question, max(0, min(at - k for k, at in best.items()) - int(bounds[text])), len(best)
+
+    def alignment(self, question: int, shifts: list[tuple[int, tuple]], word: Callable[[int], str]) -> dict[int, int] | None:
+        """Where the covered words of a question stand, if they are enough and agree, in the first
+        reading in which they do."""
+        for used, reading in ((NAMED, PLAIN, EXACT), NAMED), ((NAMED,), NAMED), ((PLAIN,), PLAIN):
+            aligned = {k: k + shift for shift, readings in shifts for r in used for k in readings[r]}
+            if len(aligned) >= min(COVERED_WORDS, len(self.words[question])) and self.consistent(question, aligned, reading, word):
+                return aligned
+        return None
+
+    def consistent(self, question: int, aligned: dict[int, int], reading: int, word: Callable[[int], str]) -> bool:
+        """Whether each value of the question always stands for one value of the document, and each
+        name of the document for one of the question. Different numbers may have become equal."""
         there, back = {}, {}
-        for k in covered:
-            if self.tokens[question][reading, k] <= NAME_CODE:
-                asked, given = self.words[question][k].strip(SIGNS).lower(), words[k + shift].strip(SIGNS).lower()
-                if there.setdefault(asked, given) != given or back.setdefault(given, asked) != asked:
+        for k, at in aligned.items():
+            if (code := self.tokens[question][reading, k]) <= NAME_CODE:
+                asked, given = self.words[question][k].strip(SIGNS).lower(), word(at).strip(SIGNS).lower()
+                if there.setdefault(asked, given) != given or (code == NAME_CODE and back.setdefault(given, asked) != asked):
                     return False
         return True
 
 
+def neighbours(shifts: Iterable[int]) -> list[list[int]]:
+    """Every shift alone, and runs of shifts close to each other: a word put into a copy, or left
+    out, moves all that follows."""
+    order = sorted(shifts)
+    cuts = [i for i in range(1, len(order)) if order[i] - order[i - 1] > MOVED_WORDS]
+    runs = [order[a:b] for a, b in zip([0, *cuts], [*cuts, len(order)])]
+    return [[s] for s in order] + [run for run in runs if len(run) > 1]
+
+
 def question_blocks(benchmark: DataFrame, max_chars: int = BENCHMARK_CHARS) -> Iterator[list]:
     """The benchmark's (item_id, text) rows in blocks of about ``max_chars`` characters."""
     rows = benchmark.where("text IS NOT NULL").select("item_id", "text")

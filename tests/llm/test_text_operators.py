@@ -217,3 +217,12 @@ def test_page_wrapped_in_furniture_classes():
     story = sentence(1, 80)
     html = f"<body class='has-sidebar'><nav>menu</nav><div id='page' class='header-fixed'><div class='content-with-share'>{story}</div><div class='sidebar'>links</div></div></body>"
     assert [text for _, _, text in pagetext.page_blocks(html)] == [story]
+
+
+def test_leak_with_equal_new_numbers_or_a_word_more():
+    question = "Tom has 5 apples, buys 3 more at the small market and eats 2 on the way home. How many are left?"
+    changed = question.replace("5", "6").replace("3", "6")
+    longer = question.replace("small market", "small busy market")
+    swapped = question.replace("Tom has", "Tom and Tom have")
+    texts = [f"Well now. {t} Next." for t in (changed, longer, "Tom has 5 apples and eats 2 on the way home.", swapped)]
+    assert [leak[0] for leak in decontamination.Questions([question]).leaks(texts)] == [0, 1, 3]

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -199,7 +200,8 @@ def test_terms_far_from_a_value_and_in_copied_texts_reveal_it(spark):
     block = [f"{w}b {'seen text ' * 20} write to Brindle bri@mail.com at any time of the day or night, we read every seen text" for w in ("ka", "lo", "mi")]
     texts = [*far, *[far[0]] * 100, *block, *(f"plain seen text to write at any time of the day or night, we read every {i}" for i in range(200))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    terms = {(r.value, r.term) for r in privacy.revealing_terms(docs, privacy.find_values(docs)).collect()}
+    groups, terms = privacy.revealing_terms(docs, privacy.find_values(docs))
+    terms = {(r.value, r.term) for r in groups.join(terms, "owner").collect()}
     assert terms == {("zed@mail.com", "quarkson"), ("bri@mail.com", "brindle")}
 
 
@@ -226,3 +228,26 @@ def test_leak_with_equal_new_numbers_or_a_word_more():
     swapped = question.replace("Tom has", "Tom and Tom have")
     texts = [f"Well now. {t} Next." for t in (changed, longer, "Tom has 5 apples and eats 2 on the way home.", swapped)]
     assert [leak[0] for leak in decontamination.Questions([question]).leaks(texts)] == [0, 1, 3]
+
+
+STORY = "<p>" + "A fox went down to the river and met an old heron there. " * 9 + "</p>"  # about 500 characters
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{STORY}</article><div class='comments'>{'<p>What a lovely tale, thanks for sharing it with us all!</p>' * 40}</div>",
+    f"<div class='content'>{STORY}</div><form><select>{'<option>Some Country</option>' * 100}</select></form>",
+    f"<div class='content'>{STORY}</div><nav>{'<li><a href=x>Another story to read</a></li>' * 100}</nav>",
+    f"<div class='content'>{STORY}</div><div class='related'>{'<p>Ten more tales</p>' * 40}</div>",
+    f"<div class='has-sidebar'><div class='content-with-share'>{STORY}<div class='share'>Tell a friend</div></div></div>",
+    f"<form action=/><div class='menu'>Home</div>{STORY}</form>",
+    f"<!-- > --><p title='a > b' class=x>{STORY[3:]}<script>if (a</b) '<p>no</p>'</script><!-- open {STORY}",
+])
+def test_furniture_never_stays_for_its_size(page):
+    assert [text for _, _, text in pagetext.page_blocks(f"<html><body>{page}</body></html>")] == [STORY[3:-5].strip()]
+
+
+@pytest.mark.parametrize("part", ["<a x='", "<!--", "<a", "</a", "<script>", "<a x='\">"])
+def test_broken_pages_take_no_longer(part):
+    began = time.process_time()
+    pagetext.parse(part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - began < 3

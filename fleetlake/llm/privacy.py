@@ -86,14 +86,14 @@ def value_groups(held: DataFrame, least_texts: int) -> DataFrame:
 
 
 def texts_with_terms(texts: DataFrame, sought: DataFrame) -> DataFrame:
-    """Rows (term, texts): the number of different texts with each sought term.
+    """Rows (term, texts): the number of different texts with each sought term, and with some others.
 
-    Terms are first looked up by a mark of ``MARK_BITS`` bits. The list of marks has a bounded size,
-    so it is sent to every task, and only what may be sought is shuffled."""
+    Terms are looked up by a mark of ``MARK_BITS`` bits. The list of marks has a bounded size, so it
+    is sent to every task, and only terms with the mark of a sought one are shuffled."""
     mark = F.pmod(F.xxhash64("term"), F.lit(1 << MARK_BITS)).alias("mark")
     terms = texts.select("version", F.explode(text_terms(F.col("whole"))).alias("term")).withColumn("mark", mark)
     marked = terms.join(F.broadcast(sought.select(mark).distinct()), "mark", "left_semi").drop("mark")
-    return marked.join(sought, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+    return marked.distinct().groupBy("term").agg(F.count("*").alias("texts"))
 
 
 def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> tuple[DataFrame, DataFrame]:

@@ -39,7 +39,7 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 LEAST_TEXTS = 3  # different texts in which a term must accompany a value
 SALTS = 16  # parts in which the texts of one value are joined
 MARK_BITS = 20
-EARLY_SHARE = 16  # one text in so many rules out everyday words
+EARLY_SHARES = (256, 16)  # one text in so many rules out everyday words, then less common ones
 DISCLOSURE = 0.8  # share of a value's information that a term may not reach
 TERM = r"\p{L}[\p{L}\p{N}'-]++"
 
@@ -124,9 +124,9 @@ def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISC
         return materialize(left.drop("texts"), "revealing-pairs")
 
     # A term in too many of some texts is in too many of all. So everyday words go early: first by
-    # the texts that hold any value, then by a share of the corpus. What is left is counted in all.
+    # the texts that hold any value, then by growing shares of the corpus. What is left is counted in all.
     pairs = still_revealing(pairs, beside.groupBy("term").agg(count.alias("texts")))
-    for share in (EARLY_SHARE, 1):
+    for share in (*EARLY_SHARES, 1):
         if pairs.isEmpty():
             break
         some = texts.where(F.pmod("version", F.lit(share)) == 0)

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import epoch_ms_in_range, epoch_ms_to_local
+from fleetlake.schema import FEED_KEYS
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Optional sign and ASCII digits with surrounding white space, as an integer literal.
@@ -144,20 +145,23 @@ def strict_record(element: str, tz: str) -> dict[str, Column]:
     }
 
 
-def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> dict[str, Column]:
-    """Columns of a record under the lenient rules plus ``keep`` (false drops the record).
+def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> tuple[dict[str, Column], Column]:
+    """Columns of a record under the lenient rules, by key, and whether the record is kept.
 
     Coordinates must be text that reads as a number and is not NaN; the time comes from
-    ``datahoraservidor`` and replaces any raw ``datahora``. Other keys stay text.
+    ``datahoraservidor`` and replaces any raw ``datahora``. Other keys stay text; those that feeds do
+    not usually have may have any name.
     """
+    others = F.from_json(json, "map<string,string>")
     lat = decimal_comma_value(value(element, "latitude"))
     lon = decimal_comma_value(value(element, "longitude"))
     ms = epoch_ms_value(value(element, "datahoraservidor"))
-    cols = {k: raw_text(element, json, k) for k in keys if k not in ("latitude", "longitude", "datahora")}
+    usual = lambda k: k in (*FEED_KEYS, "note")
+    cols = {k: raw_text(element, json, k) if usual(k) else F.element_at(others, F.lit(k)) for k in keys if k not in ("latitude", "longitude", "datahora")}
     cols["latitude"] = lat
     cols["longitude"] = lon
     cols["datahora"] = epoch_ms_to_local(ms, tz)
-    cols["keep"] = (
+    keep = (
         is_object(element)
         & lat.isNotNull()
         & ~F.isnan(lat)
@@ -165,4 +169,4 @@ def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> dict[st
         & ~F.isnan(lon)
         & ms.isNotNull()
     )
-    return cols
+    return cols, keep

@@ -176,16 +176,20 @@ def raw_keys(feed: DataFrame) -> list[str]:
 def lake_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Feed records under the lenient rules, every raw key kept as a text column.
 
-    ``source_file`` is the feed path and ``dia`` the date of the computed ``datahora``.
+    ``source_file`` is the feed path and ``dia`` the date of the computed ``datahora``. Column names
+    do not tell case apart: a key whose name is taken gets underscores added until it is free.
     """
     elements = feed_src.feed_elements(feed).filter(F.col("pos").isNotNull())
-    cols = feedfields.lenient_record("element", "json", tz, raw_keys(feed))
-    keep = cols.pop("keep")
-    out = elements.filter(keep).select(F.col("path").alias("source_file"), *[c.alias(k) for k, c in cols.items()])
-    out = out.withColumn("dia", F.to_date("datahora"))
-    ordered = [c for c in LAKE_COLUMNS if c in out.columns]
-    extras = [c for c in out.columns if c not in ordered]
-    return out.select(*ordered[:-1], *extras, "dia")
+    values, keep = feedfields.lenient_record("element", "json", tz, raw_keys(feed))
+    named = {name: values.pop(name) for name in LAKE_COLUMNS if name in values and name not in ("source_file", "dia")}
+    taken = {name.lower() for name in LAKE_COLUMNS}
+    for key, value in values.items():
+        while key.lower() in taken:
+            key += "_"
+        taken.add(key.lower())
+        named[key] = value
+    rows = elements.filter(keep).select(F.col("path").alias("source_file"), *[c.alias(k) for k, c in named.items()])
+    return rows.withColumn("dia", F.to_date("datahora"))
 
 
 def convert_feed_to_lake(

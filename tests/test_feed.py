@@ -231,3 +231,15 @@ def test_incomplete_arrays_fail():
 def test_lake_keeps_every_key(spark):
     row = ingest.lake_records(one_file(spark, "[" + RECORD % ("1", ',"wagon":12.0,"extra":"x"') + "]")).first()
     assert (row.wagon, row.extra) == ("12.0", "x")
+
+
+def test_lake_keeps_keys_of_any_name(spark, workdir):
+    """Keys made up for the test that clash with columns or hold quotes and dots."""
+    keys = ["Linha", "source_file", "a.b", 'a"b', "a'b", "keep", "dia"]
+    extra = "".join(f",{json.dumps(k)}:{json.dumps(f'value {i}')}" for i, k in enumerate(keys))
+    feed = one_file(spark, "[" + RECORD % ("1", extra) + "," + RECORD % ("2", "") + "]")
+    rows = ingest.convert_feed_to_lake(spark, feed, f"{workdir}/lake").collect()
+    assert len(rows) == 2
+    row = max(rows, key=lambda r: r["keep"] or "").asDict()
+    names = ["Linha_", "source_file_", "a.b", 'a"b', "a'b", "keep", "dia_"]
+    assert [row[n] for n in names] == [f"value {i}" for i in range(len(keys))]

@@ -38,8 +38,6 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 LEAST_TEXTS = 3  # different texts in which a term must accompany a value
 SALTS = 16  # parts in which the texts of one value are joined
-MARK_BITS = 20
-EARLY_SHARES = (256, 16)  # one text in so many rules out everyday words, then less common ones
 DISCLOSURE = 0.8  # share of a value's information that a term may not reach
 TERM = r"\p{L}[\p{L}\p{N}'-]++"
 
@@ -85,15 +83,14 @@ def value_groups(held: DataFrame, least_texts: int) -> DataFrame:
     return known.join(known.groupBy(*alike).agg(F.min("value").alias("owner")), alike).select("value", "owner", "mentions")
 
 
-def texts_with_terms(texts: DataFrame, sought: DataFrame) -> DataFrame:
-    """Rows (term, texts): the number of different texts with each sought term, and with some others.
+def texts_by_term(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Rows (term, texts): the number of different texts in which each term stands.
 
-    Terms are looked up by a mark of ``MARK_BITS`` bits. The list of marks has a bounded size, so it
-    is sent to every task, and only terms with the mark of a sought one are shuffled."""
-    mark = F.pmod(F.xxhash64("term"), F.lit(1 << MARK_BITS)).alias("mark")
-    terms = texts.select("version", F.explode(text_terms(F.col("whole"))).alias("term")).withColumn("mark", mark)
-    marked = terms.join(F.broadcast(sought.select(mark).distinct()), "mark", "left_semi").drop("mark")
-    return marked.distinct().groupBy("term").agg(F.count("*").alias("texts"))
+    ``copies`` (same_version, copies) lists the texts found in several rows. Each copy counts as its
+    share of one text, so that texts need not be brought together to count them once."""
+    part = 1 / F.coalesce("copies", F.lit(1))
+    terms = texts.join(copies, F.col("version") == F.col("same_version"), "left").select(part.alias("part"), F.explode(text_terms(F.col("whole"))).alias("term"))
+    return terms.groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("texts"))
 
 
 def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> tuple[DataFrame, DataFrame]:
@@ -123,14 +120,11 @@ def revealing_terms(docs: DataFrame, values: DataFrame, disclosure: float = DISC
         left = pairs.join(seen, "term", "left").where(shared >= disclosure * F.log2(total / F.col("mentions")))
         return materialize(left.drop("texts"), "revealing-pairs")
 
-    # A term in too many of some texts is in too many of all. So everyday words go early: first by
-    # the texts that hold any value, then by growing shares of the corpus. What is left is counted in all.
+    # A term in too many of some texts is in too many of all, so the texts that hold any value rule
+    # out everyday words first. What is left is counted in all texts.
     pairs = still_revealing(pairs, beside.groupBy("term").agg(count.alias("texts")))
-    for share in (*EARLY_SHARES, 1):
-        if pairs.isEmpty():
-            break
-        some = texts.where(F.pmod("version", F.lit(share)) == 0)
-        pairs = still_revealing(pairs, texts_with_terms(some, pairs.select("term").distinct()))
+    repeated = values.groupBy(F.col("version").alias("same_version")).agg(F.count("*").alias("copies")).where("copies > 1")
+    pairs = still_revealing(pairs, texts_by_term(texts, materialize(repeated, "repeated-texts")))
     return groups, pairs.select("owner", "term")
 
 

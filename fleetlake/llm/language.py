@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from fleetlake.llm.samples import sample
+from fleetlake.llm.samples import sample_by_label
 
 WIDTHS = (3, 4, 5)
 FILTERS = 12  # per width
@@ -107,12 +107,13 @@ class ByteNetwork:
         return total / total.sum(axis=1, keepdims=True)
 
 
-def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Fit on at most ``max_rows`` rows of ``docs``. Rows with a null text or lang are left out."""
-    known = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = [r for r in sample(known, known, max_rows) if r.text is not None]
+def train(docs: DataFrame, max_rows: int = TRAINING_ROWS, max_windows: int | None = TRAINING_WINDOWS) -> ByteNetwork:
+    """Fit on at most ``max_rows`` rows of ``docs``, rare languages first served, and ``max_windows``
+    windows of each (None: all). Rows with a null text or lang are left out."""
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    rows = sample_by_label(known, "lang", max_rows)
     network = ByteNetwork(sorted({r.lang for r in rows}))
-    windows, owner, _ = byte_windows([r.text for r in rows], TRAINING_WINDOWS)
+    windows, owner, _ = byte_windows([r.text for r in rows], max_windows)
     network.train(windows, np.array([network.labels.index(r.lang) for r in rows], np.int64)[owner])
     return network
 

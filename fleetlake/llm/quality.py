@@ -3,7 +3,7 @@
 Each rule compares a rate of a text, such as symbols per character, with a cutoff. Labelled
 texts decide the cutoffs separately for every language: for each candidate, an exact binomial
 bound tells how likely so few wrongly rejected good texts would be if the true share were at the
-allowed limit. Only cutoffs that pass after correction for all candidates tried may be used, and
+allowed limit. Only cutoffs that pass after correction for all candidates of all languages may be used, and
 of these the one that best separates bad texts from good ones is taken.
 """
 
@@ -85,7 +85,8 @@ def cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FA
     above = rule.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
     tried = counts.select("lang", "rule", (F.col("step") / STEPS).alias("cutoff"), F.sum("good").over(rule).alias("good"),
                           F.coalesce(F.sum("good").over(above), F.lit(0)).alias("rejected_good"), F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("rejected_bad"))
-    tests = tried.agg(F.count("*").alias("tests"))  # one row
+    # The guarantee needs a number of tests that does not depend on which cutoffs the labelled texts reach.
+    tests = measured.agg((F.count_distinct(F.coalesce("lang", F.lit(""))) * (STEPS + 1) * len(rules)).alias("tests"))  # one row
     chance = binomial_tail(F.col("rejected_good").cast("double"), F.col("good").cast("double"), F.lit(false_rejections / len(rules)))
     safe = tried.join(F.broadcast(tests)).where(chance <= doubt / F.col("tests")).where("rejected_bad > rejected_good")
     best = Window.partitionBy("lang", "rule").orderBy(F.desc(F.col("rejected_bad") - F.col("rejected_good")), F.desc("cutoff"))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm import decontamination, language, licenses, packing, pagetext, privacy, quality, simhash, toxicity, urls
+from fleetlake.llm import decontamination, language, licenses, packing, pagetext, privacy, quality, samples, simhash, toxicity, urls
 
 WORDS = "the of river stone market quick lantern brave winter garden paper seven copper violet mountain".split()
 
@@ -251,3 +251,10 @@ def test_broken_pages_take_no_longer(part):
     began = time.process_time()
     pagetext.parse(part * (1_000_000 // len(part)) + ">")
     assert time.process_time() - began < 3
+
+
+def test_rare_labels_are_sampled_first(spark):
+    rows = spark.createDataFrame([(i, "rare" if i in (7, 500) else "common") for i in range(1000)] + [(7, "rare")], "doc_id long, lang string")
+    chosen = samples.sample_by_label(rows, "lang", 10)
+    assert len(chosen) == 10 and {r.doc_id for r in chosen if r.lang == "rare"} == {7, 500}
+    assert Counter(r.lang for r in samples.sample_by_label(rows.distinct(), "lang", 100, 5)) == {"common": 5, "rare": 2}

@@ -102,11 +102,19 @@ def covering_paths(cells: set[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 
 def route_paths(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The cells of one corridor in the order of its covering paths."""
-    at = {(int(x), int(y)): i for i, (x, y) in enumerate(zip(pdf.cell_x, pdf.cell_y))}
-    steps = [(part, seq, at[c]) for part, path in enumerate(covering_paths(set(at))) for seq, c in enumerate(path)]
-    out = pdf.iloc[[i for _, _, i in steps]].reset_index(drop=True)
-    return out.assign(part=[p for p, _, _ in steps], seq=[s for _, s, _ in steps])
+    """The cells of one line, each corridor's in the order of its covering paths."""
+    cells = list(zip(pdf.cell_x.tolist(), pdf.cell_y.tolist()))
+    at, corridors = {c: i for i, c in enumerate(cells)}, {}
+    for cell, label in zip(cells, component_labels(pdf.cell_x, pdf.cell_y)):
+        corridors.setdefault(label, set()).add(cell)
+    steps = [
+        (at[c], *label, part, seq)
+        for label, corridor in corridors.items()
+        for part, path in enumerate(covering_paths(corridor))
+        for seq, c in enumerate(path)
+    ]
+    rows, *columns = zip(*steps)
+    return pdf.iloc[list(rows)].assign(**dict(zip(("component_x", "component_y", "part", "seq"), columns)))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

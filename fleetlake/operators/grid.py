@@ -9,7 +9,7 @@ round to the checkpoint folder, which cuts the lineage and gives the planner rea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,12 @@ CORRIDOR_SCHEMA = T.StructType(
 )
 
 
+def by_line(cells: DataFrame) -> GroupedData:
+    """Cells grouped by line, the lines dealt over all task slots: tables of cells are small, and
+    Spark would give them to one task, but each line takes time."""
+    return cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "linha").groupBy("linha")
+
+
 def line_corridors(dense: DataFrame) -> DataFrame:
     """Connected sets of each line's dense cells (``linha, cell_x, cell_y, reports``).
 
@@ -151,9 +157,7 @@ def line_corridors(dense: DataFrame) -> DataFrame:
     route covers, however many reports the table has; the reports themselves were already
     reduced to cell counts by a partial aggregate.
     """
-    return dense.select("linha", "cell_x", "cell_y", "reports").groupBy("linha").applyInPandas(
-        cellgraph.label_corridors, CORRIDOR_SCHEMA
-    )
+    return by_line(dense.select("linha", "cell_x", "cell_y", "reports")).applyInPandas(cellgraph.label_corridors, CORRIDOR_SCHEMA)
 
 
 def corridor_components(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> DataFrame:
@@ -236,10 +240,6 @@ def route_shapes(df: DataFrame, cell: float = 500.0, min_count: int = 3) -> Data
     The line's dense cells are grouped into corridors (``component_x, component_y``). Part 0 of
     a corridor is the longest way across it; side branches and the other halves of loops follow
     as further parts that start and end on cells already drawn. Each cell stands for the mean
-    position of its reports. The per-corridor step sees cells, not reports.
+    position of its reports. The per-line step sees cells, not reports.
     """
-    cells = materialize(route_cells(df, cell, min_count), "route-cells")
-    labelled = line_corridors(cells).join(
-        cells.select("linha", "cell_x", "cell_y", "longitude", "latitude"), ["linha", "cell_x", "cell_y"]
-    )
-    return labelled.groupBy("linha", "component_x", "component_y").applyInPandas(cellgraph.route_paths, ROUTE_SHAPE_SCHEMA)
+    return by_line(route_cells(df, cell, min_count)).applyInPandas(cellgraph.route_paths, ROUTE_SHAPE_SCHEMA)

@@ -9,7 +9,7 @@ from fleetlake.functions.geo import boxes, globe_axes, haversine
 from fleetlake.operators import grid
 from fleetlake.operators.sequence import millis_between, previous_values
 from fleetlake.operators.spatial import located
-from fleetlake.session import materialize
+from fleetlake.session import materialize, with_once
 
 
 def match_lines(df: DataFrame, cells: DataFrame, cell: float = 500.0) -> DataFrame:
@@ -60,18 +60,22 @@ def route_progress(df: DataFrame, paths: DataFrame, metres: float = 1000.0, minu
     A report belongs to the nearest path point within ``metres``; others are left out. ``direction``
     is 1, -1 or 0 as the vehicle went up or down the path, or stayed, since its last placed report on
     the line, if that is at most ``minutes`` old."""
-    names = ["box_x", "box_y", "box_z"]
-    in_boxes = lambda near: dict(zip(names, boxes(globe_axes(), [metres + 1] * 3, [metres * 4] * 3, neighbours=near)))
-    points = paths.withColumns(in_boxes(True))
+    names, axes = ["box_x", "box_y", "box_z"], ["x", "y", "z"]
+    in_boxes = lambda near: dict(zip(names, boxes([F.col(a) for a in axes], [metres + 1] * 3, [metres * 2] * 3, neighbours=near)))
+    points = paths.withColumns(dict(zip(axes, globe_axes()))).withColumns(in_boxes(True))
     for name in names:
         points = points.withColumn(name, F.explode(name))
     # The path points around a box are few, whatever the number of reports.
-    near = points.groupBy("linha", *names).agg(F.collect_list(F.struct("seq", "along_m", "longitude", "latitude")).alias("points"))
-    rows = grid.on_route_map(df).select("id", "ordem", "linha", "datahora", "longitude", "latitude").withColumns(in_boxes(False))
-    off = lambda p: haversine("longitude", "latitude", p["longitude"], p["latitude"])
-    nearest = F.array_min(F.transform("points", lambda p: F.struct(off(p).alias("off_m"), p["seq"].alias("seq"), p["along_m"].alias("along_m"))))
-    placed = rows.join(near, ["linha", *names]).withColumn("at", nearest).filter(F.col("at.off_m") <= metres)
-    placed = materialize(placed.select("id", "ordem", "linha", "datahora", "at.*"), "progress")
+    near = points.groupBy("linha", *names).agg(F.collect_list(F.struct(*axes, "seq", "along_m", "longitude", "latitude")).alias("points"))
+    rows = grid.on_route_map(df).select("id", "ordem", "linha", "datahora", "longitude", "latitude")
+    rows = rows.withColumns(dict(zip(axes, globe_axes()))).withColumns(in_boxes(False))
+    # The straight way through the globe orders points as the way over it does, without trigonometry for each.
+    straight = lambda p: sum(((F.col(a) - p[a]) * (F.col(a) - p[a]) for a in axes), F.lit(0.0))
+    nearest = F.array_min(F.transform("points", lambda p: F.struct(straight(p).alias("straight"), p["seq"].alias("seq"), p.alias("point"))))
+    placed = with_once(rows.join(near, ["linha", *names]), "at", nearest["point"])
+    off = haversine("longitude", "latitude", "at.longitude", "at.latitude")
+    placed = placed.select("id", "ordem", "linha", "datahora", off.alias("off_m"), "at.seq", "at.along_m").filter(F.col("off_m") <= metres)
+    placed = materialize(placed, "progress")
     last = previous_values(placed, ["ordem", "linha"], ["datahora", "id"], {"last": F.struct("datahora", "along_m")})
     recent = millis_between(F.col("last.datahora"), F.col("datahora")) <= int(minutes * 60000)
     way = F.when(recent, F.signum(F.col("along_m") - F.col("last.along_m")).cast("int"))

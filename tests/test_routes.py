@@ -5,11 +5,13 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlake.operators import routes
+from fleetlake.operators import grid, routes
 from fleetlake.plans import spatial_jobs
 from fleetlake.plans.exploration import positions
 from fleetlake.schema import POSITIONS_SCHEMA
+from fleetlake.session import with_once
 from test_encounters import metres
 
 
@@ -67,3 +69,15 @@ def test_vehicle_is_matched_with_the_line_it_followed(spark):
     got = {tuple(r) for r in routes.match_lines(spark.createDataFrame(rows, POSITIONS_SCHEMA), table).collect()}
     day = at.date()
     assert got == {("A", day, 5, "3", 1, "100", 4), ("B", day, 1, None, 0, None, 0), ("C", day, 1, "3", 1, "3", 1)}
+
+
+def test_lines_are_dealt_over_the_task_slots(spark):
+    """Made-up cells of many short lines, which together are few bytes."""
+    cells = spark.range(400).selectExpr("concat('L', id % 40) AS linha", "id AS cell_x", "0L AS cell_y", "9L AS reports").repartition(8)
+    assert grid.line_corridors(cells).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_costly_column_is_computed_once(spark):
+    found = with_once(spark.range(9), "root", F.sqrt("id")).filter("root > 1").select("root", (F.col("root") * F.col("root")).alias("square"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("SQRT") == 1
+    assert [round(r.square) for r in found.collect()] == list(range(2, 9))

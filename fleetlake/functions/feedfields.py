@@ -117,32 +117,36 @@ def epoch_ms_value(v: Column) -> Column:
     return F.when(epoch_ms_in_range(ms), ms)
 
 
-def strict_record(element: str, tz: str) -> dict[str, Column]:
-    """Typed columns of a record under the strict rules plus ``reason`` (NULL if accepted)."""
-    ordem_v, linha_v = value(element, "ordem"), value(element, "linha")
-    speed = speed_value(value(element, "velocidade"))
-    lat = decimal_comma_value(value(element, "latitude"))
-    lon = decimal_comma_value(value(element, "longitude"))
-    ms = epoch_ms_value(value(element, "datahoraservidor"))
+def strict_values(element: str, tz: str) -> Column:
+    """What the strict rules read from a record, as one struct: the typed columns, and whether it is an
+    object and has the two codes."""
+    ordem, linha = value(element, "ordem"), value(element, "linha")
+    return F.struct(
+        is_object(element).alias("is_object"),
+        ordem.isNotNull().alias("has_ordem"),
+        linha.isNotNull().alias("has_linha"),
+        as_text(ordem).alias("ordem"),
+        as_text(linha).alias("linha"),
+        speed_value(value(element, "velocidade")).alias("velocidade"),
+        epoch_ms_to_local(epoch_ms_value(value(element, "datahoraservidor")), tz).alias("datahora"),
+        decimal_comma_value(value(element, "longitude")).alias("longitude"),
+        decimal_comma_value(value(element, "latitude")).alias("latitude"),
+    )
+
+
+def strict_record(values: str) -> dict[str, Column]:
+    """Typed columns of a record from its ``strict_values`` plus ``reason`` (NULL if accepted)."""
+    v = lambda name: F.col(f"{values}.{name}")
     reason = (
-        F.when(~is_object(element), F.lit("not_object"))
-        .when(ordem_v.isNull(), F.lit("ordem"))
-        .when(linha_v.isNull(), F.lit("linha"))
-        .when(speed.isNull(), F.lit("velocidade"))
-        .when(lat.isNull(), F.lit("latitude"))
-        .when(lon.isNull(), F.lit("longitude"))
-        .when(ms.isNull(), F.lit("datahoraservidor"))
+        F.when(~v("is_object"), F.lit("not_object"))
+        .when(~v("has_ordem"), F.lit("ordem"))
+        .when(~v("has_linha"), F.lit("linha"))
+        .when(v("velocidade").isNull(), F.lit("velocidade"))
+        .when(v("latitude").isNull(), F.lit("latitude"))
+        .when(v("longitude").isNull(), F.lit("longitude"))
+        .when(v("datahora").isNull(), F.lit("datahoraservidor"))
     )
-    datahora = epoch_ms_to_local(ms, tz)
-    return {
-        "ordem": as_text(ordem_v),
-        "linha": as_text(linha_v),
-        "velocidade": speed,
-        "datahora": datahora,
-        "longitude": lon,
-        "latitude": lat,
-        "reason": reason,
-    }
+    return {name: v(name) for name in ("ordem", "linha", "velocidade", "datahora", "longitude", "latitude")} | {"reason": reason}
 
 
 def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> tuple[dict[str, Column], Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import feedfields
 from fleetlake.schema import DEFAULT_TZ, FEED_KEYS, LAKE_COLUMNS, POSITION_COLUMNS
+from fleetlake.session import with_once
 from fleetlake.sources import feed as feed_src
 from fleetlake.sources import tables
 
@@ -24,8 +25,8 @@ def classify_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     Files without elements keep one row with NULL ``pos`` so they can be reported.
     """
-    elements = feed_src.feed_elements(feed)
-    typed = feedfields.strict_record("element", tz)
+    elements = with_once(feed_src.feed_elements(feed), "values", feedfields.strict_values("element", tz))
+    typed = feedfields.strict_record("values")
     return elements.select(
         "path",
         "modified_at",

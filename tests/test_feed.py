@@ -243,3 +243,10 @@ def test_lake_keeps_keys_of_any_name(spark, workdir):
     row = max(rows, key=lambda r: r["keep"] or "").asDict()
     names = ["Linha_", "source_file_", "a.b", 'a"b', "a'b", "keep", "dia_"]
     assert [row[n] for n in names] == [f"value {i}" for i in range(len(keys))]
+
+
+def test_fields_are_parsed_before_records_are_chosen(spark, sf001):
+    """Choosing the accepted records must not parse every field again."""
+    chosen = ingest.accepted_records(spark.read.parquet(f"{sf001}/feed_files.parquet"))
+    filters = [line for line in chosen._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line.lower() for line in filters)

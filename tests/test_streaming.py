@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from fleetlake.operators.filters import speed_outlier
 from fleetlake.sources import tables
 from fleetlake.streaming import feed_stream as fs
 
@@ -142,3 +143,13 @@ def test_hours_do_not_depend_on_the_session_zone(spark):
         assert [r.h for r in hours.collect()] == [dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def filters(rows):
+    """The filters of the plan, apart from the columns."""
+    return [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+
+
+def test_alerts_choose_records_without_parsing_them_again(spark, sf001):
+    rows = fs.accepted_stream(spark.read.parquet(f"{sf001}/feed_files.parquet")).filter(speed_outlier())
+    assert filters(rows) and not any("variant" in line.lower() for line in filters(rows))

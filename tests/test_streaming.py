@@ -153,3 +153,8 @@ def filters(rows):
 def test_alerts_choose_records_without_parsing_them_again(spark, sf001):
     rows = fs.accepted_stream(spark.read.parquet(f"{sf001}/feed_files.parquet")).filter(speed_outlier())
     assert filters(rows) and not any("variant" in line.lower() for line in filters(rows))
+
+
+def test_counts_choose_records_without_parsing_them_again(spark, sf001):
+    rows = fs.accepted_stream(spark.read.parquet(f"{sf001}/feed_files.parquet")).groupBy("linha", "datahora").count()
+    assert filters(rows) and not any("variant" in line.lower() for line in filters(rows))

@@ -23,8 +23,8 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Optional sign and ASCII digits with surrounding white space, as an integer literal.
 _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # A decimal number in plain or exponent notation, or NaN / Infinity, with surrounding
-# white space; used after every comma is turned into a point.
-_DECIMAL_TEXT = r"(?i)^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity))\s*$"
+# white space; used after every comma is turned into a point. A sign before NaN is left out.
+_DECIMAL_TEXT = r"(?i)^\s*(?:[+-](?=nan))?([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity))\s*$"
 
 # Order in which the strict rules check a record; the first failing check names it.
 STRICT_CHECK_ORDER = [
@@ -76,8 +76,8 @@ def integer_value(v: Column) -> Column:
     t = json_type(v)
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "bigint"))
-        .when(t == "STRING", F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("bigint"))
+        F.when(t == "STRING", F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("bigint"))
+        .when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "bigint"))
     )
 
 
@@ -90,7 +90,7 @@ def speed_value(v: Column) -> Column:
     """Like ``integer_value`` but of any length: the digits are read as a DOUBLE."""
     text = speed_of_text(F.try_variant_get(v, "$", "string"))
     number = F.coalesce(F.try_variant_get(v, "$", "bigint").cast("double"), F.try_variant_get(v, "$", "double"))
-    return F.when(json_type(v).rlike(_NUMERIC_TYPE), number).when(json_type(v) == "STRING", text)
+    return F.when(json_type(v) == "STRING", text).when(json_type(v).rlike(_NUMERIC_TYPE), number)
 
 
 def decimal_comma_value(v: Column) -> Column:
@@ -100,15 +100,7 @@ def decimal_comma_value(v: Column) -> Column:
     """
     t = json_type(v)
     text = F.replace(F.try_variant_get(v, "$", "string"), F.lit(","), F.lit("."))
-    literal = F.regexp_extract(text, _DECIMAL_TEXT, 1)
-    unsigned = F.regexp_replace(F.lower(literal), r"^[+-]", "")
-    negative = literal.startswith("-")
-    special = (
-        F.when(unsigned == "nan", F.lit(float("nan")))
-        .when(unsigned.isin("inf", "infinity") & negative, F.lit(float("-inf")))
-        .when(unsigned.isin("inf", "infinity"), F.lit(float("inf")))
-    )
-    return F.when(t == "STRING", F.coalesce(special, literal.try_cast("double")))
+    return F.when(t == "STRING", F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double"))
 
 
 def epoch_ms_value(v: Column) -> Column:
@@ -117,24 +109,24 @@ def epoch_ms_value(v: Column) -> Column:
     return F.when(epoch_ms_in_range(ms), ms)
 
 
-def strict_values(element: str, tz: str) -> Column:
-    """What the strict rules read from a record, as one struct: the typed columns, and whether it is an
-    object and has the two codes."""
+def strict_values(element: str) -> Column:
+    """What the strict rules read from a record, as one struct: the typed columns, with the time in epoch
+    milliseconds, and whether it is an object and has the two codes."""
     ordem, linha = value(element, "ordem"), value(element, "linha")
     return F.struct(
-        is_object(element).alias("is_object"),
+        (ordem.isNotNull() | is_object(element)).alias("is_object"),  # only an object has keys
         ordem.isNotNull().alias("has_ordem"),
         linha.isNotNull().alias("has_linha"),
         as_text(ordem).alias("ordem"),
         as_text(linha).alias("linha"),
         speed_value(value(element, "velocidade")).alias("velocidade"),
-        epoch_ms_to_local(epoch_ms_value(value(element, "datahoraservidor")), tz).alias("datahora"),
+        integer_value(value(element, "datahoraservidor")).alias("ms"),
         decimal_comma_value(value(element, "longitude")).alias("longitude"),
         decimal_comma_value(value(element, "latitude")).alias("latitude"),
     )
 
 
-def strict_record(values: str) -> dict[str, Column]:
+def strict_record(values: str, tz: str) -> dict[str, Column]:
     """Typed columns of a record from its ``strict_values`` plus ``reason`` (NULL if accepted)."""
     v = lambda name: F.col(f"{values}.{name}")
     reason = (
@@ -144,9 +136,11 @@ def strict_record(values: str) -> dict[str, Column]:
         .when(v("velocidade").isNull(), F.lit("velocidade"))
         .when(v("latitude").isNull(), F.lit("latitude"))
         .when(v("longitude").isNull(), F.lit("longitude"))
-        .when(v("datahora").isNull(), F.lit("datahoraservidor"))
+        .when(v("ms").isNull() | ~epoch_ms_in_range(v("ms")), F.lit("datahoraservidor"))
     )
-    return {name: v(name) for name in ("ordem", "linha", "velocidade", "datahora", "longitude", "latitude")} | {"reason": reason}
+    codes = {name: v(name) for name in ("ordem", "linha", "velocidade")}
+    point = {name: v(name) for name in ("longitude", "latitude")}
+    return codes | {"datahora": epoch_ms_to_local(v("ms"), tz)} | point | {"reason": reason}
 
 
 def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> tuple[dict[str, Column], Column]:

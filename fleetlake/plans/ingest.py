@@ -25,8 +25,8 @@ def classify_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
     Files without elements keep one row with NULL ``pos`` so they can be reported.
     """
-    elements = with_once(feed_src.feed_elements(feed), "values", feedfields.strict_values("element", tz))
-    typed = feedfields.strict_record("values")
+    elements = with_once(feed_src.feed_elements(feed), "values", feedfields.strict_values("element"))
+    typed = feedfields.strict_record("values", tz)
     return elements.select(
         "path",
         "modified_at",

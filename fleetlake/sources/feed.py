@@ -79,52 +79,73 @@ def _once(pairs: list) -> dict:
     return found
 
 
-_STRICT = json.JSONDecoder(parse_constant=_no_constant, object_pairs_hook=_once)
+_UNREPEATED = json.JSONDecoder(parse_constant=_no_constant, object_pairs_hook=_once)
 _LAST_WINS = json.JSONDecoder(parse_constant=_no_constant)
-_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _repeats_key(text: str) -> bool:
+    try:
+        _UNREPEATED.decode(text)
+    except _RepeatedKey:
+        return True
+    return False
+
+
+_OPEN = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*")
+_NEXT = re.compile(r"[ \t\n\r]*([,\]])[ \t\n\r]*")
 
 
 def array_elements(content: str) -> list[str] | None:
     """The JSON text of each element of an array, as received; None unless ``content`` is one
     complete array. Of a key repeated in an object the last value counts, and that element is
     written anew. Elements are decoded one at a time, so a file may be of any size."""
-    skip = lambda at: _SPACE.match(content, at).end()
-    at, found = skip(0), []
-    if content[at : at + 1] != "[":
+    if not (step := _OPEN.match(content)):
         return None
-    at = skip(at + 1)
-    closed = content[at : at + 1] == "]"
+    end, found = step.end(), []
+    closed = content[end : end + 1] == "]" and _NEXT.match(content, end)
     try:
         while not closed:
-            try:
-                _, end = _STRICT.raw_decode(content, at)
-                found.append(content[at:end])
-            except _RepeatedKey:
-                value, end = _LAST_WINS.raw_decode(content, at)
-                found.append(json.dumps(value, ensure_ascii=False))
-            at = skip(end)
-            closed = content[at : at + 1] == "]"
-            if not closed:
-                if content[at : at + 1] != ",":
-                    return None
-                at = skip(at + 1)
+            at = step.end()
+            value, end = _LAST_WINS.raw_decode(content, at)
+            text = content[at:end]
+            # with one colon for each key left, no key was repeated
+            if text.count(":") != (len(value) if isinstance(value, dict) else 0) and _repeats_key(text):
+                text = json.dumps(value, ensure_ascii=False)
+            found.append(text)
+            if not (step := _NEXT.match(content, end)):
+                return None
+            closed = step[1] == "]" and step
     except ValueError:
         return None
-    return found if skip(at + 1) == len(content) else None
+    return found if closed.end() == len(content) else None
+
+
+_ELEMENTS_PER_BATCH = 10_000
+_ELEMENTS = pa.schema([("file", pa.int64()), ("outcome", pa.string()), ("pos", pa.int64()), ("json", pa.string())])
+
+
+def _element_rows(files: pa.RecordBatch, rows: list[list]) -> pa.RecordBatch:
+    file, *cols = [pa.array(values, field.type) for values, field in zip(rows, _ELEMENTS)]
+    return pa.RecordBatch.from_arrays([files.column(0).take(file), files.column(1).take(file), *cols], names=["path", "modified_at", *_ELEMENTS.names[1:]])
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("file", pa.int64()), ("outcome", pa.string()), ("pos", pa.int64()), ("json", pa.string())])
+    """The elements of many small files leave together, those of a large file in parts."""
     for batch in batches:
+        rows = [[] for _ in _ELEMENTS]
         for i, content in enumerate(batch.column(2)):
             elements = array_elements(content.as_py() or "")
             outcome = "failed" if elements is None else "ok" if elements else "empty"
-            for first in range(0, max(1, len(elements or ())), 10_000):  # a large file leaves in parts
-                part = (elements or [None])[first : first + 10_000]
+            for first in range(0, max(1, len(elements or ())), _ELEMENTS_PER_BATCH):
+                part = (elements or [None])[first : first + _ELEMENTS_PER_BATCH]
                 n = len(part)
-                cols = [pa.array([i] * n), pa.array([outcome] * n), pa.array(range(first, first + n) if elements else [None], pa.int64()), pa.array(part, pa.string())]
-                out = pa.Table.from_arrays(cols, schema=schema).to_batches()[0]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(out.column(0)), batch.column(1).take(out.column(0)), *out.columns[1:]], names=["path", "modified_at", "outcome", "pos", "json"])
+                for values, more in zip(rows, ([i] * n, [outcome] * n, range(first, first + n) if elements else [None], part)):
+                    values.extend(more)
+                if len(rows[0]) >= _ELEMENTS_PER_BATCH:
+                    yield _element_rows(batch, rows)
+                    rows = [[] for _ in _ELEMENTS]
+        if rows[0]:
+            yield _element_rows(batch, rows)
 
 
 def feed_elements(feed: DataFrame) -> DataFrame:

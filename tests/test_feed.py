@@ -250,3 +250,21 @@ def test_fields_are_parsed_before_records_are_chosen(spark, sf001):
     chosen = ingest.accepted_records(spark.read.parquet(f"{sf001}/feed_files.parquet"))
     filters = [line for line in chosen._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert filters and not any("variant" in line.lower() for line in filters)
+
+
+def test_elements_of_small_files_leave_together():
+    import pyarrow as pa
+
+    from fleetlake.sources.feed import _split_files
+
+    # made-up files: two of one element, one cut off, one with more elements than leave at once
+    contents = ["[1]", "[2]", "[3", "[" + ",".join(["4"] * 25_000) + "]"]
+    names = [f"{i}.json" for i in range(4)]
+    files = pa.RecordBatch.from_pydict({"path": names, "modified_at": [None] * 4, "content": contents})
+    out = list(_split_files(iter([files])))
+    assert len(out) == 3 and max(b.num_rows for b in out) < 20_000
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [(r["path"], r["outcome"], r["pos"], r["json"]) for r in rows[:4]] == [
+        ("0.json", "ok", 0, "1"), ("1.json", "ok", 0, "2"), ("2.json", "failed", None, None), ("3.json", "ok", 0, "4")
+    ]
+    assert [r["pos"] for r in rows[3:]] == list(range(25_000))

@@ -3,6 +3,7 @@ them and a third run that finds nothing new."""
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -158,3 +159,13 @@ def test_alerts_choose_records_without_parsing_them_again(spark, sf001):
 def test_counts_choose_records_without_parsing_them_again(spark, sf001):
     rows = fs.accepted_stream(spark.read.parquet(f"{sf001}/feed_files.parquet")).groupBy("linha", "datahora").count()
     assert filters(rows) and not any("variant" in line.lower() for line in filters(rows))
+
+
+def test_records_are_read_by_code_small_enough_to_compile(spark, sf001, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        fs.accepted_stream(spark.read.parquet(f"{sf001}/feed_files.parquet")).filter(speed_outlier()).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM leaves larger methods to its interpreter

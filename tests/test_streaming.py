@@ -169,3 +169,12 @@ def test_records_are_read_by_code_small_enough_to_compile(spark, sf001, capsys):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # bytes; the JVM leaves larger methods to its interpreter
+
+
+def test_a_stream_spreads_the_files_of_one_arrival(spark, workdir):
+    # made-up files, landed together in one Parquet file
+    land(spark, f"{workdir}/landing", [(f"2024-05-07/{i}.json", [rec("A00001", MS0 + i)]) for i in range(40)])
+    rows = fs.accepted_stream(fs.feed_stream(spark, f"{workdir}/landing")).select("path", F.spark_partition_id().alias("task"))
+    fs._run(rows.writeStream.format("parquet").option("path", f"{workdir}/out"), f"{workdir}/ck", until_done=True)
+    out = spark.read.parquet(f"{workdir}/out")
+    assert out.count() == 40 and out.select("task").distinct().count() == spark.sparkContext.defaultParallelism

@@ -68,7 +68,7 @@ def boxes(axes: list[Column], reach: list[float], side: list[float], neighbours:
     box = lambda value, width: F.floor(value / width).cast("bigint")
     if not neighbours:
         return [box(a, s) for a, s in zip(axes, side)]
-    return [F.array_distinct(F.array(*(box(a + step, s) for step in (-r, 0, r)))) for a, r, s in zip(axes, reach, side)]
+    return [F.sequence(box(a - r, s), box(a + r, s)) for a, r, s in zip(axes, reach, side)]
 
 
 def haversine(

@@ -9,8 +9,8 @@ from fleetlake.functions.geo import boxes, globe_axes, haversine, mercator_defin
 from fleetlake.operators.sequence import millis_between, previous_values
 from fleetlake.session import materialize
 
-# A box holds a few times the distance and time within which buses meet, so that most rows are
-# looked up in one or two boxes.
+# A box is several times as wide as the distance and time within which buses meet, so that most
+# rows lie in one or two boxes.
 BOX_PER_REACH = 4
 
 
@@ -19,37 +19,38 @@ def moves(df: DataFrame, minutes: float = 30.0) -> DataFrame:
     and lies elsewhere, with the change in Mercator metres (``move_x``, ``move_y``)."""
     somewhere = mercator_defined() & ~((F.col("longitude") == 0) & (F.col("latitude") == 0))
     rows = df.filter(F.col("ordem").isNotNull() & somewhere)
-    rows = rows.select("id", "ordem", "linha", "datahora", "longitude", "latitude", mercator_x().alias("x"), mercator_y().alias("y"))
-    rows = previous_values(rows, ["ordem"], ["datahora", "id"], {"last": F.struct("x", "y", "datahora")})
+    rows = rows.select("id", "ordem", "linha", "datahora", "longitude", "latitude")
+    rows = previous_values(rows, ["ordem"], ["datahora", "id"], {"last": F.struct("longitude", "latitude", "datahora")})
     rows = rows.filter(millis_between(F.col("last.datahora"), F.col("datahora")) <= int(minutes * 60000))
-    rows = rows.withColumns({"move_x": F.col("x") - F.col("last.x"), "move_y": F.col("y") - F.col("last.y")})
-    return rows.filter((F.col("move_x") != 0) | (F.col("move_y") != 0)).drop("x", "y", "last")
+    last = F.col("last.longitude"), F.col("last.latitude")
+    rows = rows.withColumns({"move_x": mercator_x() - mercator_x(*last), "move_y": mercator_y() - mercator_y(*last)})
+    return rows.filter((F.col("move_x") != 0) | (F.col("move_y") != 0)).drop("last")
 
 
 def bunched_vehicles(df: DataFrame, metres: float = 500.0, minutes: float = 2.0) -> DataFrame:
     """Pairs of vehicles of one line that meet while heading the same way, per day.
 
     Two reports meet if they are at most ``metres`` and ``minutes`` apart and their last moves point
-    the same way. Each report lies in one box of space and time, and is looked up in every box within
-    reach: no pair is missed at a box's edge or at midnight, and none is found twice. Standing buses,
+    the same way. Each report is put in every box of space and time within half that reach. Reports
+    that meet share a box, also at a box's edge or at midnight; a pair that shares several is taken
+    from the first. Both sides of the join are the same rows, which are shuffled once. Standing buses,
     which crowd terminals, have no direction and are left out before the join."""
     rows = materialize(moves(df).filter(F.col("linha").isNotNull()), "moves")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    axes = [*globe_axes(), millis_between(epoch, F.col("datahora"))]
-    reach = [metres + 1] * 3 + [minutes * 60000]
-    side = [r * BOX_PER_REACH for r in reach]
-    names = ["box_x", "box_y", "box_z", "box_time"]
-    homes = rows.withColumns(dict(zip(names, boxes(axes, reach, side, neighbours=False))))
-    seekers = rows.withColumns(dict(zip(names, boxes(axes, reach, side, neighbours=True))))
-    for name in names:
-        seekers = seekers.withColumn(name, F.explode(name))
-    keys = ["linha", *names]
+    axes = dict(zip(["x", "y", "z", "time"], [*globe_axes(), millis_between(epoch, F.col("datahora"))]))
+    reach = [metres + 1] * 3 + [minutes * 60000 + 1]
+    near = boxes([F.col(a) for a in axes], [r / 2 for r in reach], [r * BOX_PER_REACH for r in reach], neighbours=True)
     columns = ["ordem", "datahora", "longitude", "latitude", "move_x", "move_y"]
-    a = seekers.select(*keys, *(F.col(c).alias(f"a_{c}") for c in columns))
-    b = homes.select(*keys, *(F.col(c).alias(f"b_{c}") for c in columns))
+    placed = rows.withColumns(axes).select("linha", *columns, *(n.alias(a) for n, a in zip(near, axes)))
+    for a in axes:
+        placed = placed.select("*", F.posexplode(a).alias(f"nth_{a}", f"box_{a}")).drop(a)
+    keys = ["linha", *(f"box_{a}" for a in axes)]
+    columns += [f"nth_{a}" for a in axes]
+    a, b = (placed.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in columns)) for side in "ab")
     pairs = a.join(b, keys).filter(
         (F.col("a_ordem") < F.col("b_ordem"))
         & (F.abs(millis_between(F.col("a_datahora"), F.col("b_datahora"))) <= int(minutes * 60000))
+        & (F.greatest(*(F.least(f"a_nth_{x}", f"b_nth_{x}") for x in axes)) == 0)
         & (F.col("a_move_x") * F.col("b_move_x") + F.col("a_move_y") * F.col("b_move_y") > 0)
         & (haversine("a_longitude", "a_latitude", "b_longitude", "b_latitude") <= metres)
     )

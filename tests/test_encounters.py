@@ -5,6 +5,9 @@ import math
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from fleetlake.functions.geo import boxes
 from fleetlake.operators import encounters, linecodes
 from fleetlake.schema import POSITIONS_SCHEMA
 
@@ -59,6 +62,26 @@ def test_meetings_across_cells_and_midnight(spark):
     assert {tuple(r) for r in encounters.bunched_vehicles(table(spark, rows)).collect()} == want
 
 
+def test_both_sides_of_the_meetings_are_one_shuffle(spark):
+    rows = [(i, bus, "232", 10.0, MIDNIGHT + dt.timedelta(minutes=i), -43.2 + i / 1e4, -22.9) for i in range(5) for bus in ("A1", "A2")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send to every task
+    try:
+        met = encounters.bunched_vehicles(table(spark, rows))
+        found = met.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.vehicle_a, r.vehicle_b, r.dia) for r in found] == [("A1", "A2", MIDNIGHT.date())]
+    plan = met._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_boxes_in_reach(spark):
+    row = spark.createDataFrame([(-1.0, 9.0, None)], "a double, b double, c double")
+    near = boxes([F.col(c) for c in "abc"], [2.0] * 3, [10.0] * 3, neighbours=True)
+    assert tuple(row.select(*near).first()) == ([-1, 0], [0, 1], None)
+    assert row.select(F.explode(near[2])).count() == 0
+
+
 def test_codes_from_neighbours(spark):
     at = lambda minutes: MIDNIGHT + dt.timedelta(minutes=minutes)
     texts = [  # bus, minutes, line text, expected code and source

@@ -145,26 +145,37 @@ def backfill_days(spark: SparkSession, source: DataFrame, target_path: str) -> D
     return spark.createDataFrame([tuple(r[f.name] for f in BACKFILL_REPORT.fields) for r in rows], BACKFILL_REPORT)
 
 
-def _rewrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list[dt.date], name: str, drop_empty: bool = True) -> None:
+def _rewrite_days(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    days: list[dt.date],
+    name: str,
+    drop_empty: bool = True,
+    without_copies: bool = False,
+) -> None:
     """Replace the partitions ``days`` of ``table`` by ``rows``, in the table's own folder.
 
     The new rows are staged first, so nothing is read and overwritten at once. Each day is
-    written ordered by line and time. Days left without rows are emptied and, with
-    ``drop_empty``, dropped from the table.
+    written ordered by line and time; ``without_copies`` leaves out reloaded copies on the way,
+    which lie side by side then. Days left without rows are emptied and dropped from the table
+    with ``drop_empty``.
     """
     if not days:
         return
     staged = materialize(rows.select(*POSITION_COLUMNS), name)
-    ordered = staged.repartitionByRange("dia", "linha", "datahora").sortWithinPartitions("dia", "linha", "datahora")
+    ranges = staged.repartitionByRange("dia", "linha", "datahora")
+    ordered = (dedupe.deduplicate(ranges, in_order=True) if without_copies else ranges).sortWithinPartitions("dia", "linha", "datahora")
     folder = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
     # dynamic: only the days in `rows` are overwritten
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia").parquet(folder)
-    written = {r.dia for r in staged.select("dia").distinct().collect()}  # one row per day
-    for d in set(days) - written if drop_empty else ():
-        spec = f"PARTITION (dia='{d.isoformat()}')"
-        nothing = ", ".join("NULL" for c in POSITION_COLUMNS if c != "dia")
-        spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {nothing} WHERE false")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+    if drop_empty:
+        written = {r.dia for r in staged.select("dia").distinct().collect()}  # one row per day
+        for d in set(days) - written:
+            spec = f"PARTITION (dia='{d.isoformat()}')"
+            nothing = ", ".join("NULL" for c in POSITION_COLUMNS if c != "dia")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {nothing} WHERE false")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(table)
 
 
@@ -246,11 +257,18 @@ def cluster_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+# All copies of a report are sorted in one task. Larger sets are first reduced where they are read.
+MANY_COPIES = 10_000
+
+
 def deduplicate_table(spark: SparkSession, table: str) -> DataFrame:
     """Remove reloaded copies, keeping the smallest id of each set; only days that held
     copies are rewritten. Returns the table afterwards; a rerun changes nothing."""
-    days = [r.dia for r in dedupe.days_with_copies(spark.table(table)).collect()]
-    if days:
+    found = dedupe.days_with_copies(spark.table(table)).collect()
+    if days := [r.dia for r in found]:
         day_rows = spark.table(table).filter(F.col("dia").isin(days))
-        _rewrite_days(spark, table, dedupe.deduplicate(day_rows), days, "dedupe")
+        if max(r.most for r in found) > MANY_COPIES:
+            day_rows = dedupe.deduplicate(day_rows)
+        # a day with copies keeps at least one row
+        _rewrite_days(spark, table, day_rows, days, "dedupe", drop_empty=False, without_copies=True)
     return spark.table(table)

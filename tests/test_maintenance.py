@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetlake.operators import dedupe
 from fleetlake.plans import maintenance
 from fleetlake.schema import POSITIONS_SCHEMA
 from fleetlake.sources import tables
@@ -113,6 +114,34 @@ def test_deduplicate_table_keeps_first_copy(spark, workdir):
     assert sorted(r.id for r in maintenance.deduplicate_table(spark, t).collect()) == out
 
 
+def test_a_large_set_of_copies_never_reaches_one_task(spark, workdir, monkeypatch):
+    same = rows(spark, [(1, "232", T0)]).drop("id").crossJoin(spark.range(5, 305))
+    t = table_of(spark, workdir, "many", same.unionByName(rows(spark, [(1, "3", T0)])))
+    staged = []
+    real = maintenance.materialize
+    monkeypatch.setattr(maintenance, "materialize", lambda df, name: staged.append(real(df, name)) or staged[-1])
+    monkeypatch.setattr(maintenance, "MANY_COPIES", 299)
+    assert sorted(r.id for r in maintenance.deduplicate_table(spark, t).collect()) == [1, 5]
+    assert [s.count() for s in staged] == [2]
+
+
+def test_copies_are_dropped_in_the_sort_that_orders_a_day(spark):
+    nan, minus = float("nan"), -0.0
+    odd = [  # made-up reports: id, then ordem, linha, velocidade, longitude, latitude
+        (9, None, None, None, None, None), (3, None, None, None, None, None),
+        (4, "A", "3", nan, minus, 1.0), (8, "A", "3", nan, 0.0, 1.0),
+        (5, "A", "3", 1.0, 0.0, 1.0), (6, "A ", "3", 1.0, 0.0, 1.0),
+        (7, "B", "3", 1.0, 0.0, 1.0), (7, "B", "3", 1.0, 0.0, 1.0),
+    ]
+    df = spark.createDataFrame([(i, o, li, v, T0, lon, lat, T0.date()) for i, o, li, v, lon, lat in odd], POSITIONS_SCHEMA)
+    ranges = df.repartitionByRange(2, "dia", "linha", "datahora")
+    sorted_way = dedupe.deduplicate(ranges, in_order=True).sortWithinPartitions("dia", "linha", "datahora")
+    found = sorted(str(r) for r in sorted_way.collect())
+    assert found == sorted(str(r) for r in dedupe.deduplicate(df).collect()) and len(found) == 5
+    plan = sorted_way._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
 def test_backfill_isolates_a_failing_day(spark, workdir, monkeypatch):
     src = rows(spark, [(1, "232", T0), (2, "232", dt.datetime(2024, 4, 26, 1))])
     target = f"{workdir}/target"

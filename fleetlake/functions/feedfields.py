convert_feed_to_lake: read each field of a raw record once

Symptom: converting the raw feed to the lake spent most of its CPU on reading the same JSON fields again and again.
Evidence: the rule that keeps or drops a record was a filter holding copies of all the parsing of its point and time, which the output columns then repeated; each text field was looked up up to five times, and keys beyond the usual ones parsed the whole record once per key. The stage that does this took 57 of the query's CPU seconds.
Fix: the fields are read into one struct per record, as the strict loader does, and both the filter and the columns take them from there. A text field is looked up at most twice, and other keys share one map.
Effect: at 1 GB of input CPU 976 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 90 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4222 -> 1421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 426 -> 90 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 889 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 62 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -61,14 +61,10 @@ def as_text(v: Column) -> Column:
 
 
 def raw_text(element: str, json: str, key: str) -> Column:
-    """The value as received: a string's own text, anything else as its JSON text."""
-    v = value(element, key)
-    t = json_type(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(t == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.get_json_object(json, _path(key)))
-    )
+    """The value as received: a string's own text, anything else as its JSON text; null as NULL."""
+    t = json_type(value(element, key))  # NULL without the key
+    text = F.try_variant_get(F.col(element), _path(key), "string")
+    return F.when(t == "STRING", text).when(t != "VOID", F.get_json_object(json, _path(key)))
 
 
 def integer_value(v: Column) -> Column:
@@ -143,28 +139,32 @@ def strict_record(values: str, tz: str) -> dict[str, Column]:
     return codes | {"datahora": epoch_ms_to_local(v("ms"), tz)} | point | {"reason": reason}
 
 
-def lenient_record(element: str, json: str, tz: str, keys: list[str]) -> tuple[dict[str, Column], Column]:
-    """Columns of a record under the lenient rules, by key, and whether the record is kept.
+_USUAL_TEXTS = [k for k in (*FEED_KEYS, "note") if k not in ("latitude", "longitude", "datahora")]
+
+
+def lenient_values(element: str, json: str, keys: list[str]) -> Column:
+    """What the lenient rules read from a record, as one struct: the usual keys as text, the point, the
+    time in epoch milliseconds, and a map of all values if ``keys`` has others, which may have any name."""
+    others = [] if {*keys} <= {*FEED_KEYS, "note"} else [F.from_json(json, "map<string,string>").alias("others")]
+    return F.struct(
+        (value(element, "latitude").isNotNull() | is_object(element)).alias("is_object"),  # only an object has keys
+        *(raw_text(element, json, k).alias(k) for k in _USUAL_TEXTS),
+        decimal_comma_value(value(element, "latitude")).alias("latitude"),
+        decimal_comma_value(value(element, "longitude")).alias("longitude"),
+        epoch_ms_value(value(element, "datahoraservidor")).alias("ms"),
+        *others,
+    )
+
+
+def lenient_record(values: str, tz: str, keys: list[str]) -> tuple[dict[str, Column], Column]:
+    """Columns of a record from its ``lenient_values``, by key, and whether the record is kept.
 
     Coordinates must be text that reads as a number and is not NaN; the time comes from
-    ``datahoraservidor`` and replaces any raw ``datahora``. Other keys stay text; those that feeds do
-    not usually have may have any name.
+    ``datahoraservidor`` and replaces any raw ``datahora``. Other keys stay text.
     """
-    others = F.from_json(json, "map<string,string>")
-    lat = decimal_comma_value(value(element, "latitude"))
-    lon = decimal_comma_value(value(element, "longitude"))
-    ms = epoch_ms_value(value(element, "datahoraservidor"))
-    usual = lambda k: k in (*FEED_KEYS, "note")
-    cols = {k: raw_text(element, json, k) if usual(k) else F.element_at(others, F.lit(k)) for k in keys if k not in ("latitude", "longitude", "datahora")}
-    cols["latitude"] = lat
-    cols["longitude"] = lon
-    cols["datahora"] = epoch_ms_to_local(ms, tz)
-    keep = (
-        is_object(element)
-        & lat.isNotNull()
-        & ~F.isnan(lat)
-        & lon.isNotNull()
-        & ~F.isnan(lon)
-        & ms.isNotNull()
-    )
-    return cols, keep
+    v = lambda name: F.col(f"{values}.{name}")
+    texts = [k for k in keys if k not in ("latitude", "longitude", "datahora")]
+    cols = {k: v(k) if k in _USUAL_TEXTS else F.element_at(v("others"), F.lit(k)) for k in texts}
+    cols |= {"latitude": v("latitude"), "longitude": v("longitude"), "datahora": epoch_ms_to_local(v("ms"), tz)}
+    is_number = lambda c: c.isNotNull() & ~F.isnan(c)
+    return cols, v("is_object") & is_number(v("latitude")) & is_number(v("longitude")) & v("ms").isNotNull()

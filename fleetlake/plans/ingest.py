@@ -180,8 +180,10 @@ def lake_records(feed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     ``source_file`` is the feed path and ``dia`` the date of the computed ``datahora``. Column names
     do not tell case apart: a key whose name is taken gets underscores added until it is free.
     """
+    keys = raw_keys(feed)
     elements = feed_src.feed_elements(feed).filter(F.col("pos").isNotNull())
-    values, keep = feedfields.lenient_record("element", "json", tz, raw_keys(feed))
+    elements = with_once(elements, "values", feedfields.lenient_values("element", "json", keys))
+    values, keep = feedfields.lenient_record("values", tz, keys)
     named = {name: values.pop(name) for name in LAKE_COLUMNS if name in values and name not in ("source_file", "dia")}
     taken = {name.lower() for name in LAKE_COLUMNS}
     for key, value in values.items():

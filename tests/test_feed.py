@@ -252,6 +252,28 @@ def test_fields_are_parsed_before_records_are_chosen(spark, sf001):
     assert filters and not any("variant" in line.lower() for line in filters)
 
 
+def test_lake_rows_are_chosen_without_parsing_them_again(spark, sf001):
+    rows = ingest.lake_records(spark.read.parquet(f"{sf001}/feed_files.parquet"))
+    filters = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line.lower() for line in filters)
+
+
+def test_lake_texts_are_as_received(spark):
+    """Elements made up for the test: values of every JSON type, and records the lake leaves out."""
+    point = '"latitude":"-22,9","longitude":"-43,2","datahoraservidor":'
+    kept = [
+        '{"ordem":1.50,"linha":null,"velocidade":true,"datahoraenvio":{"b": 1,"a":[2]},"note":"", %s1715094000000}' % point,
+        '{"ordem":"null","linha":" 2 ","velocidade":"1.50","note":[], %s" 1715094000000 "}' % point,
+    ]
+    left_out = ['5', '"latitude"', 'null', '[]', '{}', '{%s"x"}' % point, '{%s253402300800000}' % point, '{"latitude":-22.9,"longitude":"1","datahoraservidor":1}', '{"latitude":"nan","longitude":"1","datahoraservidor":1}']
+    rows = ingest.lake_records(one_file(spark, f"[{','.join(kept + left_out)}]"))
+    columns = ["ordem", "linha", "velocidade", "datahoraenvio", "datahoraservidor", "note"]
+    assert {tuple(r) for r in rows.select(columns).collect()} == {
+        ("1.5", None, "true", '{"b":1,"a":[2]}', "1715094000000", ""),
+        ("null", " 2 ", "1.50", None, " 1715094000000 ", "[]"),
+    }
+
+
 def test_elements_of_small_files_leave_together():
     import pyarrow as pa
 
